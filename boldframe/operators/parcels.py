@@ -10,10 +10,9 @@ costs no second pass over the voxels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
 
 # Largest atlas map (rows) that is broadcast to the voxel scan; larger maps use a shuffled join.
 BROADCAST_ATLAS_ROWS = 2_000_000
@@ -22,7 +21,7 @@ BROADCAST_ATLAS_ROWS = 2_000_000
 def not_nan(c: str | Column) -> Column:
     """NaN as NULL, so that aggregates skip it and comparisons treat it as missing."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.nanvl(c, NULL_DOUBLE)
+    return F.nanvl(c, F.lit(None).cast("double"))
 
 
 def fill_missing(c: str | Column) -> Column:
@@ -103,11 +102,18 @@ def frame_counts(partials: DataFrame) -> DataFrame:
     return partials.groupBy("path", "t").agg(F.sum("n_in").alias("n_in"), F.sum("n_rows").alias("n_rows"))
 
 
-def image_integrity(headers: DataFrame, partials: DataFrame, grid) -> DataFrame:
+def voxel_frame_counts(voxels: DataFrame, n_voxels: int) -> DataFrame:
+    """Per image and frame, straight from voxel rows: rows inside the grid and all rows."""
+    in_grid = (F.col("voxel") >= 0) & (F.col("voxel") < n_voxels)
+    return voxels.groupBy("path", "t").agg(F.count_if(in_grid).alias("n_in"), F.count("*").alias("n_rows"))
+
+
+def image_integrity(headers: DataFrame, partials: DataFrame | None, grid, counts: DataFrame | None = None) -> DataFrame:
     """Per header with four dims: expected and found rows and a status.
 
     status: `off_grid` (first three dims differ from ``grid``), `no_data` (no voxel rows),
-    `truncated` (some promised ``(t, voxel)`` missing) or `ok`.
+    `truncated` (some promised ``(t, voxel)`` missing) or `ok`. Frame counts come from the
+    parcel partials of the same pass, or from ``counts`` (:func:`voxel_frame_counts`).
     """
     nx, ny, nz = grid
     n_vox = nx * ny * nz
@@ -115,7 +121,8 @@ def image_integrity(headers: DataFrame, partials: DataFrame, grid) -> DataFrame:
         "path", F.col("dims"),
         F.get("dims", 3).alias("_frames"),
         ((F.get("dims", 0) == nx) & (F.get("dims", 1) == ny) & (F.get("dims", 2) == nz)).alias("_on_grid"))
-    per_frame = frame_counts(partials).join(scans.select("path", "_frames"), "path")
+    per_frame = (counts if counts is not None else frame_counts(partials)).join(scans.select("path", "_frames"),
+                                                                                "path")
     per_path = per_frame.groupBy("path").agg(
         F.sum("n_rows").alias("found_rows"),
         F.count_if((F.col("t") >= 0) & (F.col("t") < F.col("_frames")) & (F.col("n_in") == n_vox)).alias("_full"))
@@ -180,3 +187,38 @@ def scan_matrices(means: DataFrame, keys=("path",)) -> DataFrame:
     mats = rows.groupBy(*keys).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("t", "row"))), lambda s: s["row"]).alias("matrix"))
     return mats.select(*keys, F.size("matrix").cast("int").alias("n_frames"), "matrix")
+
+
+def usable_images(voxels: DataFrame, headers: DataFrame, grid) -> DataFrame:
+    """Paths of images on ``grid`` whose voxel rows hold every promised ``(t, voxel)``."""
+    nx, ny, nz = grid
+    counts = voxel_frame_counts(voxels, nx * ny * nz)
+    return image_integrity(headers, None, grid, counts=counts).where(F.col("status") == "ok").select("path")
+
+
+def parcellate_with_coverage(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, atlases, grid,
+                             min_coverage: float = 0.0) -> DataFrame:
+    """Masked parcel means with each parcel's coverage, for several atlases in one pass.
+
+    A voxel is in an image's mask when its value is finite in every frame (a window over the
+    voxel's own series). ``coverage`` is the share of a parcel's voxels in the mask; ``value`` is
+    the mean over mask voxels, NULL when coverage is 0 or below ``min_coverage``. Only usable
+    images are kept. Returns ``(path, atlas, t, parcel, coverage, value)``.
+    """
+    atlases = [atlases] if isinstance(atlases, str) else list(atlases)
+    require_valid_atlases(atlas_voxels, atlases)
+    nx, ny, nz = grid
+    n_vox = nx * ny * nz
+    amap = atlas_map(atlas_voxels, atlases, n_vox).where(F.col("parcel") > 0).select("atlas", "voxel", "parcel")
+    value = F.col("value")
+    is_finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
+    in_mask = F.min(is_finite.cast("int")).over(Window.partitionBy("path", "voxel")) == 1
+    masked = voxels.select("path", "t", "voxel", "value").withColumn("_in", in_mask)
+    joined = masked.join(_maybe_broadcast(amap, len(atlases) * n_vox), "voxel")
+    agg = joined.groupBy("path", "atlas", "t", "parcel").agg(
+        (F.count_if("_in") / F.count("*")).alias("coverage"),
+        F.avg(F.when(F.col("_in"), value)).alias("_mean"))
+    keep = (F.col("coverage") > 0) & (F.col("coverage") >= F.lit(float(min_coverage)))
+    result = agg.select("path", "atlas", F.col("t").cast("int").alias("t"), F.col("parcel").cast("int").alias("parcel"),
+                        "coverage", F.when(keep, F.col("_mean")).alias("value"))
+    return result.join(usable_images(voxels, headers, grid), "path", "left_semi")

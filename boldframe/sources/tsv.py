@@ -56,17 +56,25 @@ def _headers(lines: DataFrame, columns) -> DataFrame:
     return header.select("path", *[F.array_position("_h", c).cast("int").alias(f"_pos_{c}") for c in columns])
 
 
-def named_frames(lines: DataFrame, columns=CONFOUND_COLUMNS) -> DataFrame:
+def named_frames(lines: DataFrame, columns=CONFOUND_COLUMNS, with_presence: bool = False) -> DataFrame:
     """One row per table and frame: ``path, t`` and each named column as a double.
 
-    A column the table lacks is NULL. A header-only table gives no rows.
+    A column the table lacks is NULL. A header-only table gives no rows. With ``with_presence``,
+    a boolean ``has_<name>`` per column tells whether the table's header holds it, which separates
+    an absent column from a missing cell.
     """
     header = _headers(lines, columns)
     body = lines.where(F.col("line_no") > 0).select("path", (F.col("line_no") - 1).alias("t"), cells().alias("_c"))
     joined = body.join(header, "path")
+    presence = [(F.col(f"_pos_{c}") > 0).alias(f"has_{c}") for c in columns] if with_presence else []
     return joined.select(
         "path", F.col("t").cast("int").alias("t"),
-        *[number(F.get("_c", F.col(f"_pos_{c}") - 1)).alias(c) for c in columns])
+        *[number(F.get("_c", F.col(f"_pos_{c}") - 1)).alias(c) for c in columns], *presence)
+
+
+def table_paths(lines: DataFrame) -> DataFrame:
+    """Distinct table paths of a lines frame."""
+    return lines.select("path").distinct()
 
 
 def table_status(lines: DataFrame, required=CONFOUND_COLUMNS) -> DataFrame:
