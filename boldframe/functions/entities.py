@@ -25,10 +25,16 @@ def file_name(path: str | Column) -> Column:
 
 
 def entity(name: str | Column, key: str) -> Column:
-    """Value of entity ``key`` in file name ``name``; NULL when no piece carries it."""
-    name = _col(name)
-    present = name.rlike(f"(^|_){key}-")
-    return F.when(present, F.regexp_extract(name, f"(?:^|_){key}-([^_.]*)", 1))
+    """Value of entity ``key`` in file name ``name``; NULL when no piece carries it.
+
+    Plain string functions rather than regular expressions: when a selection on entities is pushed
+    onto a large table joined by path, it is evaluated once per row, and ``instr``/``substring``
+    cost a fraction of a regular-expression match.
+    """
+    marked = F.concat(F.lit("_"), _col(name))
+    start = F.instr(marked, f"_{key}-")
+    rest = F.substring(marked, start + len(key) + 2, 1 << 20)
+    return F.when(start > 0, F.substring_index(F.substring_index(rest, "_", 1), ".", 1))
 
 
 def suffix(name: str | Column) -> Column:
@@ -39,13 +45,15 @@ def suffix(name: str | Column) -> Column:
 def extension(name: str | Column) -> Column:
     """The file name from its first `.`; NULL when it has none."""
     name = _col(name)
-    return F.when(F.instr(name, ".") > 0, F.regexp_extract(name, r"^[^.]*(\..*)$", 1))
+    dot = F.instr(name, ".")
+    return F.when(dot > 0, F.substring(name, dot, 1 << 20))
 
 
 def integer_run(run: str | Column) -> Column:
     """The run entity as an integer when it is all digits, else NULL."""
     run = _col(run)
-    return F.when(run.rlike("^[0-9]+$"), run.try_cast("int"))
+    all_digits = (F.length(run) > 0) & (F.translate(run, "0123456789", "") == "")
+    return F.when(all_digits, run.try_cast("int"))
 
 
 def entity_columns(path: str | Column = "path") -> list[Column]:

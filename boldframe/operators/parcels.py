@@ -13,9 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boldframe.session import shared_dir
+
 
 # Largest atlas map (rows) that is broadcast to the voxel scan; larger maps use a shuffled join.
 BROADCAST_ATLAS_ROWS = 2_000_000
+# Largest per-image key table (rows, one per image) that is broadcast; larger ones are shuffled.
+BROADCAST_KEY_ROWS = 2_000_000
 
 
 def not_nan(c: str | Column) -> Column:
@@ -138,6 +142,15 @@ def image_integrity(headers: DataFrame, partials: DataFrame | None, grid, counts
     return out.select("path", "expected_rows", "found_rows", status.alias("status"))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows it has at most ``max_rows`` rows.
+
+    For side tables whose size grows with the number of images rather than with their content
+    (one row per image); beyond the limit the join falls back to a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def parcel_means(partials: DataFrame, usable: DataFrame | None = None) -> DataFrame:
     """``(path, t, atlas, parcel, value)`` for parcels > 0; NaN-only parcels give 0, infinities stay.
 
@@ -145,7 +158,7 @@ def parcel_means(partials: DataFrame, usable: DataFrame | None = None) -> DataFr
     """
     means = partials.where(F.col("atlas").isNotNull() & (F.col("parcel") > 0))
     if usable is not None:
-        means = means.join(usable.select("path"), "path", "left_semi")
+        means = means.join(broadcast_if_small(usable.select("path")), "path", "left_semi")
     return means.select("path", F.col("t").cast("int").alias("t"), "atlas", F.col("parcel").cast("int").alias("parcel"),
                         fill_missing("mean").alias("value"))
 
@@ -163,6 +176,10 @@ def parcellate(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, a
     nx, ny, nz = grid
     amap = atlas_map(atlas_voxels, atlases, nx * ny * nz)
     partials = parcel_partials(voxels, amap, nx * ny * nz, amap_rows=len(atlases) * nx * ny * nz)
+    # One pass over the voxels feeds both the integrity check and the means: the partials, far
+    # smaller than the voxel rows, are checkpointed to the shared folder and read twice.
+    shared_dir(partials.sparkSession)
+    partials = partials.checkpoint(eager=True)
     integrity = image_integrity(headers, partials, grid)
     usable = integrity.where(F.col("status") == "ok").select("path")
     means = parcel_means(partials, usable)
@@ -190,10 +207,14 @@ def scan_matrices(means: DataFrame, keys=("path",)) -> DataFrame:
 
 
 def usable_images(voxels: DataFrame, headers: DataFrame, grid) -> DataFrame:
-    """Paths of images on ``grid`` whose voxel rows hold every promised ``(t, voxel)``."""
+    """Paths of images on ``grid`` whose voxel rows hold every promised ``(t, voxel)``.
+
+    The result has one row per image and is marked for broadcast when a count shows it is small.
+    """
     nx, ny, nz = grid
     counts = voxel_frame_counts(voxels, nx * ny * nz)
-    return image_integrity(headers, None, grid, counts=counts).where(F.col("status") == "ok").select("path")
+    usable = image_integrity(headers, None, grid, counts=counts).where(F.col("status") == "ok").select("path")
+    return broadcast_if_small(usable)
 
 
 def parcellate_with_coverage(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, atlases, grid,

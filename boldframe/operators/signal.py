@@ -94,16 +94,40 @@ def _empty(columns: dict[str, str]) -> pd.DataFrame:
     return pd.DataFrame({name: pd.Series(dtype=dtype) for name, dtype in columns.items()})
 
 
-def _wide(series: pd.DataFrame) -> pd.DataFrame:
-    """A long ``(t, parcel, value)`` frame as a frames × parcels matrix, frames in time order."""
-    return series.pivot_table(index="t", columns="parcel", values="value", aggfunc="first", dropna=False).sort_index()
+def _wide(series: pd.DataFrame, column: str = "parcel") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A long ``(t, <column>, value)`` frame as frames × columns: (frame ids, column ids, matrix).
 
-
-def _long(path, wide: pd.DataFrame, value_name: str) -> pd.DataFrame:
-    stacked = wide.stack(future_stack=True).reset_index()
-    stacked.columns = ["t", "parcel", value_name]
-    stacked.insert(0, "path", path)
-    return stacked
+    Frames come out in time order and columns in ascending order; absent cells are NaN.
+    """
+    t_ids, t_pos = np.unique(series["t"].to_numpy(), return_inverse=True)
+    c_ids, c_pos = np.unique(series[column].to_numpy(), return_inverse=True)
+    matrix = np.full((len(t_ids), len(c_ids)), np.nan)
+    matrix[t_pos, c_pos] = series["value"].to_numpy(dtype=float)
+    return t_ids, c_ids, matrix
+
+
+def _long(path, t_ids: np.ndarray, c_ids: np.ndarray, matrix: np.ndarray, value_name: str,
+          column: str = "parcel") -> pd.DataFrame:
+    """The inverse of :func:`_wide`, with the group's path in front."""
+    return pd.DataFrame({
+        "path": path,
+        "t": np.repeat(t_ids, len(c_ids)).astype("int32"),
+        column: np.tile(c_ids, len(t_ids)).astype("int32"),
+        value_name: matrix.reshape(-1),
+    })
+
+
+def _design_matrix(rows: pd.DataFrame, t_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Design rows aligned to ``t_ids``: (matrix with NaN where missing, fd per frame)."""
+    rows = rows.drop_duplicates("t").set_index("t").reindex(t_ids)
+    design = [np.asarray(d, dtype=float) if isinstance(d, (list, tuple, np.ndarray)) else None
+              for d in rows["design"]]
+    width = max((len(d) for d in design if d is not None), default=0)
+    x = np.full((len(t_ids), width), np.nan)
+    for i, d in enumerate(design):
+        if d is not None and len(d) == width:
+            x[i] = d
+    return x, rows["fd"].to_numpy(dtype=float)
 
 
 RESIDUAL_SCHEMA = "path string, t int, parcel int, residual double"
@@ -123,26 +147,17 @@ def regress_confounds(series: DataFrame, design: DataFrame, fd_max: float = 0.2)
     def fit(key, values: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if values.empty or rows.empty:
             return _empty(out_cols)
-        y = _wide(values)
-        rows = rows.drop_duplicates("t").set_index("t").reindex(y.index)
-        design = [d if isinstance(d, (list, tuple, np.ndarray)) else [] for d in rows["design"]]
-        width = max((len(d) for d in design), default=0)
-        x = np.full((len(y), width), np.nan)
-        for i, d in enumerate(design):
-            if len(d) == width:
-                x[i] = np.array([np.nan if v is None else v for v in d], dtype=float)
-        complete = np.isfinite(x).all(axis=1)
-        fd = rows["fd"].to_numpy(dtype=float)
+        t_ids, parcels, yv = _wide(values)
+        x, fd = _design_matrix(rows, t_ids)
+        complete = np.isfinite(x).all(axis=1) & (x.shape[1] > 0)
         fit_rows = complete & (np.isnan(fd) | (fd <= fd_max))
         if not fit_rows.any():
             return _empty(out_cols)
-        xi = np.column_stack([np.ones(len(y)), np.where(np.isfinite(x), x, 0.0)])
-        yv = y.to_numpy(dtype=float)
+        xi = np.column_stack([np.ones(len(t_ids)), np.where(np.isfinite(x), x, 0.0)])
         beta, *_ = np.linalg.lstsq(xi[fit_rows], yv[fit_rows], rcond=None)
         resid = yv - xi @ beta
         resid[~complete] = np.nan
-        out = _long(key[0], pd.DataFrame(resid, index=y.index, columns=y.columns), "residual")
-        return out.astype({"t": "int32", "parcel": "int32"})
+        return _long(key[0], t_ids, parcels, resid, "residual")
 
     left = series.select("path", "t", "parcel", "value").groupBy("path")
     right = design.select("path", "t", "design", "fd").groupBy("path")
@@ -169,14 +184,12 @@ def bandpass(series: DataFrame, tr: DataFrame, low: float = 0.009, high: float =
 
     def filt(key, pdf: pd.DataFrame) -> pd.DataFrame:
         rep = pdf["tr_seconds"].iloc[0]
-        y = _wide(pdf[["t", "parcel", "value"]])
-        if rep is None or not np.isfinite(rep) or rep <= 0 or len(y) == 0:
+        t_ids, parcels, y = _wide(pdf)
+        if rep is None or not np.isfinite(rep) or rep <= 0 or len(t_ids) == 0:
             return _empty(out_cols)
-        mask = fourier_band_mask(len(y), float(rep), low, high)
-        spectrum = np.fft.fft(y.to_numpy(dtype=float), axis=0)
-        filtered = np.real(np.fft.ifft(spectrum * mask[:, None], axis=0))
-        out = _long(key[0], pd.DataFrame(filtered, index=y.index, columns=y.columns), "value")
-        return out.astype({"t": "int32", "parcel": "int32"})
+        mask = fourier_band_mask(len(t_ids), float(rep), low, high)
+        filtered = np.real(np.fft.ifft(np.fft.fft(y, axis=0) * mask[:, None], axis=0))
+        return _long(key[0], t_ids, parcels, filtered, "value")
 
     joined = series.select("path", "t", "parcel", "value").join(tr.select("path", "tr_seconds"), "path")
     return joined.groupBy("path").applyInPandas(filt, BAND_SCHEMA)
@@ -291,9 +304,8 @@ def pair_correlations(series: DataFrame, keys) -> DataFrame:
     schema = ", ".join(f"{k} {key_types[k]}" for k in keys) + ", parcel_a int, parcel_b int, r double"
 
     def corr(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        y = _wide(pdf[["t", "parcel", "value"]])
-        parcels = y.columns.to_numpy()
-        r = _pair_corr(y.to_numpy(dtype=float))
+        _, parcels, y = _wide(pdf)
+        r = _pair_corr(y)
         a, b = np.triu_indices(len(parcels), 1)
         out = pd.DataFrame({"parcel_a": parcels[a].astype("int32"), "parcel_b": parcels[b].astype("int32"),
                             "r": r[a, b]})
@@ -346,38 +358,28 @@ def clean_voxel_blocks(voxels: DataFrame, design: DataFrame, tr: DataFrame, bloc
     def clean(key, values: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if values.empty or rows.empty:
             return _empty(out_cols)
-        y = values.pivot_table(index="t", columns="voxel", values="value", aggfunc="first", dropna=False).sort_index()
-        rows = rows.drop_duplicates("t").set_index("t").reindex(y.index)
-        design = [d if isinstance(d, (list, tuple, np.ndarray)) else [] for d in rows["design"]]
-        width = max((len(d) for d in design), default=0)
-        x = np.full((len(y), width), np.nan)
-        for i, d in enumerate(design):
-            if len(d) == width:
-                x[i] = np.array([np.nan if v is None else v for v in d], dtype=float)
-        fd = rows["fd"].to_numpy(dtype=float)
-        usable = np.isfinite(x).all(axis=1)
+        t_ids, voxel_ids, yv = _wide(values, "voxel")
+        x, fd = _design_matrix(rows, t_ids)
+        usable = np.isfinite(x).all(axis=1) & (x.shape[1] > 0)
         censored = ~usable | (np.nan_to_num(fd, nan=0.0) > fd_max)
         if censored.all():
             return _empty(out_cols)
-        yv = y.to_numpy(dtype=float)
         inside = np.isfinite(yv).all(axis=0)
         yv = np.where(np.isfinite(yv), yv, 0.0)
-        rep = float(rows["tr_seconds"].dropna().iloc[0]) if rows["tr_seconds"].notna().any() else np.nan
+        reps = rows["tr_seconds"].dropna()
+        rep = float(reps.iloc[0]) if len(reps) else np.nan
         xi = interpolate_rows(np.where(np.isfinite(x), x, 0.0), censored)
         yi = interpolate_rows(yv, censored)
         if np.isfinite(rep) and rep > 0:
-            mask = fourier_band_mask(len(y), rep, low, high)
+            mask = fourier_band_mask(len(t_ids), rep, low, high)
             yi = np.real(np.fft.ifft(np.fft.fft(yi, axis=0) * mask[:, None], axis=0))
             xi = np.real(np.fft.ifft(np.fft.fft(xi, axis=0) * mask[:, None], axis=0))
-        xi = np.column_stack([np.ones(len(y)), xi])
+        xi = np.column_stack([np.ones(len(t_ids)), xi])
         beta, *_ = np.linalg.lstsq(xi[~censored], yi[~censored], rcond=None)
         resid = yi - xi @ beta
         resid[:, ~inside] = np.nan
-        wide = pd.DataFrame(resid[~censored], index=y.index[~censored], columns=y.columns)
-        stacked = wide.stack(future_stack=True).reset_index()
-        stacked.columns = ["t", "voxel", "value"]
-        stacked.insert(0, "path", key[0])
-        return stacked.astype({"t": "int32", "voxel": "int32"})
+        kept = ~censored
+        return _long(key[0], t_ids[kept], voxel_ids, resid[kept], "value", column="voxel")
 
     block = (F.col("voxel") / F.lit(block_size)).cast("int")
     left = voxels.select("path", "t", "voxel", "value").withColumn("_block", block).groupBy("path", "_block")

@@ -11,6 +11,7 @@ from boldframe.plans import common
 from boldframe.plans.collections import collect_preprocessed
 from boldframe.plans.common import DEFAULT_ATLAS, SCAN_KEY, open_study
 from boldframe.sources import tsv
+from boldframe.session import materialize
 from boldframe.sources.tables import Study
 
 CENSOR_FD_MAX = 0.2
@@ -157,7 +158,8 @@ def denoise_scans(spark: SparkSession, tables_dir: str, atlases=DENOISE_ATLASES,
     """
     study = open_study(spark, tables_dir)
     images = _preproc_images(study)
-    voxels = study.table("voxel_values", "path", "t", "voxel", "value").join(images.select("path"), "path", "left_semi")
+    keys = parcels.broadcast_if_small(materialize(images.select("path"), "image-paths"))
+    voxels = study.table("voxel_values", "path", "t", "voxel", "value").join(keys, "path", "left_semi")
     usable = parcels.usable_images(voxels, study.table("image_headers", "path", "dims"), study.grid)
     voxels = voxels.join(usable, "path", "left_semi")
     cleaned = signal.clean_voxel_blocks(voxels, _image_design(study, images), images.select("path", "tr_seconds"),

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -70,3 +70,16 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    Used for small key tables (one row per image) before they are joined to the large voxel table:
+    the read-back table carries no predicates from the plan that produced it, so the optimizer does
+    not copy an expensive selection on file names onto every voxel row through the join, and the
+    lineage is cut at a table every executor can read.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

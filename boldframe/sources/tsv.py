@@ -48,7 +48,8 @@ def outlier_lines(lines: DataFrame) -> DataFrame:
 
 def parcel_table_lines(lines: DataFrame) -> DataFrame:
     """Lines of parcel tables: `_timeseries.tsv` files whose name has a `seg-` piece."""
-    return lines.where(F.col("path").endswith("_timeseries.tsv") & file_name("path").rlike("(^|_)seg-"))
+    marked = F.concat(F.lit("_"), file_name("path"))
+    return lines.where(F.col("path").endswith("_timeseries.tsv") & (F.instr(marked, "_seg-") > 0))
 
 
 def _headers(lines: DataFrame, columns) -> DataFrame:

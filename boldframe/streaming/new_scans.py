@@ -74,8 +74,10 @@ def batch_processor(study: Study, targets: StreamTargets, atlas: str):
         files = cat.catalog(batch)
         images = cat.select_preset(files, "preproc_image", atlas).where(F.col("run").isNotNull()).select("path")
         seen = _earlier(spark, targets.seen, batch_id, "path string")
-        new = images.join(seen.select("path"), "path", "left_anti").distinct()
-        new = new.cache()
+        _write_batch(images.join(seen.select("path"), "path", "left_anti").distinct(), targets.seen, batch_id)
+        # Read this batch's paths back from storage: a plain table, cheap to join to the voxels.
+        new = spark.read.schema("path string, batch bigint").parquet(targets.seen) \
+            .where(F.col("batch") == batch_id).select("path")
         voxels = study.table("voxel_values", "path", "t", "voxel", "value").join(new, "path", "left_semi")
         headers = study.table("image_headers", "path", "dims").join(new, "path", "left_semi")
         means, integrity = parcels.parcellate(voxels, headers, atlas_voxels, atlas, study.grid, with_status=True)
@@ -83,8 +85,6 @@ def batch_processor(study: Study, targets: StreamTargets, atlas: str):
         status = new.join(integrity.select("path", "status"), "path", "left").select(
             "path", F.coalesce(F.col("status"), F.lit("no_header")).alias("status"))
         _write_batch(status.where(F.col("status") != "ok"), targets.status, batch_id)
-        _write_batch(new, targets.seen, batch_id)
-        new.unpersist()
 
     return process
 
