@@ -149,16 +149,25 @@ def _read_previous(spark: SparkSession, previous: str | None):
     return rows, scans
 
 
+@dataclass
+class CacheRefresh:
+    """A rebuilt cache: its folder, its rows, and which scans were reused or recomputed."""
+
+    path: str
+    rows: DataFrame
+    reused: DataFrame
+    recomputed: DataFrame
+
+
 def refresh_cache_run(study: Study, cache_root: str, previous: str | None = None, atlas: str = DEFAULT_ATLAS,
-                      no_cache: bool = False) -> tuple[str, DataFrame]:
+                      no_cache: bool = False) -> CacheRefresh:
     """Rebuild the unfiltered collection, recomputing only new or changed images.
 
     An image is unchanged when its path, size, modification time and the atlas match a stored
     fingerprint, and the stored rows of that scan are complete (their count equals the count
     recorded with the fingerprint). The fingerprint table is written only after the rows, so a run
     stopped part way leaves nothing that a later run would trust. Inputs no longer listed are
-    dropped. ``no_cache`` recomputes everything and still writes a fresh cache. Returns the new
-    cache folder and its rows.
+    dropped. ``no_cache`` recomputes everything and still writes a fresh cache.
     """
     spark = study.spark
     parcels.require_valid_atlases(study.table("atlas_voxels", "atlas", "voxel", "label"), [atlas])
@@ -171,8 +180,8 @@ def refresh_cache_run(study: Study, cache_root: str, previous: str | None = None
         reusable = scans.limit(0).select(*fingerprint)
     else:
         stored_counts = prev_rows.groupBy(*SCAN_KEY, "path", "atlas").agg(F.count("*").alias("_n"))
-        complete = (prev_scans.join(stored_counts, [*SCAN_KEY, "path", "atlas"])
-                    .where(F.col("_n") == F.col("n_rows")).select(*fingerprint, "n_rows"))
+        complete = (prev_scans.join(stored_counts, [*SCAN_KEY, "path", "atlas"], "left")
+                    .where(F.coalesce(F.col("_n"), F.lit(0)) == F.col("n_rows")).select(*fingerprint, "n_rows"))
         reusable = scans.join(complete, fingerprint, "left_semi").select(*fingerprint)
     reused = prev_rows.join(reusable.select(*SCAN_KEY, "path", "atlas"), [*SCAN_KEY, "path", "atlas"], "left_semi")
     todo = scans.join(reusable, fingerprint, "left_anti")
@@ -183,9 +192,11 @@ def refresh_cache_run(study: Study, cache_root: str, previous: str | None = None
                           sort_by=SCAN_SORT)
     rows = spark.read.schema(coll.CACHE_ROWS).parquet(f"{out}/rows")
     counts = rows.groupBy(*SCAN_KEY, "path", "atlas").agg(F.count("*").alias("n_rows"))
-    (scans.join(counts, [*SCAN_KEY, "path", "atlas"]).select(*coll.CACHE_SCANS.fieldNames())
-     .write.mode("errorifexists").parquet(f"{out}/scans"))
-    return out, rows
+    # Rejected images are fingerprinted too (with no rows), so they are not decoded again.
+    (scans.join(counts, [*SCAN_KEY, "path", "atlas"], "left")
+     .withColumn("n_rows", F.coalesce(F.col("n_rows"), F.lit(0)))
+     .select(*coll.CACHE_SCANS.fieldNames()).write.mode("errorifexists").parquet(f"{out}/scans"))
+    return CacheRefresh(out, rows, reusable.select(*SCAN_KEY), todo.select(*SCAN_KEY))
 
 
 def refresh_collection_cache(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATLAS) -> DataFrame:
@@ -195,6 +206,6 @@ def refresh_collection_cache(spark: SparkSession, tables_dir: str, atlas: str =
     """
     study = open_study(spark, tables_dir)
     root = job_dir(spark, "parcel-cache")
-    first, _ = refresh_cache_run(study, root, None, atlas)
-    _, rows = refresh_cache_run(study, root, first, atlas)
-    return rows.select(*SCAN_KEY, "t", "parcel", "value")
+    first = refresh_cache_run(study, root, None, atlas)
+    second = refresh_cache_run(study, root, first.path, atlas)
+    return second.rows.select(*SCAN_KEY, "t", "parcel", "value")
