@@ -28,7 +28,8 @@ img_scans AS (
 ),
 tab_scans AS (
     SELECT sub AS subject, ses AS session, run_int AS run, max(path) AS path
-    FROM catalog WHERE space = 'MNI152NLin6Asym' AND seg = 'Coarse16' AND stat = 'mean' AND suffix = 'timeseries' AND extension = '.tsv' AND run IS NOT NULL AND sub IS NOT NULL AND ses IS NOT NULL AND run_int IS NOT NULL
+    FROM catalog WHERE seg = 'Coarse16' AND stat = 'mean' AND suffix = 'timeseries' AND extension = '.tsv'
+      AND sub IS NOT NULL AND ses IS NOT NULL AND run_int IS NOT NULL
     GROUP BY ALL
 ),
 headers4 AS (

@@ -82,9 +82,37 @@ def collect_preprocessed(spark: SparkSession, tables_dir: str, atlas: str = DEFA
     return run.filtered.select(*SCAN_KEY, "t", "parcel", "value")
 
 
-def _table_scans(study: Study, atlas: str) -> DataFrame:
-    """Parcel tables of the atlas (greatest path per scan) that have lines."""
-    tables = common.preset_scans(study, "parcel_table", atlas)
+def collection_report(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATLAS) -> DataFrame:
+    """Why each scan left the preprocessed and denoised collections, with kept and total counts.
+
+    One row per rejected or dropped scan (``stage`` is `rejected` for an unusable image and
+    `quality` for a failed rule), followed by one `kept` row per product whose ``reason`` holds
+    ``kept/total``.
+    """
+    study = open_study(spark, tables_dir)
+    runs = {"preproc": collect_preprocessed_run(study, atlas), **collect_denoised_run(study, atlas)}
+    parts = []
+    for product, run in runs.items():
+        parts.append(run.status.select(F.lit(product).alias("product"), *SCAN_KEY, "path", "stage", "reason"))
+        parts.append(run.report.select(
+            "product", *[F.lit(None).cast(t).alias(c) for c, t in (("subject", "string"), ("session", "string"),
+                                                                    ("run", "int"), ("path", "string"))],
+            F.lit("kept").alias("stage"),
+            F.concat_ws("/", F.col("kept").cast("string"), F.col("total").cast("string")).alias("reason")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _table_scans(study: Study, atlas: str) -> tuple[DataFrame, DataFrame]:
+    """Precomputed parcel tables of the atlas in any space (greatest path per scan), and their lines."""
+    files = common.catalog_of(study)
+    chosen = files.where((F.col("seg") == atlas) & (F.col("stat") == "mean") & (F.col("suffix") == "timeseries")
+                         & (F.col("extension") == ".tsv") & F.col("run_int").isNotNull()
+                         & F.col("sub").isNotNull() & F.col("ses").isNotNull())
+    tables = chosen.groupBy(F.col("sub").alias("subject"), F.col("ses").alias("session"),
+                            F.col("run_int").alias("run")).agg(F.max("path").alias("path"))
     lines = study.table("tsv_lines", "path", "line_no", "line")
     return tables, lines.join(tables.select("path"), "path", "left_semi")
 
