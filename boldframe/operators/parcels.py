@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boldframe.session import shared_dir
+from boldframe.session import materialize, shared_dir
 
 
 # Largest atlas map (rows) that is broadcast to the voxel scan; larger maps use a shuffled join.
@@ -84,26 +84,27 @@ def _maybe_broadcast(df: DataFrame, n_rows: int | None) -> DataFrame:
     return F.broadcast(df) if n_rows is not None and n_rows <= BROADCAST_ATLAS_ROWS else df
 
 
-def parcel_partials(voxels: DataFrame, amap: DataFrame, n_voxels: int, amap_rows: int | None = None) -> DataFrame:
+def parcel_partials(voxels: DataFrame, amap: DataFrame, n_voxels: int, amap_rows: int | None = None,
+                    key: str = "path") -> DataFrame:
     """One aggregate pass over voxel rows.
 
-    Returns ``(path, t, atlas, parcel, mean, n_in, n_rows)``: ``mean`` skips NaN (NULL when no value
+    Returns ``(<key>, t, atlas, parcel, mean, n_in, n_rows)``: ``mean`` skips NaN (NULL when no value
     remains); ``n_in`` counts the frame's voxel rows inside the grid and ``n_rows`` all its rows,
     each voxel row once. Voxels outside every atlas land in a group with NULL atlas.
     """
-    joined = voxels.select("path", "t", "voxel", "value").join(_maybe_broadcast(amap, amap_rows), "voxel", "left")
+    joined = voxels.select(key, "t", "voxel", "value").join(_maybe_broadcast(amap, amap_rows), "voxel", "left")
     counted = F.col("primary") | F.col("atlas").isNull()
     in_grid = (F.col("voxel") >= 0) & (F.col("voxel") < n_voxels)
-    return joined.groupBy("path", "t", "atlas", "parcel").agg(
+    return joined.groupBy(key, "t", "atlas", "parcel").agg(
         F.avg(not_nan("value")).alias("mean"),
         F.count_if(counted & in_grid).alias("n_in"),
         F.count_if(counted).alias("n_rows"),
     )
 
 
-def frame_counts(partials: DataFrame) -> DataFrame:
+def frame_counts(partials: DataFrame, key: str = "path") -> DataFrame:
     """Per image and frame: voxel rows inside the grid (``n_in``) and all voxel rows (``n_rows``)."""
-    return partials.groupBy("path", "t").agg(F.sum("n_in").alias("n_in"), F.sum("n_rows").alias("n_rows"))
+    return partials.groupBy(key, "t").agg(F.sum("n_in").alias("n_in"), F.sum("n_rows").alias("n_rows"))
 
 
 def voxel_frame_counts(voxels: DataFrame, n_voxels: int) -> DataFrame:
@@ -112,34 +113,37 @@ def voxel_frame_counts(voxels: DataFrame, n_voxels: int) -> DataFrame:
     return voxels.groupBy("path", "t").agg(F.count_if(in_grid).alias("n_in"), F.count("*").alias("n_rows"))
 
 
-def image_integrity(headers: DataFrame, partials: DataFrame | None, grid, counts: DataFrame | None = None) -> DataFrame:
+def image_integrity(headers: DataFrame, partials: DataFrame | None, grid, counts: DataFrame | None = None,
+                    key: str = "path") -> DataFrame:
     """Per header with four dims: expected and found rows and a status.
 
     status: `off_grid` (first three dims differ from ``grid``), `no_data` (no voxel rows),
     `truncated` (some promised ``(t, voxel)`` missing) or `ok`. Frame counts come from the
-    parcel partials of the same pass, or from ``counts`` (:func:`voxel_frame_counts`).
+    parcel partials of the same pass, or from ``counts`` (:func:`voxel_frame_counts`). Images are
+    identified by ``key``, a column of both inputs; ``path`` is kept when the headers hold it.
     """
     nx, ny, nz = grid
     n_vox = nx * ny * nz
+    carried = [key] + (["path"] if key != "path" and "path" in headers.columns else [])
     scans = headers.where(F.size("dims") == 4).select(
-        "path", F.col("dims"),
+        *carried, F.col("dims"),
         F.get("dims", 3).alias("_frames"),
         ((F.get("dims", 0) == nx) & (F.get("dims", 1) == ny) & (F.get("dims", 2) == nz)).alias("_on_grid"))
-    per_frame = (counts if counts is not None else frame_counts(partials)).join(scans.select("path", "_frames"),
-                                                                                "path")
-    per_path = per_frame.groupBy("path").agg(
+    per_frame = (counts if counts is not None else frame_counts(partials, key)).join(
+        scans.select(key, "_frames"), key)
+    per_path = per_frame.groupBy(key).agg(
         F.sum("n_rows").alias("found_rows"),
         F.count_if((F.col("t") >= 0) & (F.col("t") < F.col("_frames")) & (F.col("n_in") == n_vox)).alias("_full"))
     expected = F.aggregate("dims", F.lit(1).cast("bigint"), lambda acc, d: acc * d)
-    out = scans.join(per_path, "path", "left").select(
-        "path", expected.alias("expected_rows"),
+    out = scans.join(per_path, key, "left").select(
+        *carried, expected.alias("expected_rows"),
         F.coalesce("found_rows", F.lit(0)).cast("bigint").alias("found_rows"),
         "_on_grid", "_frames", F.coalesce("_full", F.lit(0)).alias("_full"))
     status = (F.when(~F.col("_on_grid"), F.lit("off_grid"))
               .when(F.col("found_rows") == 0, F.lit("no_data"))
               .when(F.col("_full") < F.col("_frames"), F.lit("truncated"))
               .otherwise(F.lit("ok")))
-    return out.select("path", "expected_rows", "found_rows", status.alias("status"))
+    return out.select(*carried, "expected_rows", "found_rows", status.alias("status"))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> DataFrame:
@@ -151,16 +155,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def parcel_means(partials: DataFrame, usable: DataFrame | None = None) -> DataFrame:
-    """``(path, t, atlas, parcel, value)`` for parcels > 0; NaN-only parcels give 0, infinities stay.
+def parcel_means(partials: DataFrame, usable: DataFrame | None = None, key: str = "path") -> DataFrame:
+    """``(<key>, t, atlas, parcel, value)`` for parcels > 0; NaN-only parcels give 0, infinities stay.
 
-    With ``usable`` (a frame of paths), only those images are kept.
+    With ``usable`` (a frame holding ``key``), only those images are kept; its other columns (such
+    as the path of an image id) are carried into the result.
     """
     means = partials.where(F.col("atlas").isNotNull() & (F.col("parcel") > 0))
+    carried = [key]
     if usable is not None:
-        means = means.join(broadcast_if_small(usable.select("path")), "path", "left_semi")
-    return means.select("path", F.col("t").cast("int").alias("t"), "atlas", F.col("parcel").cast("int").alias("parcel"),
-                        fill_missing("mean").alias("value"))
+        means = means.join(broadcast_if_small(usable), key)
+        carried = usable.columns
+    return means.select(*carried, F.col("t").cast("int").alias("t"), "atlas",
+                        F.col("parcel").cast("int").alias("parcel"), fill_missing("mean").alias("value"))
+
+
+def image_keys(headers: DataFrame) -> DataFrame:
+    """``(path, image_id)``: a compact integer id for every image path, stored in the shared folder.
+
+    Voxel rows carry their long path string through every hash and shuffle; swapping it for an id
+    before the voxel work shrinks the shuffled bytes, and the stored table lets the join carry no
+    predicates from the plan that chose the images.
+    """
+    ids = headers.select("path").distinct().withColumn("image_id", F.monotonically_increasing_id())
+    return materialize(ids, "image-keys")
 
 
 def parcellate(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, atlases, grid,
@@ -168,22 +186,25 @@ def parcellate(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, a
     """Parcel mean time series of every usable image for each named atlas.
 
     Atlases are validated first (a ValueError names an invalid one). Usable images have a header
-    on ``grid`` and every promised ``(t, voxel)`` row. Returns ``(path, t, atlas, parcel, value)``,
-    and with ``with_status`` also the per-image integrity table.
+    on ``grid`` and every promised ``(t, voxel)`` row; voxel rows of paths without a header are
+    ignored. Returns ``(path, t, atlas, parcel, value)``, and with ``with_status`` also the
+    per-image integrity table.
     """
     atlases = [atlases] if isinstance(atlases, str) else list(atlases)
     require_valid_atlases(atlas_voxels, atlases)
     nx, ny, nz = grid
     amap = atlas_map(atlas_voxels, atlases, nx * ny * nz)
-    partials = parcel_partials(voxels, amap, nx * ny * nz, amap_rows=len(atlases) * nx * ny * nz)
+    keys = image_keys(headers)
+    by_id = voxels.join(broadcast_if_small(keys), "path").select("image_id", "t", "voxel", "value")
+    partials = parcel_partials(by_id, amap, nx * ny * nz, amap_rows=len(atlases) * nx * ny * nz, key="image_id")
     # One pass over the voxels feeds both the integrity check and the means: the partials, far
     # smaller than the voxel rows, are checkpointed to the shared folder and read twice.
     shared_dir(partials.sparkSession)
     partials = partials.checkpoint(eager=True)
-    integrity = image_integrity(headers, partials, grid)
-    usable = integrity.where(F.col("status") == "ok").select("path")
-    means = parcel_means(partials, usable)
-    return (means, integrity) if with_status else means
+    integrity = image_integrity(headers.join(keys, "path"), partials, grid, key="image_id")
+    usable = integrity.where(F.col("status") == "ok").select("image_id", "path")
+    means = parcel_means(partials, usable, key="image_id").drop("image_id")
+    return (means, integrity.drop("image_id")) if with_status else means
 
 
 def voxel_coordinates(voxel: str | Column, grid) -> tuple[Column, Column, Column]:

@@ -13,7 +13,6 @@ from boldframe.functions.entities import entity, file_name, integer_run
 from boldframe.operators import parcels, quality
 from boldframe.sources import catalog as cat
 from boldframe.sources import tsv
-from boldframe.session import materialize
 from boldframe.sources.tables import Study
 
 DEFAULT_ATLAS = "Coarse16"
@@ -99,9 +98,9 @@ def parcel_series(study: Study, atlases=DEFAULT_ATLAS, with_status: bool = False
     voxels = study.table("voxel_values", "path", "t", "voxel", "value")
     headers = study.table("image_headers", "path", "dims")
     if paths is not None:
-        keys = materialize(paths.select("path").distinct(), "image-paths")
-        voxels = voxels.join(parcels.broadcast_if_small(keys), "path", "left_semi")
-        headers = headers.join(keys, "path", "left_semi")
+        # Only the headers are narrowed: the parcellation joins voxel rows to the ids of these
+        # images, which selects the voxels without a second join.
+        headers = headers.join(paths.select("path"), "path", "left_semi")
     return parcels.parcellate(voxels, headers, study.table("atlas_voxels", "atlas", "voxel", "label"), atlases,
                               study.grid, with_status=with_status)
 
