@@ -107,10 +107,10 @@ def frame_counts(partials: DataFrame, key: str = "path") -> DataFrame:
     return partials.groupBy(key, "t").agg(F.sum("n_in").alias("n_in"), F.sum("n_rows").alias("n_rows"))
 
 
-def voxel_frame_counts(voxels: DataFrame, n_voxels: int) -> DataFrame:
+def voxel_frame_counts(voxels: DataFrame, n_voxels: int, key: str = "path") -> DataFrame:
     """Per image and frame, straight from voxel rows: rows inside the grid and all rows."""
     in_grid = (F.col("voxel") >= 0) & (F.col("voxel") < n_voxels)
-    return voxels.groupBy("path", "t").agg(F.count_if(in_grid).alias("n_in"), F.count("*").alias("n_rows"))
+    return voxels.groupBy(key, "t").agg(F.count_if(in_grid).alias("n_in"), F.count("*").alias("n_rows"))
 
 
 def image_integrity(headers: DataFrame, partials: DataFrame | None, grid, counts: DataFrame | None = None,
@@ -227,15 +227,31 @@ def scan_matrices(means: DataFrame, keys=("path",)) -> DataFrame:
     return mats.select(*keys, F.size("matrix").cast("int").alias("n_frames"), "matrix")
 
 
+def keyed_voxels(voxels: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Voxel rows of the headers' images keyed by image id, and the ``(path, image_id)`` table."""
+    keys = image_keys(headers)
+    by_id = voxels.join(broadcast_if_small(keys), "path").select("image_id", "t", "voxel", "value")
+    return by_id, keys
+
+
+def usable_ids(by_id: DataFrame, headers: DataFrame, keys: DataFrame, grid) -> DataFrame:
+    """``(image_id, path)`` of images on ``grid`` whose voxel rows hold every promised ``(t, voxel)``.
+
+    One row per image, marked for broadcast when a count shows it is small.
+    """
+    nx, ny, nz = grid
+    counts = voxel_frame_counts(by_id, nx * ny * nz, key="image_id")
+    integrity = image_integrity(headers.join(keys, "path"), None, grid, counts=counts, key="image_id")
+    return broadcast_if_small(integrity.where(F.col("status") == "ok").select("image_id", "path"))
+
+
 def usable_images(voxels: DataFrame, headers: DataFrame, grid) -> DataFrame:
     """Paths of images on ``grid`` whose voxel rows hold every promised ``(t, voxel)``.
 
     The result has one row per image and is marked for broadcast when a count shows it is small.
     """
-    nx, ny, nz = grid
-    counts = voxel_frame_counts(voxels, nx * ny * nz)
-    usable = image_integrity(headers, None, grid, counts=counts).where(F.col("status") == "ok").select("path")
-    return broadcast_if_small(usable)
+    by_id, keys = keyed_voxels(voxels, headers)
+    return broadcast_if_small(usable_ids(by_id, headers, keys, grid).select("path"))
 
 
 def parcellate_with_coverage(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, atlases, grid,
@@ -243,24 +259,27 @@ def parcellate_with_coverage(voxels: DataFrame, headers: DataFrame, atlas_voxels
     """Masked parcel means with each parcel's coverage, for several atlases in one pass.
 
     A voxel is in an image's mask when its value is finite in every frame (a window over the
-    voxel's own series). ``coverage`` is the share of a parcel's voxels in the mask; ``value`` is
-    the mean over mask voxels, NULL when coverage is 0 or below ``min_coverage``. Only usable
-    images are kept. Returns ``(path, atlas, t, parcel, coverage, value)``.
+    voxel's own series, the only shuffle of voxel rows). ``coverage`` is the share of a parcel's
+    voxels in the mask; ``value`` is the mean over mask voxels, NULL when coverage is 0 or below
+    ``min_coverage``. Only usable images are kept. Returns ``(path, atlas, t, parcel, coverage,
+    value)``.
     """
     atlases = [atlases] if isinstance(atlases, str) else list(atlases)
     require_valid_atlases(atlas_voxels, atlases)
     nx, ny, nz = grid
     n_vox = nx * ny * nz
     amap = atlas_map(atlas_voxels, atlases, n_vox).where(F.col("parcel") > 0).select("atlas", "voxel", "parcel")
+    by_id, keys = keyed_voxels(voxels, headers)
+    usable = usable_ids(by_id, headers, keys, grid)
     value = F.col("value")
     is_finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    in_mask = F.min(is_finite.cast("int")).over(Window.partitionBy("path", "voxel")) == 1
-    masked = voxels.select("path", "t", "voxel", "value").withColumn("_in", in_mask)
+    in_mask = F.min(is_finite.cast("int")).over(Window.partitionBy("image_id", "voxel")) == 1
+    masked = by_id.join(usable.select("image_id"), "image_id", "left_semi").withColumn("_in", in_mask)
     joined = masked.join(_maybe_broadcast(amap, len(atlases) * n_vox), "voxel")
-    agg = joined.groupBy("path", "atlas", "t", "parcel").agg(
+    agg = joined.groupBy("image_id", "atlas", "t", "parcel").agg(
         (F.count_if("_in") / F.count("*")).alias("coverage"),
         F.avg(F.when(F.col("_in"), value)).alias("_mean"))
     keep = (F.col("coverage") > 0) & (F.col("coverage") >= F.lit(float(min_coverage)))
-    result = agg.select("path", "atlas", F.col("t").cast("int").alias("t"), F.col("parcel").cast("int").alias("parcel"),
-                        "coverage", F.when(keep, F.col("_mean")).alias("value"))
-    return result.join(usable_images(voxels, headers, grid), "path", "left_semi")
+    return agg.join(usable, "image_id").select(
+        "path", "atlas", F.col("t").cast("int").alias("t"), F.col("parcel").cast("int").alias("parcel"),
+        "coverage", F.when(keep, F.col("_mean")).alias("value"))

@@ -53,22 +53,23 @@ def framewise_displacement(frames: DataFrame, radius: float = 50.0) -> DataFrame
                          F.col("framewise_displacement").alias("fd_recorded"))
 
 
-def dvars(voxels: DataFrame, brain: DataFrame) -> DataFrame:
-    """``(path, t, dvars)``: RMS over brain voxels of the change from frame t-1 to frame t.
+def dvars(voxels: DataFrame, brain: DataFrame, key: str = "path") -> DataFrame:
+    """``(<key>, t, dvars)``: RMS over brain voxels of the change from frame t-1 to frame t.
 
     ``brain`` holds the voxel indexes to use (a bounded atlas mask, broadcast). Only voxels whose two
     values are finite count; the result is NULL at the first frame, after a missing frame, or when
-    no voxel qualifies. Every frame present in the voxel rows gets a row.
+    no voxel qualifies. Every frame present in the voxel rows gets a row. The lag window is the one
+    shuffle of voxel rows, partitioned by image and voxel.
     """
     mask = F.broadcast(brain.select("voxel").distinct().withColumn("_brain", F.lit(True)))
-    w = Window.partitionBy("path", "voxel").orderBy("t")
-    marked = voxels.select("path", "t", "voxel", "value").join(mask, "voxel", "left")
+    w = Window.partitionBy(key, "voxel").orderBy("t")
+    marked = voxels.select(key, "t", "voxel", "value").join(mask, "voxel", "left")
     prev_v = F.lag("value").over(w)
     prev_t = F.lag("t").over(w)
     diff = F.when(F.coalesce(F.col("_brain"), F.lit(False)) & (prev_t == F.col("t") - 1) & finite("value")
                   & finite(prev_v), F.col("value") - prev_v)
-    steps = marked.select("path", "t", diff.alias("_d"))
-    return steps.groupBy("path", "t").agg(F.sqrt(F.avg(F.col("_d") * F.col("_d"))).alias("dvars"))
+    steps = marked.select(key, "t", diff.alias("_d"))
+    return steps.groupBy(key, "t").agg(F.sqrt(F.avg(F.col("_d") * F.col("_d"))).alias("dvars"))
 
 
 def confound_design(frames: DataFrame, signals=BASE_SIGNALS) -> DataFrame:
@@ -203,10 +204,12 @@ def interpolate_censored(series: DataFrame, keys, censored: str = "censored", va
     """
     keys = list(keys)
     kept = F.when(~F.col(censored), F.struct(F.col("t").alias("t"), F.col(value).alias("v")))
+    # Both neighbours come from running frames (start of the partition up to the row before), one in
+    # each time direction; Spark updates such frames incrementally, so each series costs one sort.
     before = Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*keys).orderBy("t").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*keys).orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
     prev = F.last(kept, ignorenulls=True).over(before)
-    nxt = F.first(kept, ignorenulls=True).over(after)
+    nxt = F.last(kept, ignorenulls=True).over(after)
     staged = series.withColumn("_p", prev).withColumn("_n", nxt)
     span = (F.col("_n.t") - F.col("_p.t")).cast("double")
     linear = F.col("_p.v") + (F.col("_n.v") - F.col("_p.v")) * (F.col("t") - F.col("_p.t")) / span

@@ -39,7 +39,10 @@ def compute_dvars(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATL
     """DVARS of each preprocessed image: RMS over brain voxels of the frame-to-frame change."""
     study = open_study(spark, tables_dir)
     voxels = study.table("voxel_values", "path", "t", "voxel", "value").where(F.col("path").contains("desc-preproc"))
-    return signal.dvars(voxels, _brain(study, atlas))
+    keys = parcels.image_keys(voxels.select("path").distinct())
+    by_id = voxels.join(parcels.broadcast_if_small(keys), "path").select("image_id", "t", "voxel", "value")
+    return signal.dvars(by_id, _brain(study, atlas), key="image_id").join(
+        parcels.broadcast_if_small(keys), "image_id").select("path", "t", "dvars")
 
 
 def confound_design_36p(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,9 +144,13 @@ def interpolate_censored_frames(spark: SparkSession, tables_dir: str, fd_max: fl
     censor = (quality.censor_frames(tsv.named_frames(lines, ("framewise_displacement",)), fd_max)
               .where(F.col("outlier")).select(F.col("path").alias("qc_path"), "t")
               .join(tables, "qc_path").select("path", "t", F.lit(True).alias("censored")))
+    keys = parcels.image_keys(images.select("path"))
     marked = (voxels.join(censor, ["path", "t"], "left")
-              .withColumn("censored", F.coalesce(F.col("censored"), F.lit(False))))
-    return signal.interpolate_censored(marked, ["path", "voxel"])
+              .withColumn("censored", F.coalesce(F.col("censored"), F.lit(False)))
+              .join(parcels.broadcast_if_small(keys), "path").drop("path"))
+    filled = signal.interpolate_censored(marked, ["image_id", "voxel"])
+    return filled.join(parcels.broadcast_if_small(keys), "image_id").select(
+        "path", "t", "voxel", "value", "interpolated")
 
 
 def denoise_scans(spark: SparkSession, tables_dir: str, atlases=DENOISE_ATLASES, fd_max: float = CENSOR_FD_MAX,
