@@ -253,13 +253,21 @@ def blur_volume(volume: np.ndarray, sigmas) -> np.ndarray:
 SMOOTH_SCHEMA = "path string, t int, voxel int, value double"
 
 
+# Values handed to one call of a grouped pandas function when whole frames are batched together.
+VALUES_PER_GROUP = 1_000_000
+
+
 def smooth_frames(voxels: DataFrame, voxel_mm: DataFrame, grid, fwhm_mm: float = 6.0) -> DataFrame:
     """Blur each frame of each image with a 3-D Gaussian of ``fwhm_mm`` full width at half maximum.
 
     ``voxel_mm`` is ``(path, voxel_mm)`` from the image headers; sigma per axis is
-    FWHM / 2.355 / voxel size. One task handles one frame, a grid-sized array.
+    FWHM / 2.355 / voxel size. A group holds consecutive frames of one image, as many as fit in
+    about a million values (two frames of a full-resolution brain, a whole small image), so each
+    task holds a bounded array and small grids do not pay per-frame overhead.
     """
     nx, ny, nz = grid
+    n_vox = nx * ny * nz
+    frames_per_group = max(1, VALUES_PER_GROUP // n_vox)
     out_cols = {"path": object, "t": "int32", "voxel": "int32", "value": "float64"}
 
     def blur(key, pdf: pd.DataFrame) -> pd.DataFrame:
@@ -267,16 +275,20 @@ def smooth_frames(voxels: DataFrame, voxel_mm: DataFrame, grid, fwhm_mm: float =
             return _empty(out_cols)
         sizes = pdf["voxel_mm"].iloc[0]
         sigmas = [fwhm_mm * FWHM_TO_SIGMA / float(s) for s in list(sizes)[:3]]
-        volume = np.full(nx * ny * nz, np.nan)
-        inside = (pdf["voxel"] >= 0) & (pdf["voxel"] < nx * ny * nz)
-        volume[pdf.loc[inside, "voxel"].to_numpy()] = pdf.loc[inside, "value"].to_numpy(dtype=float)
-        smoothed = blur_volume(volume.reshape(nx, ny, nz), sigmas).reshape(-1)
-        present = pdf.loc[inside, "voxel"].to_numpy()
-        return pd.DataFrame({"path": key[0], "t": np.int32(key[1]), "voxel": present.astype("int32"),
-                             "value": smoothed[present]})
-
-    joined = voxels.select("path", "t", "voxel", "value").join(voxel_mm.select("path", "voxel_mm"), "path")
-    return joined.groupBy("path", "t").applyInPandas(blur, SMOOTH_SCHEMA)
+        inside = pdf[(pdf["voxel"] >= 0) & (pdf["voxel"] < n_vox)]
+        parts = []
+        for t, frame in inside.groupby("t", sort=False):
+            volume = np.full(n_vox, np.nan)
+            present = frame["voxel"].to_numpy()
+            volume[present] = frame["value"].to_numpy(dtype=float)
+            smoothed = blur_volume(volume.reshape(nx, ny, nz), sigmas).reshape(-1)
+            parts.append(pd.DataFrame({"path": key[0], "t": np.int32(t), "voxel": present.astype("int32"),
+                                       "value": smoothed[present]}))
+        return pd.concat(parts, ignore_index=True) if parts else _empty(out_cols)
+
+    joined = (voxels.select("path", "t", "voxel", "value").join(voxel_mm.select("path", "voxel_mm"), "path")
+              .withColumn("_frames", (F.col("t") / F.lit(frames_per_group)).cast("int")))
+    return joined.groupBy("path", "_frames").applyInPandas(blur, SMOOTH_SCHEMA)
 
 
 def _pair_corr(y: np.ndarray) -> np.ndarray:

@@ -132,22 +132,26 @@ def cohort_mean_connectivity(spark: SparkSession, tables_dir: str, atlas: str =
 
 
 def interpolate_censored_frames(spark: SparkSession, tables_dir: str, fd_max: float = CENSOR_FD_MAX) -> DataFrame:
-    """Voxel series of preprocessed images with censored frames filled by linear interpolation."""
+    """Voxel series of preprocessed images with censored frames filled by linear interpolation.
+
+    Voxel rows are keyed by image id, the censored frames (a table of one row per censored frame,
+    broadcast after a size check) mark them without a shuffle, and the interpolation window is the
+    only shuffle of voxel rows.
+    """
     study = open_study(spark, tables_dir)
     voxels = study.table("voxel_values", "path", "t", "voxel", "value").where(F.col("path").contains("desc-preproc"))
+    keys = parcels.image_keys(voxels.select("path").distinct())
     name = file_name("path")
-    images = voxels.select("path").distinct().select(
-        "path", entity(name, "sub").alias("subject"), entity(name, "ses").alias("session"),
-        integer_run(entity(name, "run")).alias("run"))
+    images = keys.select("path", "image_id", entity(name, "sub").alias("subject"),
+                         entity(name, "ses").alias("session"), integer_run(entity(name, "run")).alias("run"))
     lines = common.confound_lines(study)
-    tables = images.join(common.scan_table_paths(lines), SCAN_KEY).select("path", "qc_path")
+    tables = images.join(common.scan_table_paths(lines), SCAN_KEY).select("image_id", "qc_path")
     censor = (quality.censor_frames(tsv.named_frames(lines, ("framewise_displacement",)), fd_max)
               .where(F.col("outlier")).select(F.col("path").alias("qc_path"), "t")
-              .join(tables, "qc_path").select("path", "t", F.lit(True).alias("censored")))
-    keys = parcels.image_keys(images.select("path"))
-    marked = (voxels.join(censor, ["path", "t"], "left")
-              .withColumn("censored", F.coalesce(F.col("censored"), F.lit(False)))
-              .join(parcels.broadcast_if_small(keys), "path").drop("path"))
+              .join(tables, "qc_path").select("image_id", "t", F.lit(True).alias("censored")))
+    by_id = voxels.join(parcels.broadcast_if_small(keys), "path").select("image_id", "t", "voxel", "value")
+    marked = (by_id.join(parcels.broadcast_if_small(censor), ["image_id", "t"], "left")
+              .withColumn("censored", F.coalesce(F.col("censored"), F.lit(False))))
     filled = signal.interpolate_censored(marked, ["image_id", "voxel"])
     return filled.join(parcels.broadcast_if_small(keys), "image_id").select(
         "path", "t", "voxel", "value", "interpolated")

@@ -6,7 +6,7 @@ filters written against these frames reach the scan as pushed predicates.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,12 +44,11 @@ class Study:
     root: str
     study_root: str = "/archive/study01"
     grid: tuple[int, int, int] = (6, 7, 5)
-    _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str, *columns: str) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(table_path(self.root, name))
-        df = self._cache[name]
+        """A fresh read of one table (narrowed to ``columns``), so that two branches of one job that
+        read the same table can be joined without their columns being taken for one another."""
+        df = self.spark.read.parquet(table_path(self.root, name))
         return df.select(*columns) if columns else df
 
     @property
