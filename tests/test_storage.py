@@ -98,3 +98,19 @@ def test_stream_adds_new_images_once_and_survives_a_replayed_batch(spark):
                    os.path.join(listing, "part-999.parquet"))
     new_scans.parcellate_new_scans_stream(study, listing, targets, max_files_per_trigger=1)
     assert_same_rows(_rows(new_scans.read_stream_rows(spark, targets), columns), first)
+
+
+def test_matrix_export_writes_one_file_per_image(spark):
+    from boldframe.plans import parcels as parcel_jobs
+
+    out = os.path.join(tempfile.mkdtemp(prefix="matrices-"), "out")
+    lines = parcel_jobs.extract_matrices(spark, tables_dir("sf0.01"), out_dir=out)
+    stems = {r.stem for r in lines.select("stem").distinct().collect()}
+    folders = {name.split("=", 1)[1] for name in os.listdir(out) if name.startswith("stem=")}
+    assert folders == stems
+    for stem in stems:
+        folder = os.path.join(out, f"stem={stem}")
+        texts = [f for f in os.listdir(folder) if f.startswith("part-")]
+        content = "".join(open(os.path.join(folder, f)).read() for f in sorted(texts))
+        expected = [r.line for r in lines.where(F.col("stem") == stem).orderBy("t").collect()]
+        assert content.splitlines() == expected
