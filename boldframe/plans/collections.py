@@ -1,4 +1,4 @@
-"""Collection jobs: reduce selected images to parcel series, judge scans, and store what passes.
+"""Collection jobs: reduce selected images to parcel series, assess scans, and store what passes.
 
 Each job writes the unfiltered collection first and filters the stored table, so trying other
 quality limits later needs no new pass over the voxels. Status rows say why a scan was rejected

@@ -1,4 +1,4 @@
-"""Jobs that judge scan quality from the confounds and outlier tables."""
+"""Jobs that assess scan quality from the confounds and outlier tables."""
 
 from __future__ import annotations
 
