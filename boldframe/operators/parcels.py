@@ -17,7 +17,9 @@ from boldframe.session import materialize, shared_dir
 
 
 # Largest atlas map (rows) that is broadcast to the voxel scan; larger maps use a shuffled join.
-BROADCAST_ATLAS_ROWS = 2_000_000
+# The map's size is known before any data is read (atlases × grid voxels): ten full-resolution
+# atlases of 902,629 voxels fit, at about 25 bytes a row.
+BROADCAST_ATLAS_ROWS = 10_000_000
 # Largest per-image key table (rows, one per image) that is broadcast; larger ones are shuffled.
 BROADCAST_KEY_ROWS = 2_000_000
 

@@ -145,7 +145,7 @@ def regress_confounds(series: DataFrame, design: DataFrame, fd_max: float = 0.2)
     """
     out_cols = {"path": object, "t": "int32", "parcel": "int32", "residual": "float64"}
 
-    def fit(key, values: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    def fit(key, values, rows):
         if values.empty or rows.empty:
             return _empty(out_cols)
         t_ids, parcels, yv = _wide(values)
@@ -183,7 +183,7 @@ def bandpass(series: DataFrame, tr: DataFrame, low: float = 0.009, high: float =
     """
     out_cols = {"path": object, "t": "int32", "parcel": "int32", "value": "float64"}
 
-    def filt(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def filt(key, pdf):
         rep = pdf["tr_seconds"].iloc[0]
         t_ids, parcels, y = _wide(pdf)
         if rep is None or not np.isfinite(rep) or rep <= 0 or len(t_ids) == 0:
@@ -270,7 +270,7 @@ def smooth_frames(voxels: DataFrame, voxel_mm: DataFrame, grid, fwhm_mm: float =
     frames_per_group = max(1, VALUES_PER_GROUP // n_vox)
     out_cols = {"path": object, "t": "int32", "voxel": "int32", "value": "float64"}
 
-    def blur(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def blur(key, pdf):
         if pdf.empty:
             return _empty(out_cols)
         sizes = pdf["voxel_mm"].iloc[0]
@@ -318,7 +318,7 @@ def pair_correlations(series: DataFrame, keys) -> DataFrame:
     key_types = {f.name: f.dataType.simpleString() for f in series.schema.fields if f.name in keys}
     schema = ", ".join(f"{k} {key_types[k]}" for k in keys) + ", parcel_a int, parcel_b int, r double"
 
-    def corr(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def corr(key, pdf):
         _, parcels, y = _wide(pdf)
         r = _pair_corr(y)
         a, b = np.triu_indices(len(parcels), 1)
@@ -370,7 +370,7 @@ def clean_voxel_blocks(voxels: DataFrame, design: DataFrame, tr: DataFrame, bloc
     n_blocks = max(1, -(-n_voxels // block_size))
     out_cols = {"path": object, "t": "int32", "voxel": "int32", "value": "float64"}
 
-    def clean(key, values: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    def clean(key, values, rows):
         if values.empty or rows.empty:
             return _empty(out_cols)
         t_ids, voxel_ids, yv = _wide(values, "voxel")

@@ -58,7 +58,6 @@ def collect_preprocessed_run(study: Study, atlas: str = DEFAULT_ATLAS, fd_max: f
 
     Fails when the atlas is invalid or when no image, confounds table or atlas image is selected.
     """
-    parcels.require_valid_atlases(study.table("atlas_voxels", "atlas", "voxel", "label"), [atlas])
     require_inputs(count_selected_inputs(study.spark, study.root, atlas),
                    ("preproc_image", "confounds", "atlas_image"))
     scans = common.preset_scans(study, "preproc_image", atlas)
@@ -122,7 +121,6 @@ def collect_denoised_run(study: Study, atlas: str = DEFAULT_ATLAS, max_share: fl
 
     `bold`: parcel means of denoised images; `time`: the precomputed parcel tables.
     """
-    parcels.require_valid_atlases(study.table("atlas_voxels", "atlas", "voxel", "label"), [atlas])
     require_inputs(count_selected_inputs(study.spark, study.root, atlas),
                    ("denoised_image", "parcel_table", "atlas_image"))
     images = common.preset_scans(study, "denoised_image", atlas)
