@@ -121,3 +121,35 @@ def test_subject_range_is_text_order(spark):
         cohort.select_range(available, "2", "10")
     with pytest.raises(cohort.SelectionError):
         cohort.select_range(available, "1", "4")
+
+
+def test_visit_rule_sees_all_series_of_a_visit(spark):
+    # Made-up series of one visit: a repeated structural scan, a derived copy and a localiser.
+    rows = [("s", "bl", 1, "1-loc", "Localizer", False, 1), ("s", "bl", 2, "2-t1", "Sag MPRAGE", False, 1),
+            ("s", "bl", 3, "3-rs", "Axial rsfMRI", False, 200), ("s", "bl", 4, "4-rs", "Axial rsfMRI", True, 200),
+            ("s", "bl", 5, "5-t1", "mprage repeat", False, 1), ("t", "bl", 1, "1-rs", "Resting State", False, 150)]
+    df = spark.createDataFrame(rows, "subject_id string, viscode string, seq int, series_id string, "
+                                     "series_description string, is_derived boolean, dim4 int")
+    for column, kind in (("protocol_name", "string"), ("image_type", "string"), ("repetition_time", "double")):
+        df = df.withColumn(column, F.lit(None).cast(kind))
+    got = {(r.subject_id, r.seq): (r.kind, r.run)
+           for r in series.apply_visit_rule(df, series.resting_state_visit_rule).collect()}
+    assert got == {("s", 3): ("bold", 1), ("s", 5): ("T1w", 1), ("t", 1): ("bold", 1)}
+
+
+def test_templates_rebuild_conforming_names_only(spark):
+    from boldframe.functions.templates import DERIVATIVE_TEMPLATES, first_match
+    from boldframe.sources import catalog
+
+    # Made-up listing rows: two names that follow the conventions and one that does not.
+    root = "/study/derivatives/preproc"
+    paths = [f"{root}/sub-01/ses-bl/func/sub-01_ses-bl_task-rest_run-001_space-MNI152NLin6Asym_res-2_desc-preproc_bold.nii.gz",
+             f"{root}/sub-01/ses-bl/func/sub-01_ses-bl_task-rest_run-001_desc-confounds_timeseries.tsv",
+             f"{root}/sub-01/ses-bl/func/sub-01_ses-bl_run-001_desc-confounds_timeseries.tsv"]
+    listing = spark.createDataFrame([(p, 1, None) for p in paths], "path string, size_bytes bigint, modified_at timestamp")
+    name, built = first_match(DERIVATIVE_TEMPLATES)
+    rows = catalog.catalog(listing).select("path", name.alias("template"), built.alias("built")).collect()
+    got = {r.path.rsplit("/", 1)[1]: (r.template, r.built and f"{root}/{r.built}" == r.path) for r in rows}
+    assert got[paths[0].rsplit("/", 1)[1]] == ("image", True)
+    assert got[paths[1].rsplit("/", 1)[1]] == ("frame_table", True)
+    assert got[paths[2].rsplit("/", 1)[1]][1] in (None, False)
