@@ -18,7 +18,7 @@ from boldframe.operators import parcels
 from boldframe.plans import common
 from boldframe.plans.common import DEFAULT_ATLAS, SCAN_KEY, open_study
 from boldframe.plans.files import count_selected_inputs, require_inputs
-from boldframe.session import job_dir
+from boldframe.session import job_dir, materialize
 from boldframe.sources import collections as coll
 from boldframe.sources import tsv
 from boldframe.sources.tables import Study
@@ -210,9 +210,12 @@ def refresh_cache_run(study: Study, cache_root: str, previous: str | None = None
                     .where(F.coalesce(F.col("_n"), F.lit(0)) == F.col("n_rows")).select(*fingerprint, "n_rows"))
         reusable = scans.join(complete, fingerprint, "left_semi").select(*fingerprint)
     reused = prev_rows.join(reusable.select(*SCAN_KEY, "path", "atlas"), [*SCAN_KEY, "path", "atlas"], "left_semi")
-    todo = scans.join(reusable, fingerprint, "left_anti")
-    means = common.parcel_series(study, atlas, paths=todo)
-    fresh = means.join(todo.select(*SCAN_KEY, "path"), "path").select(*coll.CACHE_ROWS.fieldNames())
+    todo = materialize(scans.join(reusable, fingerprint, "left_anti"), "cache-todo")
+    if todo.isEmpty():
+        fresh = spark.createDataFrame([], coll.CACHE_ROWS)
+    else:
+        means = common.parcel_series(study, atlas, paths=todo)
+        fresh = means.join(todo.select(*SCAN_KEY, "path"), "path").select(*coll.CACHE_ROWS.fieldNames())
     out = f"{cache_root.rstrip('/')}/cache-{uuid.uuid4().hex[:12]}"
     coll.write_collection(reused.select(*coll.CACHE_ROWS.fieldNames()).unionByName(fresh), f"{out}/rows",
                           sort_by=SCAN_SORT)
