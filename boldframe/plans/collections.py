@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from boldframe.operators import parcels
+from boldframe.operators import parcels, quality
 from boldframe.plans import common
 from boldframe.plans.common import DEFAULT_ATLAS, SCAN_KEY, open_study
 from boldframe.plans.files import count_selected_inputs, require_inputs
@@ -65,8 +65,7 @@ def collect_preprocessed_run(study: Study, atlas: str = DEFAULT_ATLAS, fd_max: f
     rows = means.join(scans, "path").select(*SCAN_KEY, "t", "parcel", "value", "atlas")
     unfiltered = coll.stored(rows, "preproc-full", coll.SCAN_COLLECTION, SCAN_SORT)
     verdicts = common.motion_verdicts(study, scans.select(*SCAN_KEY), fd_max, dvars_max)
-    passing = verdicts.where(F.col("passed")).select(*SCAN_KEY)
-    filtered = coll.stored(unfiltered.join(passing, SCAN_KEY, "left_semi"), "preproc-filtered",
+    filtered = coll.stored(quality.keep_passing(unfiltered, verdicts), "preproc-filtered",
                            coll.SCAN_COLLECTION, SCAN_SORT)
     dropped = (verdicts.where(~F.col("passed")).join(scans, SCAN_KEY)
                .select(*SCAN_KEY, "path", F.lit("quality").alias("stage"), F.col("reason")))
@@ -131,13 +130,12 @@ def collect_denoised_run(study: Study, atlas: str = DEFAULT_ATLAS, max_share: fl
             .select(*SCAN_KEY, "t", "parcel", "value", F.lit(atlas).alias("atlas")))
     all_scans = images.select(*SCAN_KEY).unionByName(tables.select(*SCAN_KEY)).distinct()
     verdicts = common.outlier_verdicts(study, all_scans, max_share)
-    passing = verdicts.where(F.col("passed")).select(*SCAN_KEY)
     no_table = verdicts.where(F.col("qc_path").isNull()).select(*SCAN_KEY)
     runs = {}
     for product, rows, scans, rejected in (("bold", bold, images, _rejections(images, integrity)),
                                            ("time", time, tables, None)):
         unfiltered = coll.stored(rows, f"denoised-{product}-full", coll.SCAN_COLLECTION, SCAN_SORT)
-        filtered = coll.stored(unfiltered.join(passing, SCAN_KEY, "left_semi"), f"denoised-{product}-filtered",
+        filtered = coll.stored(quality.keep_passing(unfiltered, verdicts), f"denoised-{product}-filtered",
                                coll.SCAN_COLLECTION, SCAN_SORT)
         missing = (no_table.join(scans, SCAN_KEY)
                    .select(*SCAN_KEY, "path", F.lit("quality").alias("stage"), F.lit("no_qc_file").alias("reason")))

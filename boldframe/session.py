@@ -8,7 +8,6 @@ the setting gets a fresh private folder, which is what tests and single-machine
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,15 +63,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system form of ``path``, or None when it lives on another file system."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
 

@@ -10,9 +10,9 @@ import tempfile
 import pytest
 
 from boldframe.session import build_session
+from boldframe.sources.tables import STUDY_TABLES
 
-TABLES = ("dataset_files", "image_headers", "voxel_values", "tsv_lines", "sidecar_docs", "visit_manifest",
-          "series_info", "job_outcomes", "atlas_voxels", "atlas_labels", "subject_requests")
+TABLES = tuple(STUDY_TABLES)
 
 
 def data_root() -> str:

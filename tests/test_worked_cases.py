@@ -153,3 +153,15 @@ def test_templates_rebuild_conforming_names_only(spark):
     assert got[paths[0].rsplit("/", 1)[1]] == ("image", True)
     assert got[paths[1].rsplit("/", 1)[1]] == ("frame_table", True)
     assert got[paths[2].rsplit("/", 1)[1]][1] in (None, False)
+
+
+def test_voxel_index_and_position_are_inverse(spark):
+    from boldframe.functions.keys import voxel_index, voxel_position
+
+    grid = (6, 7, 5)
+    df = spark.range(210).select(F.col("id").cast("int").alias("voxel"))
+    i, j, k = voxel_position("voxel", grid)
+    back = df.select("voxel", voxel_index(i, j, k, grid).alias("again"), i.alias("i"), j.alias("j"), k.alias("k"))
+    rows = back.collect()
+    assert all(r.voxel == r.again for r in rows)
+    assert {(r.i, r.j, r.k) for r in rows} == {(a, b, c) for a in range(6) for b in range(7) for c in range(5)}
