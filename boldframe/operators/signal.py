@@ -1,8 +1,9 @@
 """Time-series cleaning: motion measures, the nuisance design, regression, filtering and connectivity.
 
-Steps that only look one frame back (displacement, DVARS, the design's differences, interpolation)
-are ``lag``/``last``/``first`` windows partitioned by one table or one voxel, so a partition holds one
-series and its size is bounded by the frame count. Steps that need the whole matrix of one scan
+Steps that look one frame back in a text table (displacement, the design's differences) join each
+frame to the frame before it, which spreads the work by table and frame. Steps over voxel series
+(DVARS, interpolation) are ``lag``/``last`` windows partitioned by image and voxel, so a partition
+holds one voxel's series and its size is bounded by the frame count. Steps that need the whole matrix of one scan
 (least squares, the Fourier filter, correlation, the 3-D blur of one frame) run as grouped pandas
 functions with NumPy on Arrow batches; each group is one scan or one frame, bounded by frames times
 parcels or by the voxel grid, never by the size of the study.
@@ -31,8 +32,17 @@ def finite(c: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
-def _previous(col: str, w: Window) -> Column:
-    return F.lag(col).over(w)
+def with_previous_frame(frames: DataFrame, columns, key: str = "path") -> DataFrame:
+    """``frames`` with ``prev_<c>`` holding column ``c`` of frame ``t - 1`` of the same table.
+
+    A join on ``(key, t)`` against the frames shifted by one, rather than a ``lag`` window: the
+    join spreads rows by table and frame, so a table holding a large share of all frames does not
+    end up in one task. ``has_prev`` tells whether frame ``t - 1`` exists.
+    """
+    shifted = frames.select(key, (F.col("t") + 1).alias("t"), F.lit(True).alias("has_prev"),
+                            *[F.col(c).alias(f"prev_{c}") for c in columns])
+    joined = frames.join(shifted, [key, "t"], "left")
+    return joined.withColumn("has_prev", F.coalesce(F.col("has_prev"), F.lit(False)))
 
 
 def framewise_displacement(frames: DataFrame, radius: float = 50.0) -> DataFrame:
@@ -41,15 +51,14 @@ def framewise_displacement(frames: DataFrame, radius: float = 50.0) -> DataFrame
     Rotations (radians) count as arc length on a sphere of ``radius`` mm. ``fd`` is NULL at the first
     frame, after a missing frame, and when any of the twelve values is missing.
     """
-    w = Window.partitionBy("path").orderBy("t")
-    follows = _previous("t", w) == F.col("t") - 1
+    paired = with_previous_frame(frames, MOTION_COLUMNS)
 
     def change(c: str) -> Column:
-        return F.abs(F.col(c) - _previous(c, w))
+        return F.abs(F.col(c) - F.col(f"prev_{c}"))
 
     trans = change("trans_x") + change("trans_y") + change("trans_z")
     rot = change("rot_x") + change("rot_y") + change("rot_z")
-    return frames.select("path", "t", F.when(follows, trans + F.lit(float(radius)) * rot).alias("fd"),
+    return paired.select("path", "t", F.when(F.col("has_prev"), trans + F.lit(float(radius)) * rot).alias("fd"),
                          F.col("framewise_displacement").alias("fd_recorded"))
 
 
@@ -78,17 +87,16 @@ def confound_design(frames: DataFrame, signals=BASE_SIGNALS) -> DataFrame:
     Differences are 0 at the first frame and NULL after a missing frame. An entry is NULL where its
     inputs are missing, including a column the table lacks (``has_<name>`` false).
     """
-    w = Window.partitionBy("path").orderBy("t")
-    follows = _previous("t", w) == F.col("t") - 1
+    paired = with_previous_frame(frames, signals)
     xs, ds = [], []
     for s in signals:
         x = F.when(F.col(f"has_{s}"), F.col(s))
         xs.append(x)
         ds.append(F.when(~F.col(f"has_{s}"), F.lit(None).cast("double"))
                   .when(F.col("t") == 0, F.lit(0.0))
-                  .when(follows, F.col(s) - _previous(s, w)))
+                  .when(F.col("has_prev"), F.col(s) - F.col(f"prev_{s}")))
     entries = xs + ds + [x * x for x in xs] + [d * d for d in ds]
-    return frames.select("path", "t", F.array(*entries).alias("design"))
+    return paired.select("path", "t", F.array(*entries).alias("design"))
 
 
 def _empty(columns: dict[str, str]) -> pd.DataFrame:
