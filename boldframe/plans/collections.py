@@ -60,7 +60,7 @@ def collect_preprocessed_run(study: Study, atlas: str = DEFAULT_ATLAS, fd_max: f
     """
     require_inputs(count_selected_inputs(study.spark, study.root, atlas),
                    ("preproc_image", "confounds", "atlas_image"))
-    scans = common.preset_scans(study, "preproc_image", atlas)
+    scans = materialize(common.preset_scans(study, "preproc_image", atlas), "preproc-scans")
     means, integrity = common.parcel_series(study, atlas, with_status=True, paths=scans)
     rows = means.join(scans, "path").select(*SCAN_KEY, "t", "parcel", "value", "atlas")
     unfiltered = coll.stored(rows, "preproc-full", coll.SCAN_COLLECTION, SCAN_SORT)
@@ -122,7 +122,7 @@ def collect_denoised_run(study: Study, atlas: str = DEFAULT_ATLAS, max_share: fl
     """
     require_inputs(count_selected_inputs(study.spark, study.root, atlas),
                    ("denoised_image", "parcel_table", "atlas_image"))
-    images = common.preset_scans(study, "denoised_image", atlas)
+    images = materialize(common.preset_scans(study, "denoised_image", atlas), "denoised-scans")
     tables, table_lines = _table_scans(study, atlas)
     means, integrity = common.parcel_series(study, atlas, with_status=True, paths=images)
     bold = means.join(images, "path").select(*SCAN_KEY, "t", "parcel", "value", "atlas")
