@@ -116,10 +116,10 @@ def _wide(series: pd.DataFrame, column: str = "parcel") -> tuple[np.ndarray, np.
 
 
 def _long(path, t_ids: np.ndarray, c_ids: np.ndarray, matrix: np.ndarray, value_name: str,
-          column: str = "parcel") -> pd.DataFrame:
-    """The inverse of :func:`_wide`, with the group's path in front."""
+          column: str = "parcel", key: str = "path") -> pd.DataFrame:
+    """The inverse of :func:`_wide`, with the group's image key (``key`` column) in front."""
     return pd.DataFrame({
-        "path": path,
+        key: path,
         "t": np.repeat(t_ids, len(c_ids)).astype("int32"),
         column: np.tile(c_ids, len(t_ids)).astype("int32"),
         value_name: matrix.reshape(-1),
@@ -258,27 +258,30 @@ def blur_volume(volume: np.ndarray, sigmas) -> np.ndarray:
     return out
 
 
-SMOOTH_SCHEMA = "path string, t int, voxel int, value double"
-
-
 # Values handed to one call of a grouped pandas function when whole frames are batched together.
 VALUES_PER_GROUP = 1_000_000
 
 
-def smooth_frames(voxels: DataFrame, voxel_mm: DataFrame, grid, fwhm_mm: float = 6.0) -> DataFrame:
+def _key_type(df: DataFrame, key: str) -> str:
+    return df.schema[key].dataType.simpleString()
+
+
+def smooth_frames(voxels: DataFrame, voxel_mm: DataFrame, grid, fwhm_mm: float = 6.0, key: str = "path") -> DataFrame:
     """Blur each frame of each image with a 3-D Gaussian of ``fwhm_mm`` full width at half maximum.
 
-    ``voxel_mm`` is ``(path, voxel_mm)`` from the image headers; sigma per axis is
-    FWHM / 2.355 / voxel size. A group holds consecutive frames of one image, as many as fit in
-    about a million values (two frames of a full-resolution brain, a whole small image), so each
-    task holds a bounded array and small grids do not pay per-frame overhead.
+    ``voxels`` is ``(<key>, t, voxel, value)`` and ``voxel_mm`` is ``(<key>, voxel_mm)`` from the
+    image headers, where ``key`` identifies the image (its path, or a compact image id); sigma per
+    axis is FWHM / 2.355 / voxel size. A group holds consecutive frames of one image, as many as
+    fit in about a million values (two frames of a full-resolution brain, a whole small image), so
+    each task holds a bounded array and small grids do not pay per-frame overhead.
     """
     nx, ny, nz = grid
     n_vox = nx * ny * nz
     frames_per_group = max(1, VALUES_PER_GROUP // n_vox)
-    out_cols = {"path": object, "t": "int32", "voxel": "int32", "value": "float64"}
+    out_cols = {key: object, "t": "int32", "voxel": "int32", "value": "float64"}
+    schema = f"{key} {_key_type(voxels, key)}, t int, voxel int, value double"
 
-    def blur(key, pdf):
+    def blur(group, pdf):
         if pdf.empty:
             return _empty(out_cols)
         sizes = pdf["voxel_mm"].iloc[0]
@@ -290,13 +293,13 @@ def smooth_frames(voxels: DataFrame, voxel_mm: DataFrame, grid, fwhm_mm: float =
             present = frame["voxel"].to_numpy()
             volume[present] = frame["value"].to_numpy(dtype=float)
             smoothed = blur_volume(volume.reshape(nx, ny, nz), sigmas).reshape(-1)
-            parts.append(pd.DataFrame({"path": key[0], "t": np.int32(t), "voxel": present.astype("int32"),
+            parts.append(pd.DataFrame({key: group[0], "t": np.int32(t), "voxel": present.astype("int32"),
                                        "value": smoothed[present]}))
         return pd.concat(parts, ignore_index=True) if parts else _empty(out_cols)
 
-    joined = (voxels.select("path", "t", "voxel", "value").join(voxel_mm.select("path", "voxel_mm"), "path")
+    joined = (voxels.select(key, "t", "voxel", "value").join(voxel_mm.select(key, "voxel_mm"), key)
               .withColumn("_frames", (F.col("t") / F.lit(frames_per_group)).cast("int")))
-    return joined.groupBy("path", "_frames").applyInPandas(blur, SMOOTH_SCHEMA)
+    return joined.groupBy(key, "_frames").applyInPandas(blur, schema)
 
 
 def _pair_corr(y: np.ndarray) -> np.ndarray:
@@ -360,15 +363,12 @@ def interpolate_rows(values: np.ndarray, censored: np.ndarray) -> np.ndarray:
     return filled
 
 
-CLEAN_SCHEMA = "path string, t int, voxel int, value double"
-
-
 def clean_voxel_blocks(voxels: DataFrame, design: DataFrame, tr: DataFrame, block_size: int, n_voxels: int,
-                       fd_max: float = 0.2, low: float = 0.009, high: float = 0.08) -> DataFrame:
+                       fd_max: float = 0.2, low: float = 0.009, high: float = 0.08, key: str = "path") -> DataFrame:
     """Denoise voxel series block by block: censor, interpolate, band-pass, then regress the design.
 
-    ``voxels`` is ``(path, t, voxel, value)``; ``design`` is ``(path, t, design, fd)``; ``tr`` is
-    ``(path, tr_seconds)``. Frames with ``fd`` above ``fd_max`` are censored; censored frames of the
+    ``voxels`` is ``(<key>, t, voxel, value)``; ``design`` is ``(<key>, t, design, fd)``; ``tr`` is
+    ``(<key>, tr_seconds)``, where ``key`` identifies the image. Frames with ``fd`` above ``fd_max`` are censored; censored frames of the
     signal and of the design are filled by linear interpolation so that the Fourier band-pass sees
     an evenly sampled series; both are filtered with the same band; the design (with an intercept)
     is fitted on kept frames by minimum-norm least squares; residuals of kept frames are returned.
@@ -376,9 +376,10 @@ def clean_voxel_blocks(voxels: DataFrame, design: DataFrame, tr: DataFrame, bloc
     values however large the grid, and the small design is copied to each block of its image.
     """
     n_blocks = max(1, -(-n_voxels // block_size))
-    out_cols = {"path": object, "t": "int32", "voxel": "int32", "value": "float64"}
+    out_cols = {key: object, "t": "int32", "voxel": "int32", "value": "float64"}
+    schema = f"{key} {_key_type(voxels, key)}, t int, voxel int, value double"
 
-    def clean(key, values, rows):
+    def clean(group, values, rows):
         if values.empty or rows.empty:
             return _empty(out_cols)
         t_ids, voxel_ids, yv = _wide(values, "voxel")
@@ -402,10 +403,10 @@ def clean_voxel_blocks(voxels: DataFrame, design: DataFrame, tr: DataFrame, bloc
         resid = yi - xi @ beta
         resid[:, ~inside] = np.nan
         kept = ~censored
-        return _long(key[0], t_ids[kept], voxel_ids, resid[kept], "value", column="voxel")
+        return _long(group[0], t_ids[kept], voxel_ids, resid[kept], "value", column="voxel", key=key)
 
     block = (F.col("voxel") / F.lit(block_size)).cast("int")
-    left = voxels.select("path", "t", "voxel", "value").withColumn("_block", block).groupBy("path", "_block")
-    copies = (design.select("path", "t", "design", "fd").join(tr.select("path", "tr_seconds"), "path")
+    left = voxels.select(key, "t", "voxel", "value").withColumn("_block", block).groupBy(key, "_block")
+    copies = (design.select(key, "t", "design", "fd").join(tr.select(key, "tr_seconds"), key)
               .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    return left.cogroup(copies.groupBy("path", "_block")).applyInPandas(clean, CLEAN_SCHEMA)
+    return left.cogroup(copies.groupBy(key, "_block")).applyInPandas(clean, schema)

@@ -11,7 +11,6 @@ from boldframe.plans import common
 from boldframe.plans.collections import collect_preprocessed
 from boldframe.plans.common import DEFAULT_ATLAS, SCAN_KEY, open_study
 from boldframe.sources import tsv
-from boldframe.session import materialize
 from boldframe.sources.tables import Study
 
 CENSOR_FD_MAX = 0.2
@@ -169,17 +168,24 @@ def denoise_scans(spark: SparkSession, tables_dir: str, atlases=DENOISE_ATLASES,
     """
     study = open_study(spark, tables_dir)
     images = _preproc_images(study)
-    keys = parcels.broadcast_if_small(materialize(images.select("path"), "image-paths"))
-    voxels = study.table("voxel_values", "path", "t", "voxel", "value").join(keys, "path", "left_semi")
-    usable = parcels.usable_images(voxels, study.table("image_headers", "path", "dims"), study.grid)
-    voxels = voxels.join(usable, "path", "left_semi")
-    cleaned = signal.clean_voxel_blocks(voxels, _image_design(study, images), images.select("path", "tr_seconds"),
-                                        block_size, study.n_voxels, fd_max, low, high)
-    smoothed = signal.smooth_frames(cleaned, study.table("image_headers", "path", "voxel_mm"), study.grid, fwhm_mm)
+    headers = study.table("image_headers", "path", "dims", "voxel_mm").join(images.select("path"), "path", "left_semi")
+    # Voxel rows carry a compact image id through every shuffle of this job; the path comes back at the end.
+    by_id, keys = parcels.keyed_voxels(study.table("voxel_values", "path", "t", "voxel", "value"), headers)
+    usable = parcels.usable_ids(by_id, headers, keys, study.grid)
+    by_id = by_id.join(usable.select("image_id"), "image_id", "left_semi")
+    # A second read of the stored key table, so the two inputs of the cogroup do not share lineage.
+    small_keys = parcels.broadcast_if_small(spark.read.schema(keys.schema).parquet(*keys.inputFiles()))
+    design = _image_design(study, images).join(small_keys, "path").drop("path")
+    tr = images.join(small_keys, "path").select("image_id", "tr_seconds")
+    cleaned = signal.clean_voxel_blocks(by_id, design, tr, block_size, study.n_voxels, fd_max, low, high,
+                                        key="image_id")
+    sizes = headers.join(small_keys, "path").select("image_id", "voxel_mm")
+    smoothed = signal.smooth_frames(cleaned, sizes, study.grid, fwhm_mm, key="image_id")
     atlas_voxels = study.table("atlas_voxels", "atlas", "voxel", "label")
     parcels.require_valid_atlases(atlas_voxels, list(atlases))
     amap = parcels.atlas_map(atlas_voxels, list(atlases), study.n_voxels).where(F.col("parcel") > 0)
     means = (smoothed.join(F.broadcast(amap.select("atlas", "voxel", "parcel")), "voxel")
-             .groupBy("path", "atlas", "t", "parcel").agg(F.avg(parcels.not_nan("value")).alias("value"))
-             .withColumn("value", parcels.fill_missing("value")))
+             .groupBy("image_id", "atlas", "t", "parcel").agg(F.avg(parcels.not_nan("value")).alias("value"))
+             .withColumn("value", parcels.fill_missing("value"))
+             .join(usable, "image_id").drop("image_id"))
     return signal.pair_correlations(means, ["path", "atlas"])
