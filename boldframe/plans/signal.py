@@ -87,18 +87,20 @@ def bandpass_filter(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_A
     return signal.bandpass(series, images.select("path", "tr_seconds"), low, high)
 
 
-def _usable_denoised(study: Study) -> tuple[DataFrame, DataFrame]:
-    voxels = study.table("voxel_values", "path", "t", "voxel", "value").where(
-        F.col("path").contains("desc-denoisedSmoothed"))
-    usable = parcels.usable_images(voxels, study.table("image_headers", "path", "dims"), study.grid)
-    return voxels.join(usable, "path", "left_semi"), usable
-
-
 def smooth_images(spark: SparkSession, tables_dir: str, fwhm_mm: float = SMOOTHING_FWHM_MM) -> DataFrame:
-    """Each frame of the usable denoised images blurred with a 3-D Gaussian of ``fwhm_mm`` FWHM."""
+    """Each frame of the usable denoised images blurred with a 3-D Gaussian of ``fwhm_mm`` FWHM.
+
+    Voxel rows are keyed by a compact image id while they are shuffled to the blurring tasks.
+    """
     study = open_study(spark, tables_dir)
-    voxels, _ = _usable_denoised(study)
-    return signal.smooth_frames(voxels, study.table("image_headers", "path", "voxel_mm"), study.grid, fwhm_mm)
+    headers = study.table("image_headers", "path", "dims", "voxel_mm").where(
+        F.col("path").contains("desc-denoisedSmoothed"))
+    by_id, keys = parcels.keyed_voxels(study.table("voxel_values", "path", "t", "voxel", "value"), headers)
+    usable = parcels.usable_ids(by_id, headers, keys, study.grid)
+    sizes = headers.join(usable, "path").select("image_id", "voxel_mm")
+    voxels = by_id.join(usable.select("image_id"), "image_id", "left_semi")
+    smoothed = signal.smooth_frames(voxels, sizes, study.grid, fwhm_mm, key="image_id")
+    return smoothed.join(usable, "image_id").select("path", "t", "voxel", "value")
 
 
 def _kept_table_frames(study: Study) -> DataFrame:
