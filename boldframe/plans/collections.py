@@ -201,7 +201,7 @@ def refresh_cache_run(study: Study, cache_root: str, previous: str | None = None
     fingerprint = [*SCAN_KEY, "path", "size_bytes", "modified_at", "atlas"]
     prev_rows, prev_scans = _read_previous(spark, previous)
     if no_cache:
-        reusable = scans.limit(0).select(*fingerprint)
+        reusable = spark.createDataFrame([], scans.select(*fingerprint).schema)
     else:
         stored_counts = prev_rows.groupBy(*SCAN_KEY, "path", "atlas").agg(F.count("*").alias("_n"))
         complete = (prev_scans.join(stored_counts, [*SCAN_KEY, "path", "atlas"], "left")
