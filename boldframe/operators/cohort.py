@@ -47,9 +47,12 @@ def select_requested(requested: DataFrame, available: DataFrame, on_unknown: str
     result = marked.select("subject", F.when(F.col("_known"), F.lit("selected")).otherwise(F.lit("unknown"))
                            .alias("status"))
     if on_unknown == "error":
-        unknown = [r["subject"] for r in result.where(F.col("status") == "unknown").limit(20).collect()]
-        if unknown:
-            raise SelectionError(f"requested subjects not found: {unknown}")
+        unknown = result.where(F.col("status") == "unknown")
+        n_unknown = unknown.count()
+        if n_unknown:
+            # The message names a handful of the IDs; the count says how many there are.
+            named = [r["subject"] for r in unknown.orderBy("subject").limit(20).collect()]
+            raise SelectionError(f"{n_unknown} requested subjects not found, such as {named}")
     return result
 
 
@@ -101,9 +104,13 @@ def preprocessing_batch(requested: DataFrame, available: DataFrame, existing: Da
               .otherwise(F.lit("queued")))
     result = joined.select("subject", status.alias("status"))
     if on_existing == "error":
-        refused = result.where(F.col("status") != "queued").limit(20).collect()
-        if refused:
-            raise SelectionError("batch refused: " + ", ".join(f"{r['subject']} ({r['status']})" for r in refused))
+        refused = result.where(F.col("status") != "queued")
+        n_refused = refused.count()
+        if n_refused:
+            # The message names a handful of the subjects; the count says how many there are.
+            named = refused.orderBy("subject").limit(20).collect()
+            raise SelectionError(f"batch refused for {n_refused} subjects, such as "
+                                 + ", ".join(f"{r['subject']} ({r['status']})" for r in named))
     return result
 
 

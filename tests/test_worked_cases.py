@@ -165,3 +165,15 @@ def test_voxel_index_and_position_are_inverse(spark):
     rows = back.collect()
     assert all(r.voxel == r.again for r in rows)
     assert {(r.i, r.j, r.k) for r in rows} == {(a, b, c) for a in range(6) for b in range(7) for c in range(5)}
+
+
+def test_strict_batch_modes_refuse_unknown_and_processed_subjects(spark):
+    requested = spark.createDataFrame([("a",), ("b",), ("zz",)], "subject string")
+    available = spark.createDataFrame([("a",), ("b",)], "label string")
+    existing = spark.createDataFrame([("b",)], "label string")
+    with pytest.raises(cohort.SelectionError, match="1 requested subjects"):
+        cohort.select_requested(requested, available, "error")
+    with pytest.raises(cohort.SelectionError, match="2 subjects"):
+        cohort.preprocessing_batch(requested, available, existing, "error")
+    got = {r.subject: r.status for r in cohort.preprocessing_batch(requested, available, existing, "skip").collect()}
+    assert got == {"a": "queued", "b": "exists", "zz": "unknown"}
