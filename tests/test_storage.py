@@ -114,3 +114,23 @@ def test_matrix_export_writes_one_file_per_image(spark):
         content = "".join(open(os.path.join(folder, f)).read() for f in sorted(texts))
         expected = [r.line for r in lines.where(F.col("stem") == stem).orderBy("t").collect()]
         assert content.splitlines() == expected
+
+
+def test_matrix_lines_parse_to_the_parcel_means(spark):
+    from boldframe.plans import parcels as parcel_jobs
+
+    folder = tables_dir("sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="matrices-"), "out")
+    lines = {(r.stem, r.t): r.line for r in parcel_jobs.extract_matrices(spark, folder, out_dir=out).collect()}
+    means = parcel_jobs.parcellate_scans(spark, folder).collect()
+    by_stem = {}
+    for r in means:
+        stem = r.path.rsplit("/", 1)[1].split(".nii.gz")[0]
+        by_stem.setdefault((stem, r.t), {})[r.parcel] = r.value
+    assert lines, "no image matched the pattern"
+    for key, line in lines.items():
+        numbers = [float(x) for x in line.split("\t")]
+        expected = [by_stem[key][p] for p in sorted(by_stem[key])]
+        assert len(numbers) == len(expected)
+        for got, want in zip(numbers, expected):
+            assert got == want or abs(got - want) <= 1e-9 * abs(want)
