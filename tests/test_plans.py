@@ -62,3 +62,17 @@ def test_parcel_means_ignore_row_order_and_partitioning(spark, values, labels, p
     shuffled = voxels.orderBy(F.rand(seed)).repartition(partitions)
     again = parcels.parcellate(shuffled, headers, atlas, "a", grid).select(*columns).collect()
     assert_same_rows([tuple(r) for r in again], [tuple(r) for r in base])
+
+
+LABELS = st.text(alphabet="abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", min_size=1, max_size=12)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(LABELS, LABELS, st.from_regex(r"[0-9]{1,4}", fullmatch=True)), min_size=1, max_size=8))
+def test_scan_keys_round_trip(spark, rows):
+    from boldframe.functions.keys import parse_scan_key, scan_key
+
+    df = spark.createDataFrame(rows, "sub string, ses string, run string")
+    parsed = df.select("sub", "ses", "run", parse_scan_key(scan_key("sub", "ses", "run")).alias("m")).collect()
+    for r in parsed:
+        assert r.m == {"sub": r.sub, "ses": r.ses, "run": r.run}
