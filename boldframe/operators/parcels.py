@@ -263,25 +263,34 @@ def parcellate_with_coverage(voxels: DataFrame, headers: DataFrame, atlas_voxels
     A voxel is in an image's mask when its value is finite in every frame (a window over the
     voxel's own series, the only shuffle of voxel rows). ``coverage`` is the share of a parcel's
     voxels in the mask; ``value`` is the mean over mask voxels, NULL when coverage is 0 or below
-    ``min_coverage``. Only usable images are kept. Returns ``(path, atlas, t, parcel, coverage,
-    value)``.
+    ``min_coverage``. The same aggregate counts each frame's voxel rows, so the integrity check
+    needs no second pass; only usable images are kept. Returns ``(path, atlas, t, parcel,
+    coverage, value)``.
     """
     atlases = [atlases] if isinstance(atlases, str) else list(atlases)
     require_valid_atlases(atlas_voxels, atlases)
     nx, ny, nz = grid
     n_vox = nx * ny * nz
-    amap = atlas_map(atlas_voxels, atlases, n_vox).where(F.col("parcel") > 0).select("atlas", "voxel", "parcel")
+    amap = atlas_map(atlas_voxels, atlases, n_vox)
     by_id, keys = keyed_voxels(voxels, headers)
-    usable = usable_ids(by_id, headers, keys, grid)
     value = F.col("value")
     is_finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     in_mask = F.min(is_finite.cast("int")).over(Window.partitionBy("image_id", "voxel")) == 1
-    masked = by_id.join(usable.select("image_id"), "image_id", "left_semi").withColumn("_in", in_mask)
-    joined = masked.join(_maybe_broadcast(amap, len(atlases) * n_vox), "voxel")
+    masked = by_id.withColumn("_in", in_mask)
+    joined = masked.join(_maybe_broadcast(amap, len(atlases) * n_vox), "voxel", "left")
+    counted = F.col("primary") | F.col("atlas").isNull()
+    in_grid = (F.col("voxel") >= 0) & (F.col("voxel") < n_vox)
     agg = joined.groupBy("image_id", "atlas", "t", "parcel").agg(
-        (F.count_if("_in") / F.count("*")).alias("coverage"),
-        F.avg(F.when(F.col("_in"), value)).alias("_mean"))
-    keep = (F.col("coverage") > 0) & (F.col("coverage") >= F.lit(float(min_coverage)))
-    return agg.join(usable, "image_id").select(
+        F.count_if("_in").alias("_n_mask"), F.count("*").alias("_n"),
+        F.avg(F.when(F.col("_in"), value)).alias("_mean"),
+        F.count_if(counted & in_grid).alias("n_in"), F.count_if(counted).alias("n_rows"))
+    shared_dir(agg.sparkSession)
+    agg = agg.checkpoint(eager=True)
+    integrity = image_integrity(headers.join(keys, "path"), agg, grid, key="image_id")
+    usable = broadcast_if_small(integrity.where(F.col("status") == "ok").select("image_id", "path"))
+    parcels = agg.where(F.col("atlas").isNotNull() & (F.col("parcel") > 0))
+    coverage = F.col("_n_mask") / F.col("_n")
+    keep = (coverage > 0) & (coverage >= F.lit(float(min_coverage)))
+    return parcels.join(usable, "image_id").select(
         "path", "atlas", F.col("t").cast("int").alias("t"), F.col("parcel").cast("int").alias("parcel"),
-        "coverage", F.when(keep, F.col("_mean")).alias("value"))
+        coverage.alias("coverage"), F.when(keep, F.col("_mean")).alias("value"))
