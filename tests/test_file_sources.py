@@ -59,6 +59,7 @@ def test_nifti_round_trip_of_decoded_scans(spark):
         written[name] = data
         grid = data.reshape(210, n_t)
         expected += [(t, v, float(grid[v, t])) for t in range(n_t) for v in range(210)]
+    # A deliberately corrupt image and a truncated one, made up for the test.
     broken = os.path.join(out, "broken.nii.gz")
     with open(broken, "wb") as handle:
         handle.write(b"made-up bytes that are not an image")
