@@ -145,8 +145,12 @@ def read_images(spark: SparkSession, paths, glob: str | None = None, recursive:
     and ``recursive``). Use :func:`image_headers` and :func:`voxel_values` to split the result;
     store it first when both are needed, so each file is decoded once.
     """
-    files = binary_files(spark, paths, glob, recursive).select("path", "content")
-    return files.mapInArrow(_decode_files, DECODED_SCHEMA)
+    return decode_files(binary_files(spark, paths, glob, recursive))
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Decode a ``binaryFile`` frame (``path``, ``content``), batch or streaming micro-batch."""
+    return files.select("path", "content").mapInArrow(_decode_files, DECODED_SCHEMA)
 
 
 def image_headers(decoded: DataFrame) -> DataFrame:

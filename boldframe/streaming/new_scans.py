@@ -59,7 +59,8 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> Data
         return spark.createDataFrame([], f"{schema}, batch bigint")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``df`` as the ``batch=<batch_id>`` partition of ``path``, replacing only that partition."""
     (df.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
 
@@ -74,17 +75,17 @@ def batch_processor(study: Study, targets: StreamTargets, atlas: str):
         files = cat.catalog(batch)
         images = cat.select_preset(files, "preproc_image", atlas).where(F.col("run").isNotNull()).select("path")
         seen = _earlier(spark, targets.seen, batch_id, "path string")
-        _write_batch(images.join(seen.select("path"), "path", "left_anti").distinct(), targets.seen, batch_id)
+        write_batch_partition(images.join(seen.select("path"), "path", "left_anti").distinct(), targets.seen, batch_id)
         # Read this batch's paths back from storage: a plain table, cheap to join to the voxels.
         new = spark.read.schema("path string, batch bigint").parquet(targets.seen) \
             .where(F.col("batch") == batch_id).select("path")
         voxels = study.table("voxel_values", "path", "t", "voxel", "value").join(new, "path", "left_semi")
         headers = study.table("image_headers", "path", "dims").join(new, "path", "left_semi")
         means, integrity = parcels.parcellate(voxels, headers, atlas_voxels, atlas, study.grid, with_status=True)
-        _write_batch(means.select("path", "t", "parcel", "value"), targets.rows, batch_id)
+        write_batch_partition(means.select("path", "t", "parcel", "value"), targets.rows, batch_id)
         status = new.join(integrity.select("path", "status"), "path", "left").select(
             "path", F.coalesce(F.col("status"), F.lit("no_header")).alias("status"))
-        _write_batch(status.where(F.col("status") != "ok"), targets.status, batch_id)
+        write_batch_partition(status.where(F.col("status") != "ok"), targets.status, batch_id)
 
     return process
 

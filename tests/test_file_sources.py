@@ -164,3 +164,37 @@ def test_ingested_tree_gives_the_same_parcel_series(spark):
     assert_same_rows(got, _rows(original, columns))
     keys = ["subject", "session", "run", "n_frames", "n_bad", "passed", "reason"]
     assert_same_rows(_rows(quality.motion_quality(spark, out), keys), _rows(quality.motion_quality(spark, folder), keys))
+
+
+def test_image_stream_parcellates_new_files_once(spark):
+    from boldframe.operators import parcels
+    from boldframe.streaming.new_images import parcellate_image_stream
+    from boldframe.streaming.new_scans import StreamTargets, read_stream_rows
+
+    rng = np.random.default_rng(3)
+    root = tempfile.mkdtemp(prefix="arriving-")
+    atlas = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "atlas_voxels.parquet"))
+    targets = StreamTargets(tempfile.mkdtemp(prefix="image-stream-"))
+    images = {}
+
+    def arrive(name, frames):
+        data = rng.normal(800.0, 20.0, size=(6, 7, 5, frames))
+        data[0, 0, 0, 1] = np.nan  # one missing voxel value, as in real scans
+        path = os.path.join(root, name)
+        write_nifti(path, data, [2.0, 2.0, 2.0, 2.0])
+        images["file:" + path] = data
+
+    arrive("sub-01_ses-bl_run-001_bold.nii.gz", 4)
+    arrive("sub-02_ses-bl_run-001_bold.nii.gz", 3)
+    parcellate_image_stream(spark, root, atlas, targets, max_files_per_trigger=1)
+    arrive("sub-03_ses-bl_run-001_bold.nii.gz", 5)
+    parcellate_image_stream(spark, root, atlas, targets)
+
+    columns = ["path", "t", "parcel", "value"]
+    rows = [(p, t, v, float(d.reshape(210, -1)[v, t])) for p, d in images.items()
+            for t in range(d.shape[3]) for v in range(210)]
+    voxels = spark.createDataFrame(rows, "path string, t int, voxel int, value double")
+    headers = spark.createDataFrame([(p, [6, 7, 5, d.shape[3]]) for p, d in images.items()],
+                                    "path string, dims array<int>")
+    expected = parcels.parcellate(voxels, headers, atlas, "Coarse16", (6, 7, 5)).select(*columns)
+    assert_same_rows(_rows(read_stream_rows(spark, targets), columns), _rows(expected, columns))
