@@ -105,3 +105,34 @@ def test_smoothing_spreads_a_point_symmetrically(spark):
     left, right = (2 * 7 + 3) * 5 + 1, (2 * 7 + 3) * 5 + 3  # k = 1 and k = 3 on an axis of 5
     assert got[centre] > got[left] > 0
     assert got[left] == pytest.approx(got[right])
+
+
+def test_regression_laws_hold_on_the_study_tables(spark):
+    from boldframe.plans import common
+    from boldframe.plans import signal as signal_jobs
+    from tests.conftest import tables_dir
+
+    folder = tables_dir("sf0.01")
+    study = common.open_study(spark, folder)
+    images = signal_jobs._preproc_images(study)
+    design = signal_jobs._image_design(study, images).toPandas()
+    resid = signal_jobs.regress_confounds(spark, folder).toPandas()
+    assert len(resid) > 0
+    checked = 0
+    for path, rows in resid.groupby("path"):
+        d = design[design.path == path].set_index("t")
+        x = {t: np.array(v, dtype=float) for t, v in d["design"].items() if v is not None}
+        fit = [t for t, v in x.items() if np.isfinite(v).all() and (np.isnan(d.loc[t, "fd"]) or d.loc[t, "fd"] <= 0.2)]
+        for _, series in rows.groupby("parcel"):
+            r = series.set_index("t")["residual"]
+            values = np.array([r[t] for t in fit], dtype=float)
+            if not np.isfinite(values).all():
+                continue
+            scale = max(1.0, np.abs(values).max())
+            assert abs(values.sum()) <= 1e-6 * scale * len(fit)
+            design_rows = np.array([x[t] for t in fit])
+            dots = design_rows.T @ values
+            norms = np.abs(design_rows).sum(axis=0) * scale
+            assert np.all(np.abs(dots) <= 1e-6 * np.maximum(norms, 1.0))
+            checked += 1
+    assert checked > 0
