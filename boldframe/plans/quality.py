@@ -157,3 +157,16 @@ def check_outlier_tables(spark: SparkSession, tables_dir: str, fd_max: float = C
             .select(*SCAN_KEY, F.coalesce("n_frames_conf", F.lit(0)).cast("bigint").alias("n_frames_conf"),
                     F.coalesce("n_frames_out", F.lit(0)).cast("bigint").alias("n_frames_out"),
                     F.coalesce("n_mismatch", F.lit(0)).cast("bigint").alias("n_mismatch")))
+
+
+def scan_quality_overview(spark: SparkSession, tables_dir: str, fd_max: float = DEFAULT_FD_MAX,
+                          dvars_max: float = DEFAULT_DVARS_MAX, max_share: float = 0.5) -> DataFrame:
+    """Per scan: the motion verdict of its preprocessed image beside the outlier verdict of its
+    denoised image, and whether it passes both. A scan missing from one product has NULLs there."""
+    motion = motion_quality(spark, tables_dir, fd_max, dvars_max).select(
+        *SCAN_KEY, F.col("passed").alias("motion_passed"), F.col("reason").alias("motion_reason"))
+    outliers = outlier_quality(spark, tables_dir, max_share).select(
+        *SCAN_KEY, "outlier_share", F.col("passed").alias("outlier_passed"))
+    both = motion.join(outliers, SCAN_KEY, "full_outer")
+    return both.select(*SCAN_KEY, "motion_passed", "motion_reason", "outlier_share", "outlier_passed",
+                       F.coalesce(F.col("motion_passed") & F.col("outlier_passed"), F.lit(False)).alias("passed_both"))
