@@ -45,3 +45,18 @@ def failed_units(status: DataFrame) -> DataFrame:
     reason = F.when(F.col("exit_code").isNull(), F.col("error")).otherwise(
         F.concat(F.lit("exit "), F.col("exit_code").cast("string")))
     return status.where(~F.col("succeeded")).select(*UNIT, "last_job_id", reason.alias("reason"))
+
+
+# Processing stages in the order a visit goes through them.
+STAGES = ("convert", "preprocess", "denoise")
+
+
+def visit_progress(status: DataFrame, stages=STAGES) -> DataFrame:
+    """Per subject and visit: whether each stage's latest attempt succeeded (NULL when never tried)
+    and the first stage that has not succeeded yet (NULL when all have)."""
+    flags = [F.max(F.when(F.col("stage") == s, F.col("succeeded"))).alias(f"{s}_ok") for s in stages]
+    per_visit = status.groupBy("subject", "visit").agg(*flags)
+    next_stage = F.lit(None).cast("string")
+    for s in reversed(stages):
+        next_stage = F.when(~F.coalesce(F.col(f"{s}_ok"), F.lit(False)), F.lit(s)).otherwise(next_stage)
+    return per_visit.withColumn("next_stage", next_stage)

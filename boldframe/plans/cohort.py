@@ -131,3 +131,8 @@ def scan_repetition_times(spark: SparkSession, tables_dir: str, tolerance: float
                         "_json", "left")
     agree = F.coalesce(F.abs(F.col("tr_header") - F.col("tr_sidecar")) <= F.lit(tolerance), F.lit(False))
     return joined.select("path", "tr_header", "tr_sidecar", agree.alias("agree"))
+
+
+def visit_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and visit: which processing stages have succeeded, and the next one to run."""
+    return jobs.visit_progress(latest_job_status(spark, tables_dir))
