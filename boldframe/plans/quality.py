@@ -170,3 +170,27 @@ def scan_quality_overview(spark: SparkSession, tables_dir: str, fd_max: float =
     both = motion.join(outliers, SCAN_KEY, "full_outer")
     return both.select(*SCAN_KEY, "motion_passed", "motion_reason", "outlier_share", "outlier_passed",
                        F.coalesce(F.col("motion_passed") & F.col("outlier_passed"), F.lit(False)).alias("passed_both"))
+
+
+def frame_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per preprocessed scan: frames promised by the image header, frames present in its voxel rows,
+    and frame rows of its confounds and outlier tables, with whether all that exist agree."""
+    study = open_study(spark, tables_dir)
+    scans = common.preset_scans(study, "preproc_image")
+    headers = study.table("image_headers", "path", "dims").where(F.size("dims") == 4).select(
+        "path", F.get("dims", 3).cast("bigint").alias("header_frames"))
+    voxel_frames = (study.table("voxel_values", "path", "t").join(scans.select("path"), "path", "left_semi")
+                    .groupBy("path").agg(F.count_distinct("t").alias("voxel_frames")))
+    conf_lines, out_lines = common.confound_lines(study), common.outlier_lines(study)
+    conf = (common.scan_table_paths(conf_lines)
+            .join(conf_lines.where(F.col("line_no") > 0).groupBy("path").agg(F.count("*").alias("confound_frames"))
+                  .withColumnRenamed("path", "qc_path"), "qc_path", "left").drop("qc_path"))
+    outl = (common.scan_table_paths(out_lines)
+            .join(out_lines.where(F.col("line_no") > 0).groupBy("path").agg(F.count("*").alias("outlier_frames"))
+                  .withColumnRenamed("path", "qc_path"), "qc_path", "left").drop("qc_path"))
+    joined = (scans.join(headers, "path", "left").join(voxel_frames, "path", "left")
+              .join(conf, SCAN_KEY, "left").join(outl, SCAN_KEY, "left"))
+    counts = ["header_frames", "voxel_frames", "confound_frames", "outlier_frames"]
+    present = F.filter(F.array(*[F.col(c).cast("bigint") for c in counts]), lambda c: c.isNotNull())
+    agree = F.size(F.array_distinct(present)) <= 1
+    return joined.select(*SCAN_KEY, "path", *[F.col(c).cast("bigint").alias(c) for c in counts], agree.alias("consistent"))
