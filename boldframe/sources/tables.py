@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tables a study keeps, with the columns each one holds.
 STUDY_TABLES = {
@@ -36,14 +37,17 @@ def table_path(root: str, name: str) -> str:
 class Study:
     """A study's tables under ``root`` plus the layout facts the jobs need.
 
-    ``study_root`` is the folder the file listing describes (raw data, derivatives, atlases);
-    ``grid`` is the voxel grid of the atlases, ``(nx, ny, nz)``.
+    ``root_folder`` is the folder the file listing describes (holding ``raw``, ``derivatives`` and
+    ``atlases``) and ``atlas_grid`` the voxel grid of the atlases, ``(nx, ny, nz)``. Either may be
+    given; when it is not, it is read from the tables the first time a job needs it: the most
+    common folder above ``raw/``, ``derivatives/`` or ``atlases/`` in the listing, and the most
+    common shape of the 3-D (atlas) image headers.
     """
 
     spark: SparkSession
     root: str
-    study_root: str = "/archive/study01"
-    grid: tuple[int, int, int] = (6, 7, 5)
+    root_folder: str | None = None
+    atlas_grid: tuple[int, int, int] | None = None
 
     def table(self, name: str, *columns: str) -> DataFrame:
         """A fresh read of one table (narrowed to ``columns``), so that two branches of one job that
@@ -51,6 +55,27 @@ class Study:
         df = self.spark.read.parquet(table_path(self.root, name))
         return df.select(*columns) if columns else df
 
+    @property
+    def study_root(self) -> str:
+        if self.root_folder is None:
+            top = F.regexp_extract("path", r"^(.*?)/(raw|derivatives|atlases)/", 1)
+            found = (self.table("dataset_files", "path").select(top.alias("top")).where(F.col("top") != "")
+                     .groupBy("top").count().orderBy(F.desc("count"), "top").first())
+            if found is None:
+                raise ValueError("the listing has no raw, derivatives or atlases folder; give root_folder")
+            self.root_folder = found["top"]
+        return self.root_folder
+
+    @property
+    def grid(self) -> tuple[int, int, int]:
+        if self.atlas_grid is None:
+            found = (self.table("image_headers", "dims").where(F.size("dims") == 3)
+                     .groupBy("dims").count().orderBy(F.desc("count")).first())
+            if found is None:
+                raise ValueError("no 3-D image header to take the atlas grid from; give atlas_grid")
+            self.atlas_grid = tuple(int(d) for d in found["dims"])
+        return self.atlas_grid
+
     @property
     def n_voxels(self) -> int:
         nx, ny, nz = self.grid
