@@ -76,3 +76,35 @@ def test_scan_keys_round_trip(spark, rows):
     parsed = df.select("sub", "ses", "run", parse_scan_key(scan_key("sub", "ses", "run")).alias("m")).collect()
     for r in parsed:
         assert r.m == {"sub": r.sub, "ses": r.ses, "run": r.run}
+
+
+CELLS = st.one_of(st.floats(0, 2, allow_nan=False).map(lambda v: f"{v:.3f}"), st.just("n/a"))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(tables=st.lists(st.lists(st.tuples(CELLS, CELLS), min_size=1, max_size=6), min_size=1, max_size=4),
+       fd=st.floats(0.1, 1.0), step=st.floats(0.0, 0.5))
+def test_raising_a_limit_never_drops_a_scan(spark, tables, fd, step):
+    from boldframe.operators import quality
+    from boldframe.sources import tsv
+
+    # Made-up confounds tables: displacement and DVARS per frame, DVARS scaled to its own range.
+    def dvars(cell):
+        return cell if cell == "n/a" else f"{float(cell) * 50:.3f}"
+
+    rows = []
+    for i, frames in enumerate(tables):
+        rows.append((f"t{i}", 0, "framewise_displacement\tdvars"))
+        rows += [(f"t{i}", n + 1, f"{a}\t{dvars(b)}") for n, (a, b) in enumerate(frames)]
+    lines = spark.createDataFrame(rows, "path string, line_no int, line string")
+    status = tsv.table_status(lines, ("framewise_displacement", "dvars"))
+    frames_df = tsv.named_frames(lines, ("framewise_displacement", "dvars"))
+    scans = spark.createDataFrame([(f"t{i}", f"t{i}") for i in range(len(tables))], "scan string, qc_path string")
+
+    def passing(fd_max, dvars_max):
+        stats = quality.motion_table_stats(frames_df, status, fd_max, dvars_max)
+        return {r.scan for r in quality.motion_verdicts(scans, stats).where("passed").collect()}
+
+    low = passing(fd, 50.0)
+    assert low <= passing(fd + step, 50.0)
+    assert low <= passing(fd, 50.0 + 100 * step)
