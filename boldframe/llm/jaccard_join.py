@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 COMMON_SHINGLES = 1 << 17
 COUNTED_SLICES = 8
 BROADCAST_SETS = 2_000_000
+TILE_SETS = 2_000
+TILE_ROWS = 20_000
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -50,25 +52,30 @@ def set_hash(shingles: np.ndarray) -> int:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """A bitmap with at least one bit per shingle; a bit is set if an odd number of shingles falls on it."""
-    bits = max(64, 1 << (len(shingles) - 1).bit_length())
+    """A bitmap with at least two bits per shingle; a bit is set if an odd number of shingles falls on it."""
+    bits = max(64, 2 << (len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def may_link(size_a: int, bits_a: bytes, size_b: int, bits_b: bytes) -> bool:
-    """False if the bitmaps rule out a similarity of 3/4: each differing bit is a shingle that only one set has."""
-    a, b = int.from_bytes(bits_a, "little"), int.from_bytes(bits_b, "little")
-    width = min(len(bits_a), len(bits_b)) * 8
-    a, b = _folded(a, len(bits_a) * 8, width), _folded(b, len(bits_b) * 8, width)
-    return 7 * (size_a + size_b - (a ^ b).bit_count()) >= 6 * (size_a + size_b)
+def may_link(sizes: np.ndarray, bits: np.ndarray, size: int, other: np.ndarray) -> np.ndarray:
+    """Which of the sets could be similar by 3/4 to one other set, judged by bitmaps of one width.
+
+    Each differing bit stands for at least one shingle that only one of the two has.
+    """
+    apart = np.bitwise_count(bits ^ other).sum(axis=1, dtype=np.int64)
+    return 7 * (sizes + size - apart) >= 6 * (sizes + size)
 
 
-def _folded(bits: int, width: int, to: int) -> int:
-    while width > to:
-        width //= 2
-        bits = (bits >> width) ^ (bits & ((1 << width) - 1))
-    return bits
+def _words(bits: list[bytes], width: int) -> np.ndarray:
+    """Bitmaps as rows of 64-bit words, those twice as wide folded to ``width`` bytes."""
+    rows = np.zeros((len(bits), width // 8), np.uint64)
+    for i, one in enumerate(bits):
+        words = np.frombuffer(one, np.uint64)
+        while len(words) > width // 8:
+            words = words[:len(words) // 2] ^ words[len(words) // 2:]
+        rows[i] = words
+    return rows
 
 
 def _linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -150,21 +157,10 @@ def _tiles(docs: DataFrame, common) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets that are linked: first by bitmaps, then exactly."""
-    bitmaps = sets.where("n_shingles > 0").groupBy("set").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bits")).alias("one")).select("set", "one.*")
-    joined = pairs
-    for side in ("a", "b"):
-        joined = joined.join(bitmaps.select(F.col("set").alias(side), F.col("doc_id").alias(f"doc_{side}"),
-                                            F.col("n_shingles").alias(f"size_{side}"), F.col("bits").alias(f"bits_{side}")), side)
-
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("size_a", "bits_a", "size_b", "bits_b")]
-            passed = pa.array([may_link(*row) for row in zip(*columns)], pa.bool_())
-            yield batch.select(["a", "b", "doc_a", "doc_b"]).filter(passed)
-
-    close = materialize(joined.mapInArrow(bound, "a long, b long, doc_a long, doc_b long"), "close-sets")
+    """The pairs (``a``, ``b``) of sets that are linked, by exact intersection. One document stands for each set."""
+    named = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    close = materialize(pairs.join(named.withColumnsRenamed({"set": "a", "doc_id": "doc_a"}), "a").join(
+        named.withColumnsRenamed({"set": "b", "doc_id": "doc_b"}), "b"), "close-sets")
     wanted = close.select(F.col("doc_a").alias("doc_id")).union(close.select("doc_b")).distinct()
     wanted = F.broadcast(wanted) if close.count() <= BROADCAST_SETS else wanted
 
@@ -188,6 +184,56 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(both.mapInArrow(compare, "a long, b long"), "linked-sets")
 
 
+def _close_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets in different components that share a shingle and that their bitmaps do not rule out.
+
+    A tile holds the sets of one shingle and one bitmap width, and those of the next width, folded. Very full
+    tiles are cut into blocks, and every two blocks meet in a tile of their own. Pairs are compared inside a
+    tile, and only those that pass become rows.
+    """
+    known = shared.select("shingle", "set").join(roots, F.col("set") == F.col("node"), "left").select(
+        "shingle", "set", F.coalesce("root", "set").alias("root"))
+    split = known.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(
+        F.count("*") / TILE_SETS).cast("int").alias("blocks")).where("low < high").select("shingle", "blocks")
+    bitmaps = sets.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("n_shingles", "bits")).alias("one")).select("set", "one.*")
+    width = F.length("bits")
+    members = known.join(split, "shingle").join(bitmaps, "set").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
+    members = members.withColumn("width", F.explode(F.when(width > 8, F.array(width, (width / 2).cast("int"))).otherwise(F.array(width))))
+    members = materialize(members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "shingle", "width", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block",
+        "set", "root", F.col("n_shingles").alias("size"), "bits"), "tiles")
+    buckets = max(1, members.count() // TILE_ROWS)
+
+    def compare(table: pa.Table) -> pa.Table:
+        columns = {c: table.column(c).to_numpy() for c in ("shingle", "width", "first", "second", "block", "set", "root", "size")}
+        keys = np.stack([columns[c] for c in ("second", "first", "width", "shingle")])
+        order = np.lexsort(keys)
+        borders = np.flatnonzero(np.r_[True, (np.diff(keys[:, order]) != 0).any(axis=0), True])
+        bits = table.column("bits").to_pylist()
+        found = [np.zeros((0, 2), np.int64)]
+        for start, end in zip(borders[:-1], borders[1:]):
+            rows = order[start:end]
+            size, root, block, name = (columns[c][rows] for c in ("size", "root", "block", "set"))
+            if len(rows) < 2 or (root == root[0]).all():
+                continue
+            wide = int(columns["width"][rows[0]])
+            words = _words([bits[row] for row in rows], wide)
+            own = np.array([len(bits[row]) == wide for row in rows])
+            across = columns["first"][rows[0]] != columns["second"][rows[0]]
+            for i in np.flatnonzero(own):
+                fits = (root != root[i]) & (4 * size >= 3 * size[i]) & (3 * size <= 4 * size[i]) & (~own | (name > name[i]))
+                if across:
+                    fits &= block != block[i]
+                at = np.flatnonzero(fits)
+                at = at[may_link(size[at], words[at], size[i], words[i])]
+                found.append(np.stack([np.minimum(name[at], name[i]), np.maximum(name[at], name[i])], axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    dealt = members.withColumn("bucket", F.pmod(F.xxhash64("shingle", "width", "first", "second"), F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+
+
 def link_similar(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, for each row of ``docs``.
 
@@ -206,17 +252,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     links = _verified(likely, sets, docs)
     roots = materialize(components(links), "components")
 
-    band = F.floor(F.log("size") / F.log(F.lit(4 / 3)) + 1e-9).cast("int")
-    known = shared.select("shingle", "set", "size").join(roots, F.col("set") == F.col("node"), "left").select(
-        "shingle", "set", "size", F.coalesce("root", "set").alias("root"), band.alias("band"))
-    split = known.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    open_tiles = materialize(known.join(split.select("shingle"), "shingle", "left_semi"), "open-tiles")
-    left = open_tiles.select("shingle", "band", F.col("set").alias("a"), F.col("size").alias("size_a"), F.col("root").alias("root_a"))
-    right = open_tiles.select("shingle", F.explode(F.array(F.col("band"), F.col("band") - 1, F.col("band") - 2)).alias("band"),
-                              F.col("set").alias("b"), F.col("size").alias("size_b"), F.col("root").alias("root_b"))
-    rest = left.join(right, ["shingle", "band"]).where(
-        "root_a <> root_b and (size_a < size_b or size_a = size_b and a < b) and 4 * size_a >= 3 * size_b")
-    more = _verified(rest.select("a", "b").distinct(), sets, docs)
+    more = _verified(_close_pairs(shared, roots, sets), sets, docs)
     roots = components(links.union(more))
 
     rows = sets.join(roots, F.col("set") == F.col("node"), "left").select(

@@ -94,6 +94,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.when(F.size("words") > 0, summed / (2 * SCALE * F.size("words"))).otherwise(0.0).alias("score"))
+    # A generated row keeps a caller's filter on the verdict above this plan; pushed down, it would copy the nested
+    # expressions of every step into one.
+    results = [c for c in counted.columns if c != "document"]
+    counted = counted.select("document", F.inline(F.array(F.struct(*results))))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return counted.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= min_score))
 
