@@ -58,13 +58,9 @@ def signature(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def may_link(sizes: np.ndarray, bits: np.ndarray, size: int, other: np.ndarray) -> np.ndarray:
-    """Which of the sets could be similar by 3/4 to one other set, judged by bitmaps of one width.
-
-    Each differing bit stands for at least one shingle that only one of the two has.
-    """
-    apart = np.bitwise_count(bits ^ other).sum(axis=1, dtype=np.int64)
-    return 7 * (sizes + size - apart) >= 6 * (sizes + size)
+def fewest_apart(bits: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Differing bits of each bitmap and another: at least so many shingles are in only one of the two sets."""
+    return np.bitwise_count(bits ^ other).sum(axis=1, dtype=np.int64)
 
 
 def _words(bits: list[bytes], width: int) -> np.ndarray:
@@ -184,9 +180,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(both.mapInArrow(compare, "a long, b long"), "linked-sets")
 
 
-def _close_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+def _close_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame, best_only: bool) -> DataFrame:
     """Pairs of sets in different components that share a shingle and that their bitmaps do not rule out.
 
+    With ``best_only``, each set comes with its closest partner in a tile alone.
+
     A tile holds the sets of one shingle and one bitmap width, and those of the next width, folded. Very full
     tiles are cut into blocks, and every two blocks meet in a tile of their own. Pairs are compared inside a
     tile, and only those that pass become rows.
@@ -225,7 +223,12 @@ def _close_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFr
                 if across:
                     fits &= block != block[i]
                 at = np.flatnonzero(fits)
-                at = at[may_link(size[at], words[at], size[i], words[i])]
+                apart = fewest_apart(words[at], words[i])
+                # A similarity of 3/4 leaves at most a seventh of both sizes on one side only.
+                close = 7 * apart <= size[at] + size[i]
+                at = at[close]
+                if best_only and len(at):
+                    at = at[[apart[close].argmin()]]
                 found.append(np.stack([np.minimum(name[at], name[i]), np.maximum(name[at], name[i])], axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -252,8 +255,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
     links = _verified(likely, sets, docs)
     roots = materialize(components(links), "components")
 
-    more = _verified(_close_pairs(shared, roots, sets), sets, docs)
-    roots = components(links.union(more))
+    # Closest partners first: they join most groups of copies, so that few pairs are left for the complete step.
+    for best_only in (True, False):
+        links = links.union(_verified(_close_pairs(shared, roots, sets, best_only), sets, docs))
+        roots = components(links)
 
     rows = sets.join(roots, F.col("set") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set").alias("root"))
