@@ -142,6 +142,21 @@ def _design_matrix(rows: pd.DataFrame, t_ids: np.ndarray) -> tuple[np.ndarray, n
 RESIDUAL_SCHEMA = "path string, t int, parcel int, residual double"
 
 
+def fitted_residuals(x: np.ndarray, y: np.ndarray, fit_rows: np.ndarray) -> np.ndarray:
+    """What least squares on the rows ``fit_rows`` leaves of each column of ``y``.
+
+    Columns of ``x`` are scaled to length 1 first, so that small ones are not taken for dependent. A column
+    of ``y`` with a non-finite value among the fitted rows has no fit and gives NaN; the others keep theirs.
+    """
+    norms = np.linalg.norm(x[fit_rows], axis=0)
+    scaled = x / np.where(norms > 0, norms, 1.0)
+    finite = np.isfinite(y[fit_rows]).all(axis=0)
+    beta, *_ = np.linalg.lstsq(scaled[fit_rows], y[fit_rows][:, finite], rcond=None)
+    residuals = np.full(y.shape, np.nan)
+    residuals[:, finite] = y[:, finite] - scaled @ beta
+    return residuals
+
+
 def regress_confounds(series: DataFrame, design: DataFrame, fd_max: float = 0.2) -> DataFrame:
     """Residuals of each scan's parcel series after least squares on an intercept and the design.
 
@@ -163,8 +178,7 @@ def regress_confounds(series: DataFrame, design: DataFrame, fd_max: float = 0.2)
         if not fit_rows.any():
             return _empty(out_cols)
         xi = np.column_stack([np.ones(len(t_ids)), np.where(np.isfinite(x), x, 0.0)])
-        beta, *_ = np.linalg.lstsq(xi[fit_rows], yv[fit_rows], rcond=None)
-        resid = yv - xi @ beta
+        resid = fitted_residuals(xi, yv, fit_rows)
         resid[~complete] = np.nan
         return _long(key[0], t_ids, parcels, resid, "residual")
 
@@ -399,8 +413,7 @@ def clean_voxel_blocks(voxels: DataFrame, design: DataFrame, tr: DataFrame, bloc
             yi = np.real(np.fft.ifft(np.fft.fft(yi, axis=0) * mask[:, None], axis=0))
             xi = np.real(np.fft.ifft(np.fft.fft(xi, axis=0) * mask[:, None], axis=0))
         xi = np.column_stack([np.ones(len(t_ids)), xi])
-        beta, *_ = np.linalg.lstsq(xi[~censored], yi[~censored], rcond=None)
-        resid = yi - xi @ beta
+        resid = fitted_residuals(xi, yi, ~censored)
         resid[:, ~inside] = np.nan
         kept = ~censored
         return _long(group[0], t_ids[kept], voxel_ids, resid[kept], "value", column="voxel", key=key)

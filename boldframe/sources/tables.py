@@ -40,8 +40,8 @@ class Study:
     ``root_folder`` is the folder the file listing describes (holding ``raw``, ``derivatives`` and
     ``atlases``) and ``atlas_grid`` the voxel grid of the atlases, ``(nx, ny, nz)``. Either may be
     given; when it is not, it is read from the tables the first time a job needs it: the most
-    common folder above ``raw/``, ``derivatives/`` or ``atlases/`` in the listing, and the most
-    common shape of the 3-D (atlas) image headers.
+    common folder above ``raw/``, ``derivatives/`` or ``atlases/`` in the listing, and the shape that
+    the headers of all atlas label images agree on.
     """
 
     spark: SparkSession
@@ -69,11 +69,12 @@ class Study:
     @property
     def grid(self) -> tuple[int, int, int]:
         if self.atlas_grid is None:
-            found = (self.table("image_headers", "dims").where(F.size("dims") == 3)
-                     .groupBy("dims").count().orderBy(F.desc("count")).first())
-            if found is None:
-                raise ValueError("no 3-D image header to take the atlas grid from; give atlas_grid")
-            self.atlas_grid = tuple(int(d) for d in found["dims"])
+            labels = self.table("image_headers", "path", "dims").where(
+                F.col("path").rlike(r"/atlases/atlas-[^/]+/[^/]*_dseg\.nii(\.gz)?$"))
+            found = labels.select("dims").distinct().take(2)
+            if len(found) != 1:
+                raise ValueError("atlas label images have no header or different grids; give atlas_grid")
+            self.atlas_grid = tuple(int(d) for d in found[0]["dims"])
         return self.atlas_grid
 
     @property

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from boldframe.operators import parcels
 from boldframe.session import job_dir
 from boldframe.sources import catalog as cat
-from boldframe.sources.tables import Study
+from boldframe.sources.tables import Study, table_path
 
 LISTING_SCHEMA = StructType([
     StructField("path", StringType()), StructField("size_bytes", LongType()),
@@ -58,6 +58,8 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> Data
     except AnalysisException:
         return spark.createDataFrame([], f"{schema}, batch bigint")
 
+ROWS_SCHEMA = "path string, t int, parcel int, value double, batch bigint"
+
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch=<batch_id>`` partition of ``path``, replacing only that partition."""
@@ -93,6 +95,7 @@ def batch_processor(study: Study, targets: StreamTargets, atlas: str):
 def parcellate_new_scans_stream(study: Study, listing_dir: str, targets: StreamTargets, atlas: str = "Coarse16",
                                 glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Run the stream over every listing file available now, then stop; restartable from its checkpoint."""
+    study.spark.createDataFrame([], ROWS_SCHEMA).write.mode("append").partitionBy("batch").parquet(targets.rows)
     reader = study.spark.readStream.schema(LISTING_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -106,7 +109,7 @@ def parcellate_new_scans_stream(study: Study, listing_dir: str, targets: StreamT
 
 def read_stream_rows(spark: SparkSession, targets: StreamTargets) -> DataFrame:
     """The collection the stream has built: one row per image path, frame and parcel."""
-    return spark.read.schema("path string, t int, parcel int, value double, batch bigint").parquet(targets.rows) \
+    return spark.read.schema(ROWS_SCHEMA).parquet(targets.rows) \
         .select("path", "t", "parcel", "value")
 
 
@@ -118,5 +121,7 @@ def parcellate_new_scans(spark: SparkSession, tables_dir: str, atlas: str = "Coa
     """
     study = Study(spark, tables_dir)
     targets = StreamTargets(job_dir(spark, "new-scans"))
-    parcellate_new_scans_stream(study, tables_dir, targets, atlas, glob="dataset_files.parquet")
+    # A pattern matches a single Parquet file as well as a folder of part files; a plain path must be a folder.
+    listing = table_path(tables_dir, "dataset_files")
+    parcellate_new_scans_stream(study, f"{listing[:-1]}[{listing[-1]}]", targets, atlas)
     return read_stream_rows(spark, targets)
