@@ -335,16 +335,18 @@ def _pair_corr(y: np.ndarray) -> np.ndarray:
 def pair_correlations(series: DataFrame, keys) -> DataFrame:
     """Pearson correlation of every parcel pair a < b within each group of ``keys``.
 
-    ``series`` holds ``keys`` plus ``t, parcel, value``; the frames given are the frames used. A
-    pair is NULL with fewer than two frames or a constant series. One group is one scan, so its
-    matrix is frames × parcels and its output parcels²/2 rows.
+    ``series`` holds ``keys`` plus ``t, parcel, value``, and maybe a boolean ``censored``: such frames are
+    not used, yet their parcels still form pairs. A pair is NULL with fewer than two used frames or a
+    constant series. One group is one scan, so its matrix is frames × parcels and its output parcels²/2 rows.
     """
     keys = list(keys)
     key_types = {f.name: f.dataType.simpleString() for f in series.schema.fields if f.name in keys}
     schema = ", ".join(f"{k} {key_types[k]}" for k in keys) + ", parcel_a int, parcel_b int, r double"
 
     def corr(key, pdf):
-        _, parcels, y = _wide(pdf)
+        t_ids, parcels, y = _wide(pdf)
+        if "censored" in pdf:
+            y = y[~np.isin(t_ids, pdf.loc[pdf["censored"], "t"])]
         r = _pair_corr(y)
         a, b = np.triu_indices(len(parcels), 1)
         out = pd.DataFrame({"parcel_a": parcels[a].astype("int32"), "parcel_b": parcels[b].astype("int32"),
@@ -354,7 +356,8 @@ def pair_correlations(series: DataFrame, keys) -> DataFrame:
         out["r"] = out["r"].where(np.isfinite(out["r"]), None)
         return out
 
-    return series.select(*keys, "t", "parcel", "value").groupBy(*keys).applyInPandas(corr, schema)
+    used = [c for c in ("t", "parcel", "value", "censored") if c in series.columns]
+    return series.select(*keys, *used).groupBy(*keys).applyInPandas(corr, schema)
 
 
 def mean_connectivity(pairs: DataFrame) -> DataFrame:

@@ -130,16 +130,16 @@ def collect_denoised_run(study: Study, atlas: str = DEFAULT_ATLAS, max_share: fl
             .select(*SCAN_KEY, "t", "parcel", "value", F.lit(atlas).alias("atlas")))
     all_scans = images.select(*SCAN_KEY).unionByName(tables.select(*SCAN_KEY)).distinct()
     verdicts = common.outlier_verdicts(study, all_scans, max_share)
-    no_table = verdicts.where(F.col("qc_path").isNull()).select(*SCAN_KEY)
+    failed = verdicts.where(~F.col("passed")).select(*SCAN_KEY, F.when(F.col("qc_path").isNull(), "no_qc_file").when(
+        F.col("outlier_share").isNull(), "no_frames").otherwise("outlier_share").alias("reason"))
     runs = {}
     for product, rows, scans, rejected in (("bold", bold, images, _rejections(images, integrity)),
                                            ("time", time, tables, None)):
         unfiltered = coll.stored(rows, f"denoised-{product}-full", coll.SCAN_COLLECTION, SCAN_SORT)
         filtered = coll.stored(quality.keep_passing(unfiltered, verdicts), f"denoised-{product}-filtered",
                                coll.SCAN_COLLECTION, SCAN_SORT)
-        missing = (no_table.join(scans, SCAN_KEY)
-                   .select(*SCAN_KEY, "path", F.lit("quality").alias("stage"), F.lit("no_qc_file").alias("reason")))
-        status = missing if rejected is None else rejected.unionByName(missing)
+        dropped = failed.join(scans, SCAN_KEY).select(*SCAN_KEY, "path", F.lit("quality").alias("stage"), "reason")
+        status = dropped if rejected is None else rejected.unionByName(dropped)
         runs[product] = CollectionRun(unfiltered, filtered, status, _report(product, unfiltered, filtered))
     return runs
 
@@ -173,6 +173,13 @@ def _read_previous(spark: SparkSession, previous: str | None):
     return rows, scans
 
 
+def _atlas_content(study: Study, atlas: str) -> str:
+    """A digest of the atlas's voxel labels and grid, whatever order its rows are stored in."""
+    labels = study.table("atlas_voxels", "atlas", "voxel", "label").where(F.col("atlas") == atlas).distinct()
+    total = labels.agg(F.count("*"), F.sum(F.xxhash64("voxel", "label").cast("decimal(38,0)"))).first()
+    return ":".join(map(str, (*study.grid, *total)))
+
+
 @dataclass
 class CacheRefresh:
     """A rebuilt cache: its folder, its rows, and which scans were reused or recomputed."""
@@ -187,8 +194,8 @@ def refresh_cache_run(study: Study, cache_root: str, previous: str | None = None
                       no_cache: bool = False) -> CacheRefresh:
     """Rebuild the unfiltered collection, recomputing only new or changed images.
 
-    An image is unchanged when its path, size, modification time and the atlas match a stored
-    fingerprint, and the stored rows of that scan are complete (their count equals the count
+    An image is unchanged when its path, size, modification time and the atlas (its name and its
+    labels) match a stored fingerprint, and the stored rows of that scan are complete (their count equals the count
     recorded with the fingerprint). The fingerprint table is written only after the rows, so a run
     stopped part way leaves nothing that a later run would trust. Inputs no longer listed are
     dropped. ``no_cache`` recomputes everything and still writes a fresh cache.
@@ -197,8 +204,8 @@ def refresh_cache_run(study: Study, cache_root: str, previous: str | None = None
     parcels.require_valid_atlases(study.table("atlas_voxels", "atlas", "voxel", "label"), [atlas])
     listing = study.table("dataset_files", "path", "size_bytes", "modified_at").dropDuplicates(["path"])
     scans = (common.preset_scans(study, "preproc_image", atlas).join(listing, "path")
-             .withColumn("atlas", F.lit(atlas)))
-    fingerprint = [*SCAN_KEY, "path", "size_bytes", "modified_at", "atlas"]
+             .withColumn("atlas", F.lit(atlas)).withColumn("atlas_content", F.lit(_atlas_content(study, atlas))))
+    fingerprint = [*SCAN_KEY, "path", "size_bytes", "modified_at", "atlas", "atlas_content"]
     prev_rows, prev_scans = _read_previous(spark, previous)
     if no_cache:
         reusable = spark.createDataFrame([], scans.select(*fingerprint).schema)

@@ -51,8 +51,11 @@ censored AS (
     SELECT s.path, o.t FROM pt_scan s JOIN outl_scan_table t USING (subject, session, run)
     JOIN outl_frames o ON o.path = t.qc_path WHERE o.framewise_displacement = 1.0
 ),
-kept AS (SELECT * FROM pt WHERE (path, t) NOT IN (SELECT (path, t) FROM censored))
+marked AS (
+    SELECT pt.path, pt.t, pt.parcel, CASE WHEN c.path IS NULL THEN pt.value END AS value
+    FROM pt LEFT JOIN (SELECT DISTINCT path, t FROM censored) c ON c.path = pt.path AND c.t = pt.t
+)
 SELECT a.path, a.parcel AS parcel_a, b.parcel AS parcel_b,
-       CASE WHEN count(*) >= 2 AND var_samp(a.value) > 0 AND var_samp(b.value) > 0 THEN corr(a.value, b.value) END AS r
-FROM kept a JOIN kept b ON b.path = a.path AND b.t = a.t AND b.parcel > a.parcel
+       CASE WHEN count(a.value) >= 2 AND var_samp(a.value) > 0 AND var_samp(b.value) > 0 THEN corr(a.value, b.value) END AS r
+FROM marked a JOIN marked b ON b.path = a.path AND b.t = a.t AND b.parcel > a.parcel
 GROUP BY a.path, a.parcel, b.parcel

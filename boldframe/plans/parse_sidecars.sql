@@ -1,5 +1,5 @@
 WITH d AS (SELECT path, regexp_replace(body, '^[\x{FEFF}\s]+', '') AS b FROM sidecar_docs),
-j AS (SELECT path, CASE WHEN json_valid(b) AND starts_with(b, '{') THEN b::JSON END AS j FROM d)
+j AS (SELECT path, CASE WHEN json_valid(b) THEN b::JSON END AS j FROM d)
 SELECT path,
        TRY_CAST(json_extract_string(j, '$.RepetitionTime') AS DOUBLE) AS repetition_time,
        json_extract_string(j, '$.TaskName') AS task_name,

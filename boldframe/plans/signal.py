@@ -103,8 +103,8 @@ def smooth_images(spark: SparkSession, tables_dir: str, fwhm_mm: float = SMOOTHI
     return smoothed.join(usable, "image_id").select("path", "t", "voxel", "value")
 
 
-def _kept_table_frames(study: Study) -> DataFrame:
-    """Parcel-table rows of frames not censored by the scan's outlier table."""
+def _marked_table_frames(study: Study) -> DataFrame:
+    """Parcel-table rows, with ``censored`` set on frames that the scan's outlier table censors."""
     lines = study.table("tsv_lines", "path", "line_no", "line")
     values = tsv.parcel_values(tsv.parcel_table_lines(lines))
     out_lines = tsv.outlier_lines(lines)
@@ -112,13 +112,13 @@ def _kept_table_frames(study: Study) -> DataFrame:
     flags = (tsv.named_frames(out_lines, ("framewise_displacement",))
              .where(F.col("framewise_displacement") == 1.0).select(F.col("path").alias("qc_path"), "t"))
     censored = (tables.join(common.scan_table_paths(out_lines), SCAN_KEY).join(flags, "qc_path")
-                .select("path", "t"))
-    return values.join(censored, ["path", "t"], "left_anti")
+                .select("path", "t").distinct().withColumn("censored", F.lit(True)))
+    return values.join(censored, ["path", "t"], "left").withColumn("censored", F.coalesce("censored", F.lit(False)))
 
 
 def parcel_connectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parcel-pair correlations of each precomputed parcel table over its uncensored frames."""
-    return signal.pair_correlations(_kept_table_frames(open_study(spark, tables_dir)), ["path"])
+    """Parcel-pair correlations of each precomputed parcel table over its uncensored frames; NULL if it has fewer than two."""
+    return signal.pair_correlations(_marked_table_frames(open_study(spark, tables_dir)), ["path"])
 
 
 def connectivity_of_passing_scans(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATLAS) -> DataFrame:

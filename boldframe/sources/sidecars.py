@@ -19,8 +19,14 @@ def clean_body(body: str | Column = "body") -> Column:
 
 
 def json_ok(body: Column) -> Column:
-    """Whether the text is one well-formed JSON object."""
-    return F.from_json(body, "map<string,string>").isNotNull() & body.startswith("{")
+    """Whether the text is one well-formed JSON value and nothing else.
+
+    Spark reads the first value of a text and ignores what follows it. So the body is put inside an object
+    with a second field, which is found only if the body ends where its value ends.
+    """
+    whole = F.concat(F.lit('{"body":'), body, F.lit(',"end of body":true}'))
+    read = F.from_json(whole, "body string, `end of body` boolean", {"allowSingleQuotes": "false"})
+    return F.coalesce(read["end of body"], F.lit(False))
 
 
 def number_field(body: Column, field: str) -> Column:
@@ -31,9 +37,8 @@ def number_field(body: Column, field: str) -> Column:
 def string_or_array(body: Column, field: str) -> Column:
     """A field that is a string or an array of strings, always as an array; NULL when absent."""
     raw = F.get_json_object(body, f"$.{field}")
-    as_array = F.from_json(raw, "array<string>")
-    is_array = raw.startswith("[") & as_array.isNotNull()
-    return F.when(raw.isNull(), F.lit(None).cast("array<string>")).when(is_array, as_array).otherwise(F.array(raw))
+    as_array = F.from_json(body, f"`{field}` array<string>")[field]
+    return F.when(raw.isNotNull(), F.coalesce(as_array, F.array(raw)))
 
 
 def parse_sidecars(docs: DataFrame) -> DataFrame:

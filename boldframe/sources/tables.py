@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+STUDY_ROOT = "/archive/study01"
+
 # Tables a study keeps, with the columns each one holds.
 STUDY_TABLES = {
     "dataset_files": ("path", "size_bytes", "modified_at"),
@@ -37,16 +39,15 @@ def table_path(root: str, name: str) -> str:
 class Study:
     """A study's tables under ``root`` plus the layout facts the jobs need.
 
-    ``root_folder`` is the folder the file listing describes (holding ``raw``, ``derivatives`` and
-    ``atlases``) and ``atlas_grid`` the voxel grid of the atlases, ``(nx, ny, nz)``. Either may be
-    given; when it is not, it is read from the tables the first time a job needs it: the most
-    common folder above ``raw/``, ``derivatives/`` or ``atlases/`` in the listing, and the shape that
-    the headers of all atlas label images agree on.
+    ``study_root`` is the folder of the study in the file listing, which may list other studies too; it
+    holds ``raw``, ``derivatives`` and ``atlases``. ``atlas_grid`` is the voxel grid of the atlases,
+    ``(nx, ny, nz)``; when it is not given, it is the shape that the headers of all atlas label images
+    agree on, read the first time a job needs it.
     """
 
     spark: SparkSession
     root: str
-    root_folder: str | None = None
+    study_root: str = STUDY_ROOT
     atlas_grid: tuple[int, int, int] | None = None
 
     def table(self, name: str, *columns: str) -> DataFrame:
@@ -55,17 +56,6 @@ class Study:
         df = self.spark.read.parquet(table_path(self.root, name))
         return df.select(*columns) if columns else df
 
-    @property
-    def study_root(self) -> str:
-        if self.root_folder is None:
-            top = F.regexp_extract("path", r"^(.*?)/(raw|derivatives|atlases)/", 1)
-            found = (self.table("dataset_files", "path").select(top.alias("top")).where(F.col("top") != "")
-                     .groupBy("top").count().orderBy(F.desc("count"), "top").first())
-            if found is None:
-                raise ValueError("the listing has no raw, derivatives or atlases folder; give root_folder")
-            self.root_folder = found["top"]
-        return self.root_folder
-
     @property
     def grid(self) -> tuple[int, int, int]:
         if self.atlas_grid is None:

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from boldframe.operators.signal import fitted_residuals
+from boldframe.operators.signal import fitted_residuals, pair_correlations
+from boldframe.plans.files import list_image_dirs
+from boldframe.plans.visits import plan_conversion, rejected_visits
 from boldframe.sources.manifest import parse_id_list
+from boldframe.sources.sidecars import parse_sidecars
 from boldframe.sources.tables import STUDY_TABLES, Study, table_path
 from boldframe.streaming.new_scans import parcellate_new_scans
 from tests.conftest import tables_dir
@@ -49,3 +53,39 @@ def test_listing_in_part_files_streams_alike(spark, tmp_path):
         (table.repartition(3) if name == "dataset_files" else table.coalesce(1)).write.parquet(table_path(str(tmp_path), name))
     assert sorted(parcellate_new_scans(spark, str(tmp_path)).collect(), key=repr) == sorted(
         parcellate_new_scans(spark, folder).collect(), key=repr)
+
+
+def test_sidecars_hold_one_json_value_and_keep_references_whole(spark):
+    bodies = {
+        "plain": '\ufeff {"Name": "x", "ReferencesAndLinks": "[1] Smith 2001"}', "list": '{"ReferencesAndLinks": ["a", "b"]}',
+        "array": "[1, 2]", "trailing": '{"Name": "x"} more', "two": '{"Name": "x"}, {"Name": "y"}', "quotes": "{'Name': 'x'}",
+        "closed": '{"Name": "x"}}', "empty": "", "absent": None}
+    rows = {r.path: r for r in parse_sidecars(spark.createDataFrame(list(bodies.items()), "path string, body string")).collect()}
+    assert {path for path, row in rows.items() if row.status == "ok"} == {"plain", "list", "array"}
+    assert rows["plain"].references == ["[1] Smith 2001"] and rows["list"].references == ["a", "b"]
+    assert rows["array"].name is None and rows["trailing"].name is None
+
+
+def test_fully_censored_series_keep_their_pairs(spark):
+    rows = [(path, t, parcel, float(t * parcel + t % 2), path == "none" or t == 3) for path in ("none", "some")
+            for t in range(5) for parcel in (1, 2)]
+    found = pair_correlations(spark.createDataFrame(rows, "path string, t int, parcel int, value double, censored boolean"), ["path"])
+    r = {row.path: row.r for row in found.collect()}
+    kept = np.array([0, 1, 2, 4])
+    assert r["none"] is None
+    assert r["some"] == pytest.approx(np.corrcoef(kept + kept % 2, 2 * kept + kept % 2)[0, 1])
+
+
+def test_another_study_in_the_listing_changes_nothing(spark, tmp_path):
+    listing = Study(spark, tables_dir("sf0.001")).table("dataset_files")
+    other = listing.withColumn("path", F.regexp_replace("path", "^/archive/study01/", "/archive/other/"))
+    listing.union(other).union(other).write.parquet(table_path(str(tmp_path), "dataset_files"))
+    assert sorted(list_image_dirs(spark, str(tmp_path)).collect()) == sorted(list_image_dirs(spark, tables_dir("sf0.001")).collect())
+
+
+def test_rejected_visits_come_with_a_reason(spark):
+    folder = tables_dir("sf0.01")
+    rejected = {(r.subject_id, r.viscode): r.reason for r in rejected_visits(spark, folder).collect()}
+    planned = {(r.subject_id, r.viscode) for r in plan_conversion(spark, folder).collect()}
+    assert rejected and all(rejected.values())
+    assert not planned & rejected.keys()

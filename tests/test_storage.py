@@ -55,6 +55,16 @@ def test_cache_refresh_reuses_unchanged_and_recomputes_changed(spark):
     assert third.recomputed.count() == 1 and third.reused.count() == n_scans - 1
     assert_same_rows(_rows(third.rows, columns), _rows(first.rows, columns))
 
+    # The same atlas name with other labels: every scan is recomputed.
+    relabelled = common.open_study(spark, tables_dir("sf0.01"))
+    atlas = relabelled.table("atlas_voxels").withColumn("label", F.when(F.col("label") == 1, 2).when(
+        F.col("label") == 2, 1).otherwise(F.col("label")))
+    tables = relabelled.table
+    relabelled.table = lambda name, *columns: (
+        atlas.select(*columns) if name == "atlas_voxels" else tables(name, *columns))
+    fifth = collections.refresh_cache_run(relabelled, root, first.path)
+    assert fifth.reused.count() == 0
+
     # A run stopped after writing rows but before its fingerprints: nothing is trusted.
     stopped = os.path.join(root, "stopped")
     shutil.copytree(os.path.join(first.path, "rows"), os.path.join(stopped, "rows"))
