@@ -96,8 +96,11 @@ def shard_counts(shard: tuple, keys: np.ndarray) -> np.ndarray:
     return np.where(known, counts[slots], 0)
 
 
-def frequent_lines(docs: DataFrame, min_documents: int, min_length: int = MIN_LENGTH) -> DataFrame:
-    """``line_hash`` and ``documents`` of the lines that stand in at least ``min_documents`` documents."""
+def frequent_lines(docs: DataFrame, min_documents: int, min_length: int = MIN_LENGTH, copies_count: bool = True) -> DataFrame:
+    """``line_hash`` and ``documents`` of the lines that stand in at least ``min_documents`` documents.
+
+    Without ``copies_count``, documents that have the same lines count as one.
+    """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -105,7 +108,18 @@ def frequent_lines(docs: DataFrame, min_documents: int, min_length: int = MIN_LE
             lines, counts = np.unique(np.concatenate(hashes), return_counts=True)
             yield pa.record_batch({"line_hash": lines[lines != 0].view(np.int64), "documents": counts[lines != 0]})
 
-    counted = docs.select("text").mapInArrow(distinct, "line_hash long, documents long")
+    def by_content(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            found = (np.unique(key_hashes(text.split(b"\n"), min_length)) for text in text_bytes(batch.column(0)))
+            contents = {xxhash.xxh3_64_intdigest(lines.tobytes()): lines[lines != 0] for lines in found}
+            names = np.repeat(np.fromiter(contents, np.uint64, len(contents)), [len(lines) for lines in contents.values()])
+            yield pa.record_batch({"content": names.view(np.int64), "line_hash": np.concatenate([*contents.values()]).view(np.int64)})
+
+    if copies_count:
+        counted = docs.select("text").mapInArrow(distinct, "line_hash long, documents long")
+    else:
+        counted = docs.select("text").mapInArrow(by_content, "content long, line_hash long").distinct().select(
+            "line_hash", F.lit(1).cast("long").alias("documents"))
     return counted.groupBy("line_hash").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
 
 
@@ -120,14 +134,16 @@ def _broadcast_shards(spark: SparkSession, lines: DataFrame, first: int, last: i
     return spark.sparkContext.broadcast({row["shard"]: bytes(row["packed"]) for row in packed})
 
 
-def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH) -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH,
+                        copies_count: bool = True) -> DataFrame:
     """Each row's other columns as ``rest``, its ``text`` without frequent lines, ``n_lines`` and ``n_dropped``.
 
     A null or empty text is one empty line, and comes back empty. Repeated rows are documents of their own, and
-    an empty table gives an empty result.
+    an empty table gives an empty result. Without ``copies_count``, documents that have the same lines count as
+    one, so a text does not lose its lines for being copied often.
     """
     spark = docs.sparkSession
-    lines = materialize(frequent_lines(docs, min_documents, min_length), "frequent-lines")
+    lines = materialize(frequent_lines(docs, min_documents, min_length, copies_count), "frequent-lines")
     total = lines.count()
     shards = max(1, -(-total // SHARD_LINES))
     lines = lines.withColumn("shard", F.pmod(F.xxhash64("line_hash"), F.lit(shards)).cast("int"))

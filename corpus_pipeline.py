@@ -27,8 +27,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the lines that many of them share; ``n_chars`` follows the text."""
-    kept = drop_frequent_lines(docs)
+    """Documents without the lines that many different texts share; ``n_chars`` follows the text.
+
+    Copies of one text count once, so that the text is still there when one copy of it is chosen.
+    """
+    kept = drop_frequent_lines(docs, copies_count=False)
     columns = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*[columns.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])
 
