@@ -3,6 +3,7 @@
 Each vector starts with neighbours from a few random partitions of space. The graph then improves itself: two
 neighbours of one vector are likely neighbours of each other, so each round joins neighbours of neighbours and
 keeps the best. Queries walk the graph greedily, from a vector's neighbours to theirs, until nothing nearer turns up.
+In a larger table more vectors are nearly as close as the nearest, so a query keeps more of them on its way.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ BLOCK = 2_000
 BLOCK_NEIGHBOURS = 16
 DESCENT_ROUNDS = 2
 POOL = 128
-SEARCH_ROUNDS = 6
+POOL_VECTORS = 50_000
+POOL_GROWTH = 0.8
 SEED = 5
 
 
@@ -116,6 +118,33 @@ def descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(_best(pairs, DEGREE), "neighbours")
 
 
+def pool_size(count: int) -> int:
+    """How many vectors a query keeps while it walks among ``count``: with so many, recall stays level as tables grow."""
+    return int(np.ceil(POOL * max(1.0, count / POOL_VECTORS) ** POOL_GROWTH))
+
+
+def walk(wanted: DataFrame, vectors: DataFrame, links: DataFrame, size: int) -> DataFrame:
+    """``query_id``, ``near`` and ``cost`` of the ``size`` nearest nodes that each query meets on the graph.
+
+    A query starts at its ``home`` and looks at the neighbours of every node it keeps, until all have been looked at.
+    """
+    product = F.aggregate(F.zip_with("target", "vector", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return pairs.join(vectors.withColumnRenamed("node", "near"), "near").join(wanted, "query_id").select(
+            "query_id", "near", (-product).alias("cost"))
+
+    homes = wanted.select("query_id", F.col("home").alias("near"))
+    begin = homes.union(homes.join(links.withColumnRenamed("near", "next"), F.col("near") == F.col("node")).select("query_id", "next"))
+    pool = materialize(_best(scored(begin), size, "query_id").withColumn("open", F.lit(True)), "pool")
+    while not pool.where("open").isEmpty():
+        ahead = pool.where("open").select("query_id", F.col("near").alias("node")).join(links, "node").select("query_id", "near").distinct()
+        fresh = scored(ahead.join(pool.select("query_id", "near"), ["query_id", "near"], "left_anti"))
+        both = pool.select("query_id", "near", "cost", F.lit(False).alias("open")).union(fresh.withColumn("open", F.lit(True)))
+        pool = materialize(_best(both, size, "query_id").select("query_id", "near", "cost", "open"), "pool")
+    return pool.select("query_id", "near", "cost")
+
+
 def nearest(rows: DataFrame, queries: DataFrame, count: int = NEAREST) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: the ``count`` nearest found for each ``query_id`` of ``queries``.
 
@@ -135,7 +164,8 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = NEAREST) -> DataFr
             yield pa.record_batch({"node": batch.column("node"), "packed": pa.array(packed, pa.binary())})
 
     nodes = materialize(packed.mapInArrow(pack, "node long, packed binary"), "nodes")
-    start = first_neighbours(nodes, nodes.count()).groupBy("node", "near").agg(F.min("cost").alias("cost"))
+    total = nodes.count()
+    start = first_neighbours(nodes, total).groupBy("node", "near").agg(F.min("cost").alias("cost"))
     edges = materialize(_best(start, DEGREE), "neighbours")
     for _ in range(DESCENT_ROUNDS):
         edges = descend(edges, nodes)
@@ -143,23 +173,7 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = NEAREST) -> DataFr
     wanted = queries.select("query_id").distinct().join(members, F.col("query_id") == F.col("vec_id")).select(
         "query_id", F.col("node").alias("home"), F.col("vector").alias("target"))
     wanted = materialize(wanted, "queries")
-    product = F.aggregate(F.zip_with("target", "vector", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        return pairs.join(packed.withColumnRenamed("node", "near"), "near").join(wanted, "query_id").select(
-            "query_id", "near", (-product).alias("cost"))
-
-    links = edges.select("node", "near")
-    homes = wanted.select("query_id", F.col("home").alias("near"))
-    begin = homes.union(homes.join(links.withColumnRenamed("near", "next"), F.col("near") == F.col("node")).select("query_id", "next"))
-    pool = materialize(_best(scored(begin), POOL, "query_id").withColumn("open", F.lit(True)), "pool")
-    for _ in range(SEARCH_ROUNDS):
-        ahead = pool.where("open").select("query_id", F.col("near").alias("node")).join(links, "node").select("query_id", "near").distinct()
-        fresh = scored(ahead.join(pool.select("query_id", "near"), ["query_id", "near"], "left_anti"))
-        both = pool.select("query_id", "near", "cost", F.lit(False).alias("open")).union(fresh.withColumn("open", F.lit(True)))
-        pool = materialize(_best(both, POOL, "query_id").select("query_id", "near", "cost", "open"), "pool")
-        if pool.where("open").isEmpty():
-            break
+    pool = walk(wanted, packed, edges.select("node", "near"), pool_size(total))
 
     # The query itself is one of its own node's members, hence one more than wanted.
     copies = members.where(F.col("copy") <= count + 1).select("node", "vec_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from boldframe.llm.neighbour_graph import nearest
+from boldframe.llm.neighbour_graph import nearest, pool_size, walk
 
 
 def test_recall_and_odd_vectors(spark):
@@ -25,3 +25,14 @@ def test_recall_and_odd_vectors(spark):
         hits += len(set(mine) & set(best.tolist()))
     assert len(found) == 600 and hits >= 0.9 * 600
     assert sorted(r.vec_id for r in found if r.query_id == 100) == list(range(101, 121))
+
+
+def test_walk_goes_on_until_nothing_nearer_turns_up(spark):
+    vectors = spark.range(30).select(F.col("id").alias("node"), F.array(F.col("id").cast("double")).alias("vector"))
+    links = spark.range(29).select(F.col("id").alias("node"), (F.col("id") + 1).alias("near"))
+    wanted = spark.createDataFrame([(0, 0, [1.0])], "query_id long, home long, target array<double>")
+    assert {r.near for r in walk(wanted, vectors, links, 3).collect()} == {27, 28, 29}
+
+
+def test_larger_tables_get_larger_pools():
+    assert pool_size(0) == pool_size(50_000) == 128 and pool_size(200_000) > 350
