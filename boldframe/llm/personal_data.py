@@ -2,8 +2,8 @@
 
 Patterns find e-mail and IP addresses, payment cards and phone numbers. The same number often stands in a text
 again without its country code, or broken up differently, where no pattern applies. So all words with a digit or
-an ``@`` form a random field over each document: neighbouring words are linked, and so are distant words with
-equal or similar digits. Messages pass along these links until each mention has a probability for every kind,
+an ``@`` form a random field over each document, the groups of one number together as one mention: neighbouring
+mentions are linked, and so are distant ones with equal or similar digits. Messages pass along these links until each mention has a probability for every kind,
 and confident ones are added to what the patterns found.
 """
 
@@ -31,6 +31,11 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+DIGIT_GROUP = re.compile(r"[+().0-9-]+")
+PUNCTUATION = ".,;:!?\"'"
+TAIL_DIGITS = 7
+PHONE_DIGITS = 15
+CARD_DIGITS = 19
 
 TRAINING_MENTIONS = 20_000
 FEATURES = 1 << 12
@@ -74,28 +79,87 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _number_groups(digits: list[str], known: set[str]) -> Iterator[int]:
+    """How many of the neighbouring digit groups belong to each number, in order.
+
+    Groups that together end a ``known`` number are one. What is left between them is one number if it has the digits
+    of a phone number, and else every group is its own.
+    """
+
+    def rest(start: int, end: int) -> Iterator[int]:
+        together = TAIL_DIGITS <= sum(map(len, digits[start:end])) <= PHONE_DIGITS
+        yield from [end - start] if together else [1] * (end - start)
+
+    done = at = 0
+    while at < len(digits):
+        joined, end = "", at
+        while end < len(digits) and len(joined) + len(digits[end]) <= CARD_DIGITS and joined.lstrip("0") not in known:
+            joined += digits[end]
+            end += 1
+        if joined.lstrip("0") in known:
+            yield from rest(done, at)
+            yield end - at
+            done = at = end
+        else:
+            at += 1
+    yield from rest(done, at)
+
+
 def mentions(text: str, spans: list[Span]) -> list[tuple[int, int, int, int, str, list[int]]]:
-    """Words with a digit or ``@``: start, end, place among all words, label by pattern, digits, and hashed features."""
+    """Words with a digit or ``@``: start, end, place among all words, label by pattern, digits, and hashed features.
+
+    The groups of a number, as in ``555 123 4567``, are one mention and count as one word.
+    """
     words = list(WORD.finditer(text))
     ordered = sorted(spans, key=lambda span: span[1])
-    found, at = [], 0
+    telling, at = [], 0
     for i, word in enumerate(words):
         if not TELLING.search(word[0]):
             continue
-        start, end = word.span()
-        while at < len(ordered) and ordered[at][2] <= start:
+        while at < len(ordered) and ordered[at][2] <= word.start():
             at += 1
-        label = ordered[at][0] if at < len(ordered) and ordered[at][1] < end else 0
-        core = word[0].strip(".,;:!?\"'")
-        shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core[:40]))
-        before = words[i - 1][0][-20:].lower() if i else ""
-        traits = (f"shape {shape}", f"digits {min(20, len(_digits(core[:40])))}", f"before {re.sub('[0-9]', '9', before)}", "any")
-        lead = len(word[0]) - len(word[0].lstrip(".,;:!?\"'"))
-        found.append((start + lead, start + lead + len(core), i, label, _digits(core) if "@" not in core else core.lower(),
-                      [zlib.crc32(trait.encode("utf-8", "replace")) % FEATURES for trait in traits]))
+        owner = at if at < len(ordered) and ordered[at][1] < word.end() else -1
+        start = word.start() + len(word[0]) - len(word[0].lstrip(PUNCTUATION))
+        telling.append((i, start, start + len(word[0].strip(PUNCTUATION)), owner))
+
+    numbers = [_digits(text[start:end]) for kind, start, end in spans if KINDS[kind - 1] in ("card", "phone")]
+    known = {number[k:] for number in numbers for k in range(len(number) - TAIL_DIGITS + 1)}
+
+    def follows(before: tuple, after: tuple) -> bool:
+        """Whether two words may be groups of one number."""
+        if before[3] >= 0 or after[3] >= 0:
+            return before[3] == after[3]
+        return (after[0] == before[0] + 1 and before[2] == words[before[0]].end() and after[1] == words[after[0]].start()
+                and all(DIGIT_GROUP.fullmatch(text, word[1], word[2]) for word in (before, after)))
+
+    found, at, spared = [], 0, 0
+    while at < len(telling):
+        end = at + 1
+        while end < len(telling) and follows(telling[end - 1], telling[end]):
+            end += 1
+        run = telling[at:end]
+        sizes = [len(run)] if run[0][3] >= 0 else _number_groups([_digits(text[word[1]:word[2]]) for word in run], known)
+        for size in sizes:
+            (i, start, _, owner), (last, _, stop, _) = telling[at], telling[at + size - 1]
+            core = text[start:stop]
+            shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "9", core[:40]))
+            before = words[i - 1][0][-20:].lower() if i else ""
+            traits = (f"shape {shape}", f"digits {min(20, len(_digits(core[:40])))}", f"before {re.sub('[0-9]', '9', before)}", "any")
+            found.append((start, stop, i - spared, ordered[owner][0] if owner >= 0 else 0, _digits(core) if "@" not in core else core.lower(),
+                          [zlib.crc32(trait.encode("utf-8", "replace")) % FEATURES for trait in traits]))
+            spared += last - i
+            at += size
     return found
 
 
+def possible_labels(mention: str) -> list[bool]:
+    """Which labels the signs of a mention leave open, however it is broken up."""
+    groups = re.findall(r"[0-9]+", mention)
+    digits = sum(map(len, groups))
+    return [True, "@" in mention, len(groups) == 4 and max(map(len, groups)) <= 3, 13 <= digits <= CARD_DIGITS,
+            TAIL_DIGITS <= digits <= PHONE_DIGITS]
+
+
 def fit_potentials(docs: DataFrame, limit: int = TRAINING_MENTIONS) -> np.ndarray:
     """Weight of each feature for each label: logistic regression on the labels that patterns give to mentions.
 
@@ -133,14 +197,14 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def field_links(found: list[tuple]) -> tuple[list[tuple[int, int]], list[float]]:
-    """Links between a document's mentions: neighbouring words, and each mention with the last one of equal digits
+    """Links between a document's mentions: neighbouring ones, and each mention with the last one of equal digits
     or of the same last seven digits. One link back per key joins a whole group without all of its pairs."""
     links, strength, last = [], [], {}
     for i, (_, _, place, _, digits, _) in enumerate(found):
         if i and found[i - 1][2] == place - 1:
             links.append((i - 1, i))
             strength.append(CHAIN_LINK)
-        for key in {digits, digits[-7:]} if len(digits) >= 7 else ():
+        for key in {digits, digits[-TAIL_DIGITS:]} if len(digits) >= TAIL_DIGITS else ():
             if key in last and last[key] != i:
                 links.append((last[key], i))
                 strength.append(SKIP_LINK)
@@ -190,9 +254,10 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray, min_probability: fl
         found = mentions(text, base)
         labels = np.array([m[3] for m in found])
         links, strength = field_links(found)
-        if not labels.any() or labels.all():
+        if labels.all():
             return []
         local = potentials[np.array([m[5] for m in found])].sum(axis=1)
+        local[~np.array([possible_labels(text[m[0]:m[1]]) for m in found])] = -30
         local[labels > 0] = 30 * np.eye(LABELS)[labels[labels > 0]]
         chance = label_probabilities(local, np.array(links, int).reshape(-1, 2), np.array(strength))
         best = chance.argmax(axis=1)

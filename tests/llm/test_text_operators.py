@@ -159,6 +159,19 @@ def test_distant_mentions_share_their_label():
     assert alone[0].argmax() == 0 and linked[0, 4] > 0.9
 
 
+def test_numbers_in_other_groups_are_found(spark):
+    # Made-up phone numbers.
+    texts = ["call +1 555 123 4567 today or 555 123 4567 later", "+15551234567 and 20 55 5123 4567 3 times", "ring 555 987 6543 now",
+             "in 2019 we sold 12 of 40"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = np.zeros((personal_data.FEATURES, personal_data.LABELS))
+    weights[zlib.crc32(b"any") % personal_data.FEATURES, 0] = 1
+    weights[zlib.crc32(b"digits 10") % personal_data.FEATURES, 4] = 5
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.added if s.kind == 4]
+             for r in personal_data.find_personal_data(docs, weights).collect()}
+    assert found == {0: ["555 123 4567"], 1: ["55 5123 4567"], 2: ["555 987 6543"], 3: []}
+
+
 def test_poisson_counts_have_the_right_mean(spark):
     from pyspark.sql import functions as F
 
