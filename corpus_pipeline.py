@@ -19,6 +19,8 @@ from boldframe.llm.poisson_mixing import mix_sources, repetition_rates, tempered
 from boldframe.llm.target_likelihood import judge_documents, trusted_ids
 from boldframe.session import materialize
 
+FIRST_OWN_KEY = 1 << 62
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the text rules and read like trusted ones."""
@@ -37,9 +39,16 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    groups = link_similar(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Documents without an id take part under keys of their own, and stay only where no copy has an id.
+    """
+    unnamed = docs.where("doc_id is null").withColumn("row_key", F.monotonically_increasing_id() + F.lit(FIRST_OWN_KEY))
+    keyed = docs.where("doc_id is not null").withColumn("row_key", F.col("doc_id").cast("long")).union(
+        materialize(unnamed, "documents-without-id"))
+    groups = link_similar(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

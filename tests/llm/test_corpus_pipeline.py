@@ -15,3 +15,11 @@ def test_a_text_with_many_copies_survives_once(spark):
     lines = corpus_pipeline.drop_common_lines(spark, docs, "")
     kept = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_similar(spark, lines, "").collect()}
     assert kept == {0: prose, **{12 + i: text.split("\n")[1] for i, text in enumerate(others)}}
+
+
+def test_documents_without_an_id_stay(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(20)) for name in "abc"]
+    rows = [(7, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (None, None), (None, "")]
+    docs = spark.createDataFrame([(i, text, 0) for i, text in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(7, texts[0]), (None, texts[1]), (None, texts[2]), (None, None), (None, "")], key=str)
