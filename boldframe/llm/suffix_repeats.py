@@ -3,7 +3,8 @@
 Of all suffixes, only those at minimiser positions are kept: in each stretch of 50 words, the place whose next 25
 words have the smallest hash. Equal stretches choose equal places, so every repeat keeps a suffix in each copy.
 Suffixes are sorted, and neighbours that begin alike mark the places to look at. From there, matches are
-extended to the left and right, window by window, as far as the text repeats.
+extended to the left and right, window by window, as far as the text repeats. The first copy of each passage stays
+whole; the words that only later copies hold are named as the parts to cut.
 """
 
 from __future__ import annotations
@@ -88,7 +89,11 @@ def repeated(rows: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``first_word``, ``last_word`` and ``n_words`` of each longest stretch made of repeated passages.
+    """``doc_id``, ``first_word``, ``last_word`` and ``n_words`` of each longest stretch made of repeated passages,
+    and ``cut``: its parts (first and last word) to remove so that every passage stays in one place.
+
+    A passage stays where the document id, then the position, is smallest, and no word of it is cut there. Rows that
+    share an id cannot be told apart, so what stays in one of them stays in all; no id counts as the largest.
 
     Words are separated by ASCII blanks, counted from 0, and compared without regard to the case of A-Z. A
     passage within one document twice is a repeat, too, and so are repeated rows. Null, empty and shorter texts
@@ -125,12 +130,27 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     windows = repeated(materialize(candidates.mapInArrow(extended, "hash long, doc_id long, at int"), "windows"))
     order = Window.partitionBy("doc_id").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(order) > min_words, F.lit(True)).cast("int")
-    spans = windows.select("doc_id", "at").withColumn("new", apart).withColumn("span", F.sum("new").over(order))
-    merged = spans.groupBy("doc_id", "span").agg(F.min("at").cast("long").alias("first_word"),
-                                                 (F.max("at") + min_words - 1).cast("long").alias("last_word"))
-    return merged.select("doc_id", "first_word", "last_word", (F.col("last_word") - F.col("first_word") + 1).alias("n_words"))
+    first = windows.groupBy("hash").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at")).alias("first"))
+    marked = windows.select("doc_id", "at", F.lit(False).alias("stays")).union(
+        first.select("first.doc_id", "first.at", F.lit(True))).groupBy("doc_id", "at").agg(F.max("stays").alias("stays"))
+    spans = marked.withColumn("new", apart).withColumn("span", F.sum("new").over(order))
+    within = Window.partitionBy("doc_id", "span").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    staying = F.when(F.col("stays"), F.col("at"))
+    free = F.coalesce(F.max(staying).over(within) + min_words, F.min("at").over(within), F.col("at"))
+
+    def part(start, end):
+        return F.struct(start.cast("long").alias("first_word"), end.cast("long").alias("last_word"))
+
+    merged = spans.withColumn("free", free).groupBy("doc_id", "span").agg(
+        F.min("at").cast("long").alias("first_word"), (F.max("at") + min_words - 1).cast("long").alias("last_word"),
+        (F.max(staying) + min_words).alias("rest"),
+        F.collect_list(F.when(F.col("stays") & (F.col("free") < F.col("at")), part(F.col("free"), F.col("at") - 1))).alias("between"))
+    rest = part(F.coalesce("rest", "first_word"), F.col("last_word"))
+    cut = F.filter(F.concat("between", F.array(rest)), lambda x: x["first_word"] <= x["last_word"])
+    return merged.select("doc_id", "first_word", "last_word", (F.col("last_word") - F.col("first_word") + 1).alias("n_words"),
+                         F.array_sort(cut).alias("cut"))
 
 
 def corpus_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Passages of at least 50 words that stand in the corpus more than once, per document."""
+    """Passages of at least 50 words that stand in the corpus more than once, per document, and what to cut of them."""
     return repeated_passages(corpus_table(spark, tables_dir, "documents"))

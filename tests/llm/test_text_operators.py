@@ -75,6 +75,20 @@ def test_repeated_passages_match_all_windows(docs, rows):
     assert expected and found == expected
 
 
+def test_first_copy_of_each_passage_stays(docs, rows):
+    first, covered = {}, set()
+    for i, text, *_ in rows:
+        w = _words(_lower(text))
+        for at in range(len(w) - 49):
+            first.setdefault(tuple(w[at:at + 50]), []).append((i, at))
+    for places in first.values():
+        covered |= {(i, at + k) for i, at in places for k in range(50) if len(places) > 1}
+    stays = {(places[0][0], places[0][1] + k) for places in first.values() for k in range(50) if len(places) > 1}
+    found = [(r.doc_id, k) for r in suffix_repeats.repeated_passages(docs).collect() for part in r.cut
+             for k in range(part.first_word, part.last_word + 1)]
+    assert found and len(found) == len(set(found)) and set(found) == covered - stays
+
+
 def test_frequent_lines_go(docs, rows):
     def key(line: str) -> str:
         return _lower(line.strip(" \t\n\v\f\r"))
