@@ -56,6 +56,19 @@ def integer_run(run: str | Column) -> Column:
     return F.when(all_digits, run.try_cast("int"))
 
 
+def declared_entity(name: str | Column, pattern: str, kind: str = "text") -> Column:
+    """What the first group of ``pattern`` matches in file name ``name``; NULL where the pattern is not found.
+
+    The pattern must begin at the start of the name or directly after a `_`; its first match counts. With the kind `int`,
+    leading zeros are dropped.
+    """
+    name = _col(name)
+    whole = f"(?:^|_)(?:{pattern})"
+    value = F.regexp_extract(name, whole, 1)
+    value = F.regexp_replace(value, "^0+(?=[0-9])", "") if kind == "int" else value
+    return F.when(name.rlike(whole), value)
+
+
 def entity_columns(path: str | Column = "path") -> list[Column]:
     """All catalog entity columns for a path column, named as in the catalog."""
     name = file_name(path)

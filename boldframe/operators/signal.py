@@ -45,10 +45,10 @@ def with_previous_frame(frames: DataFrame, columns, key: str = "path") -> DataFr
     return joined.withColumn("has_prev", F.coalesce(F.col("has_prev"), F.lit(False)))
 
 
-def framewise_displacement(frames: DataFrame, radius: float = 50.0) -> DataFrame:
+def framewise_displacement(frames: DataFrame, radius: float | Column = 50.0) -> DataFrame:
     """``(path, t, fd, fd_recorded)``: summed absolute frame-to-frame change of the six motion values.
 
-    Rotations (radians) count as arc length on a sphere of ``radius`` mm. ``fd`` is NULL at the first
+    Rotations (radians) count as arc length on a sphere of ``radius`` mm, one number or a column of ``frames``. ``fd`` is NULL at the first
     frame, after a missing frame, and when any of the twelve values is missing.
     """
     paired = with_previous_frame(frames, MOTION_COLUMNS)
@@ -58,7 +58,7 @@ def framewise_displacement(frames: DataFrame, radius: float = 50.0) -> DataFrame
 
     trans = change("trans_x") + change("trans_y") + change("trans_z")
     rot = change("rot_x") + change("rot_y") + change("rot_z")
-    return paired.select("path", "t", F.when(F.col("has_prev"), trans + F.lit(float(radius)) * rot).alias("fd"),
+    return paired.select("path", "t", F.when(F.col("has_prev"), trans + (radius if isinstance(radius, Column) else F.lit(float(radius))) * rot).alias("fd"),
                          F.col("framewise_displacement").alias("fd_recorded"))
 
 
@@ -142,18 +142,32 @@ def _design_matrix(rows: pd.DataFrame, t_ids: np.ndarray) -> tuple[np.ndarray, n
 RESIDUAL_SCHEMA = "path string, t int, parcel int, residual double"
 
 
+def least_coefficients(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients of each column of ``y``; where columns of ``x`` depend on each other, the smallest ones.
+
+    Columns are scaled to length 1 to tell dependent ones from small ones. What may be added to the coefficients without
+    changing the fit is then chosen so that they are smallest in the units of ``x``.
+    """
+    norms = np.linalg.norm(x, axis=0)
+    norms[norms == 0] = 1.0
+    left, sizes, right = np.linalg.svd(x / norms, full_matrices=len(x) < x.shape[1])
+    rank = int((sizes > sizes.max(initial=0) * max(x.shape) * np.finfo(float).eps).sum())
+    found = right[:rank].T @ ((left[:, :rank].T @ y) / sizes[:rank, None]) / norms[:, None]
+    free = right[rank:].T / norms[:, None]
+    if free.size:
+        free, _ = np.linalg.qr(free / np.linalg.norm(free, axis=0))
+        found -= free @ (free.T @ found)
+    return found
+
+
 def fitted_residuals(x: np.ndarray, y: np.ndarray, fit_rows: np.ndarray) -> np.ndarray:
     """What least squares on the rows ``fit_rows`` leaves of each column of ``y``.
 
-    Columns of ``x`` are scaled to length 1 first, so that small ones are not taken for dependent. A column
-    of ``y`` with a non-finite value among the fitted rows has no fit and gives NaN; the others keep theirs.
+    A column of ``y`` with a non-finite value among the fitted rows has no fit and gives NaN; the others keep theirs.
     """
-    norms = np.linalg.norm(x[fit_rows], axis=0)
-    scaled = x / np.where(norms > 0, norms, 1.0)
     finite = np.isfinite(y[fit_rows]).all(axis=0)
-    beta, *_ = np.linalg.lstsq(scaled[fit_rows], y[fit_rows][:, finite], rcond=None)
     residuals = np.full(y.shape, np.nan)
-    residuals[:, finite] = y[:, finite] - scaled @ beta
+    residuals[:, finite] = y[:, finite] - x @ least_coefficients(x[fit_rows], y[fit_rows][:, finite])
     return residuals
 
 
@@ -360,6 +374,22 @@ def pair_correlations(series: DataFrame, keys) -> DataFrame:
     return series.select(*keys, *used).groupBy(*keys).applyInPandas(corr, schema)
 
 
+def connectivity_profiles(series: DataFrame) -> DataFrame:
+    """``(path, profile)``: the correlations of :func:`pair_correlations` as one array for each table.
+
+    The pair of parcels a < b stands at ``(b - 1) * (b - 2) / 2 + a - 1``; pairs without a correlation are NaN.
+    """
+    def corr(key, pdf):
+        t_ids, parcels, y = _wide(pdf)
+        r = _pair_corr(y[~np.isin(t_ids, pdf.loc[pdf["censored"], "t"])])
+        whole = np.full((parcels.max(), parcels.max()), np.nan)
+        whole[np.ix_(parcels - 1, parcels - 1)] = r
+        return pd.DataFrame({"path": [key[0]], "profile": [whole[np.tril_indices(len(whole), -1)]]})
+
+    return series.select("path", "t", "parcel", "value", "censored").groupBy("path").applyInPandas(
+        corr, "path string, profile array<double>")
+
+
 def mean_connectivity(pairs: DataFrame) -> DataFrame:
     """Per parcel pair: plain mean of the non-NULL correlations over scans, and how many there were."""
     return pairs.groupBy("parcel_a", "parcel_b").agg(F.avg("r").alias("mean_r"), F.count("r").alias("n_scans"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boldframe.functions import keys
-from boldframe.functions.entities import file_name
+from boldframe.functions.entities import declared_entity, file_name
 from boldframe.operators.cohort import text_rank
 from boldframe.plans.common import DEFAULT_ATLAS, catalog_of, open_study
 from boldframe.sources import catalog as cat
@@ -180,3 +180,17 @@ def entity_paths(spark: SparkSession, tables_dir: str, templates=None) -> DataFr
     full = F.when(built.isNotNull(), F.concat(F.col("_root"), F.lit("/"), built))
     return derivatives.select("path", name.alias("template"), full.alias("built_path"),
                               F.coalesce(full == F.col("path"), F.lit(False)).alias("matches"))
+
+
+# Entities of surface and template files: name, pattern of the value, and its type.
+SURFACE_ENTITIES = (("hemi", "hemi-(L|R)", "text"), ("den", "den-([a-zA-Z0-9]+)", "text"), ("cohort", "cohort-([0-9]+)", "int"))
+
+
+def index_declared_entities(spark: SparkSession, tables_dir: str, declared=SURFACE_ENTITIES) -> DataFrame:
+    """One row for each surface file and declared entity in its name, all entities found in one pass over the listing."""
+    name = file_name("path")
+    values = [F.struct(F.lit(entity).alias("entity"), declared_entity(name, pattern, kind).alias("value"))
+              for entity, pattern, kind in declared]
+    paths = open_study(spark, tables_dir).table("surface_files", "path").distinct()
+    return paths.select("path", F.explode(F.array(*values)).alias("found")).where("found.value is not null").select(
+        "path", "found.entity", "found.value")

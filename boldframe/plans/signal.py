@@ -103,7 +103,7 @@ def smooth_images(spark: SparkSession, tables_dir: str, fwhm_mm: float = SMOOTHI
     return smoothed.join(usable, "image_id").select("path", "t", "voxel", "value")
 
 
-def _marked_table_frames(study: Study) -> DataFrame:
+def marked_table_frames(study: Study) -> DataFrame:
     """Parcel-table rows, with ``censored`` set on frames that the scan's outlier table censors."""
     lines = study.table("tsv_lines", "path", "line_no", "line")
     values = tsv.parcel_values(tsv.parcel_table_lines(lines))
@@ -118,7 +118,7 @@ def _marked_table_frames(study: Study) -> DataFrame:
 
 def parcel_connectivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parcel-pair correlations of each precomputed parcel table over its uncensored frames; NULL if it has fewer than two."""
-    return signal.pair_correlations(_marked_table_frames(open_study(spark, tables_dir)), ["path"])
+    return signal.pair_correlations(marked_table_frames(open_study(spark, tables_dir)), ["path"])
 
 
 def connectivity_of_passing_scans(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATLAS) -> DataFrame:

@@ -21,12 +21,12 @@ def clean_body(body: str | Column = "body") -> Column:
 def json_ok(body: Column) -> Column:
     """Whether the text is one well-formed JSON value and nothing else.
 
-    Spark reads the first value of a text and ignores what follows it. So the body is put inside an object
-    with a second field, which is found only if the body ends where its value ends.
+    Spark reads the first value of a text and ignores what follows it. So the body is put into an array with one more
+    element: there are exactly two only if the body is one value.
     """
-    whole = F.concat(F.lit('{"body":'), body, F.lit(',"end of body":true}'))
-    read = F.from_json(whole, "body string, `end of body` boolean", {"allowSingleQuotes": "false"})
-    return F.coalesce(read["end of body"], F.lit(False))
+    whole = F.concat(F.lit("["), body, F.lit(",0]"))
+    read = F.from_json(whole, "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(read) == 2, F.lit(False))
 
 
 def number_field(body: Column, field: str) -> Column:

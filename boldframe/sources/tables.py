@@ -6,6 +6,7 @@ filters written against these frames reach the scan as pushed predicates.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ STUDY_TABLES = {
     "atlas_voxels": ("atlas", "voxel", "label"),
     "atlas_labels": ("atlas", "parcel_index", "label"),
     "subject_requests": ("line_no", "line"),
+    "image_files": ("path", "content"),
+    "surface_files": ("path", "size_bytes", "modified_at"),
 }
 
 
@@ -59,14 +62,20 @@ class Study:
     @property
     def grid(self) -> tuple[int, int, int]:
         if self.atlas_grid is None:
-            labels = self.table("image_headers", "path", "dims").where(
-                F.col("path").rlike(r"/atlases/atlas-[^/]+/[^/]*_dseg\.nii(\.gz)?$"))
-            found = labels.select("dims").distinct().take(2)
-            if len(found) != 1:
-                raise ValueError("atlas label images have no header or different grids; give atlas_grid")
-            self.atlas_grid = tuple(int(d) for d in found[0]["dims"])
+            self.atlas_grid = self._grid_of_labels(r"/atlases/atlas-[^/]+/[^/]*_dseg\.nii(\.gz)?$")
         return self.atlas_grid
 
+    def grid_of(self, atlas: str) -> tuple[int, int, int]:
+        """The grid of one atlas, whatever grids others have."""
+        return self.atlas_grid or self._grid_of_labels(rf"/atlases/atlas-{re.escape(atlas)}/[^/]*_dseg\.nii(\.gz)?$")
+
+    def _grid_of_labels(self, paths: str) -> tuple[int, int, int]:
+        labels = self.table("image_headers", "path", "dims").where(F.col("path").rlike(paths))
+        found = labels.select("dims").distinct().take(2)
+        if len(found) != 1:
+            raise ValueError("atlas label images have no header or different grids; give atlas_grid")
+        return tuple(int(d) for d in found[0]["dims"])
+
     @property
     def n_voxels(self) -> int:
         nx, ny, nz = self.grid
