@@ -2,17 +2,17 @@
 
 Subjects are chosen by an explicit request file or by an inclusive range in text order. Both check
 the chosen IDs against the subjects that exist and against outputs already written, with semi and
-anti joins rather than per-subject lookups. Positions in text order come from a distributed sort
-and ``zipWithIndex``, so no single task ever holds the whole subject list.
+anti joins rather than per-subject lookups. Positions in text order come from sorted ranges, so no
+single task ever holds the whole subject list.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from boldframe.functions.keys import strip_non_alnum, trim_blanks
+from boldframe.operators.ranking import with_ranks
 
 
 class SelectionError(ValueError):
@@ -20,15 +20,8 @@ class SelectionError(ValueError):
 
 
 def text_rank(df: DataFrame, column: str, rank_name: str = "rank") -> DataFrame:
-    """``df`` with a 1-based position of ``column`` in binary text order.
-
-    The rows are range-partitioned and sorted by Spark, and ``zipWithIndex`` numbers them with one
-    small job that counts rows per partition; values must be distinct.
-    """
-    ordered = df.orderBy(F.col(column).cast("binary"))
-    schema = StructType([*ordered.schema.fields, StructField(rank_name, IntegerType(), False)])
-    numbered = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return df.sparkSession.createDataFrame(numbered, schema)
+    """``df`` with a 1-based position of ``column`` in binary text order; values must be distinct."""
+    return with_ranks(df, column, name=rank_name).withColumn(rank_name, F.col(rank_name).cast("int"))
 
 
 def requested_ids(requests: DataFrame) -> DataFrame:

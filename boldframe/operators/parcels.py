@@ -239,12 +239,12 @@ def keyed_voxels(voxels: DataFrame, headers: DataFrame) -> tuple[DataFrame, Data
 def usable_ids(by_id: DataFrame, headers: DataFrame, keys: DataFrame, grid) -> DataFrame:
     """``(image_id, path)`` of images on ``grid`` whose voxel rows hold every promised ``(t, voxel)``.
 
-    One row per image, marked for broadcast when a count shows it is small.
+    One row per image, stored so that the voxels are counted once, and marked for broadcast when a count shows it is small.
     """
     nx, ny, nz = grid
     counts = voxel_frame_counts(by_id, nx * ny * nz, key="image_id")
     integrity = image_integrity(headers.join(keys, "path"), None, grid, counts=counts, key="image_id")
-    return broadcast_if_small(integrity.where(F.col("status") == "ok").select("image_id", "path"))
+    return broadcast_if_small(materialize(integrity.where(F.col("status") == "ok").select("image_id", "path"), "usable-images"))
 
 
 def usable_images(voxels: DataFrame, headers: DataFrame, grid) -> DataFrame:

@@ -67,18 +67,18 @@ def dvars(voxels: DataFrame, brain: DataFrame, key: str = "path") -> DataFrame:
 
     ``brain`` holds the voxel indexes to use (a bounded atlas mask, broadcast). Only voxels whose two
     values are finite count; the result is NULL at the first frame, after a missing frame, or when
-    no voxel qualifies. Every frame present in the voxel rows gets a row. The lag window is the one
-    shuffle of voxel rows, partitioned by image and voxel.
+    no voxel qualifies. Every frame present in the voxel rows gets a row. The lag window, partitioned by
+    image and voxel, shuffles brain voxels only.
     """
-    mask = F.broadcast(brain.select("voxel").distinct().withColumn("_brain", F.lit(True)))
+    mask = F.broadcast(brain.select("voxel").distinct())
     w = Window.partitionBy(key, "voxel").orderBy("t")
-    marked = voxels.select(key, "t", "voxel", "value").join(mask, "voxel", "left")
+    inside = voxels.select(key, "t", "voxel", "value").join(mask, "voxel")
     prev_v = F.lag("value").over(w)
     prev_t = F.lag("t").over(w)
-    diff = F.when(F.coalesce(F.col("_brain"), F.lit(False)) & (prev_t == F.col("t") - 1) & finite("value")
-                  & finite(prev_v), F.col("value") - prev_v)
-    steps = marked.select(key, "t", diff.alias("_d"))
-    return steps.groupBy(key, "t").agg(F.sqrt(F.avg(F.col("_d") * F.col("_d"))).alias("dvars"))
+    diff = F.when((prev_t == F.col("t") - 1) & finite("value") & finite(prev_v), F.col("value") - prev_v)
+    changes = inside.select(key, "t", diff.alias("_d")).groupBy(key, "t").agg(
+        F.sqrt(F.avg(F.col("_d") * F.col("_d"))).alias("dvars"))
+    return voxels.select(key, "t").distinct().join(changes, [key, "t"], "left")
 
 
 def confound_design(frames: DataFrame, signals=BASE_SIGNALS) -> DataFrame:
@@ -208,15 +208,66 @@ def fourier_band_mask(n: int, tr: float, low: float, high: float) -> np.ndarray:
     return (freq >= low) & (freq <= high)
 
 
+def butterworth_band(tr: float, low: float, high: float, order: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Numerator and denominator of a digital Butterworth band-pass for one sample every ``tr`` seconds."""
+    # A band that reaches beyond half the sampling rate ends there.
+    ends = 2 / tr * np.tan(np.pi * np.minimum([low * tr, high * tr], [0.49, 0.499]))
+    width, centre = ends[1] - ends[0], ends[0] * ends[1]
+    # The low-pass filter's poles on the unit circle, moved to the band, then to the digital plane.
+    poles = np.exp(1j * np.pi * (2 * np.arange(order) + order + 1) / (2 * order)) * width / 2
+    root = np.sqrt(poles ** 2 - centre)
+    poles = np.concatenate([poles + root, poles - root]) * tr / 2
+    numerator = np.poly([1.0] * order + [-1.0] * order)
+    denominator = np.real(np.poly((1 + poles) / (1 - poles)))
+    turn = np.exp(-2j * np.arctan(np.sqrt(centre) * tr / 2) * np.arange(2 * order + 1))
+    return numerator / np.abs(numerator @ turn / (denominator @ turn)), denominator
+
+
+def filtered_once(numerator: np.ndarray, denominator: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The recursive filter along the rows of ``y``, started as if the first row had lasted forever."""
+    size = len(denominator) - 1
+    step = np.eye(size, k=1)
+    step[:, 0] -= denominator[1:]
+    state = np.linalg.solve(np.eye(size) - step, numerator[1:] - denominator[1:] * numerator[0])[:, None] * y[0]
+    out = np.empty_like(y)
+    for t, row in enumerate(y):
+        out[t] = numerator[0] * row + state[0]
+        state = np.vstack([state[1:], np.zeros_like(row)]) + numerator[1:, None] * row - denominator[1:, None] * out[t]
+    return out
+
+
+def butterworth_filter(y: np.ndarray, tr: float, low: float, high: float) -> np.ndarray:
+    """Rows of ``y`` filtered forwards and backwards, so that nothing shifts in time.
+
+    Both ends are continued by their mirror image through the end point, as far as the series is long but at most one
+    period of ``low``.
+    """
+    numerator, denominator = butterworth_band(tr, low, high)
+    more = min(len(y) - 1, math.ceil(1 / (low * tr)))
+    extended = np.concatenate([2 * y[0] - y[more:0:-1], y, 2 * y[-1] - y[-2:-more - 2:-1]]) if more else y
+    for _ in range(2):
+        extended = filtered_once(numerator, denominator, extended)[::-1]
+    return extended[more:more + len(y)]
+
+
+def fourier_filter(y: np.ndarray, tr: float, low: float, high: float) -> np.ndarray:
+    """Rows of ``y`` without any Fourier component outside the band."""
+    mask = fourier_band_mask(len(y), tr, low, high)
+    return np.real(np.fft.ifft(np.fft.fft(y, axis=0) * mask[:, None], axis=0))
+
+
+BAND_FILTERS = {"fourier": fourier_filter, "butterworth": butterworth_filter}
 BAND_SCHEMA = "path string, t int, parcel int, value double"
 
 
-def bandpass(series: DataFrame, tr: DataFrame, low: float = 0.009, high: float = 0.08) -> DataFrame:
-    """Each ``(path, parcel)`` series with every Fourier component outside ``[low, high]`` Hz removed.
+def bandpass(series: DataFrame, tr: DataFrame, low: float = 0.009, high: float = 0.08, method: str = "fourier") -> DataFrame:
+    """Each ``(path, parcel)`` series with frequencies outside ``[low, high]`` Hz removed.
 
-    ``tr`` is ``(path, tr_seconds)``. The series of one image are filtered together as one frames ×
-    parcels matrix; frames are taken in time order and their spacing is the repetition time.
+    ``method`` is `fourier` (a sharp cut) or `butterworth` (second order, without a shift in time). ``tr`` is
+    ``(path, tr_seconds)``. The series of one image are filtered together as one frames × parcels matrix; frames are
+    taken in time order and their spacing is the repetition time.
     """
+    band_filter = BAND_FILTERS[method]
     out_cols = {"path": object, "t": "int32", "parcel": "int32", "value": "float64"}
 
     def filt(key, pdf):
@@ -224,9 +275,7 @@ def bandpass(series: DataFrame, tr: DataFrame, low: float = 0.009, high: float =
         t_ids, parcels, y = _wide(pdf)
         if rep is None or not np.isfinite(rep) or rep <= 0 or len(t_ids) == 0:
             return _empty(out_cols)
-        mask = fourier_band_mask(len(t_ids), float(rep), low, high)
-        filtered = np.real(np.fft.ifft(np.fft.fft(y, axis=0) * mask[:, None], axis=0))
-        return _long(key[0], t_ids, parcels, filtered, "value")
+        return _long(key[0], t_ids, parcels, band_filter(y, float(rep), low, high), "value")
 
     joined = series.select("path", "t", "parcel", "value").join(tr.select("path", "tr_seconds"), "path")
     return joined.groupBy("path").applyInPandas(filt, BAND_SCHEMA)
@@ -411,13 +460,14 @@ def interpolate_rows(values: np.ndarray, censored: np.ndarray) -> np.ndarray:
 
 
 def clean_voxel_blocks(voxels: DataFrame, design: DataFrame, tr: DataFrame, block_size: int, n_voxels: int,
-                       fd_max: float = 0.2, low: float = 0.009, high: float = 0.08, key: str = "path") -> DataFrame:
+                       fd_max: float = 0.2, low: float = 0.009, high: float = 0.08, key: str = "path",
+                       method: str = "butterworth") -> DataFrame:
     """Denoise voxel series block by block: censor, interpolate, band-pass, then regress the design.
 
     ``voxels`` is ``(<key>, t, voxel, value)``; ``design`` is ``(<key>, t, design, fd)``; ``tr`` is
     ``(<key>, tr_seconds)``, where ``key`` identifies the image. Frames with ``fd`` above ``fd_max`` are censored; censored frames of the
-    signal and of the design are filled by linear interpolation so that the Fourier band-pass sees
-    an evenly sampled series; both are filtered with the same band; the design (with an intercept)
+    signal and of the design are filled by linear interpolation so that the band-pass (see
+    :func:`bandpass` for ``method``) sees an evenly sampled series; both are filtered alike; the design (with an intercept)
     is fitted on kept frames by minimum-norm least squares; residuals of kept frames are returned.
     Groups are one image's voxels in blocks of ``block_size``, so a task holds frames × block_size
     values however large the grid, and the small design is copied to each block of its image.
@@ -442,9 +492,7 @@ def clean_voxel_blocks(voxels: DataFrame, design: DataFrame, tr: DataFrame, bloc
         xi = interpolate_rows(np.where(np.isfinite(x), x, 0.0), censored)
         yi = interpolate_rows(yv, censored)
         if np.isfinite(rep) and rep > 0:
-            mask = fourier_band_mask(len(t_ids), rep, low, high)
-            yi = np.real(np.fft.ifft(np.fft.fft(yi, axis=0) * mask[:, None], axis=0))
-            xi = np.real(np.fft.ifft(np.fft.fft(xi, axis=0) * mask[:, None], axis=0))
+            yi, xi = (BAND_FILTERS[method](values, rep, low, high) for values in (yi, xi))
         xi = np.column_stack([np.ones(len(t_ids)), xi])
         resid = fitted_residuals(xi, yi, ~censored)
         resid[:, ~inside] = np.nan

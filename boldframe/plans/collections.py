@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from boldframe.operators import parcels, quality
+from boldframe.operators.ranking import with_ranks
 from boldframe.plans import common
 from boldframe.plans.common import DEFAULT_ATLAS, SCAN_KEY, open_study
 from boldframe.plans.files import count_selected_inputs, require_inputs
@@ -28,7 +29,7 @@ SCAN_SORT = ("subject", "session", "run", "t", "parcel")
 
 @dataclass
 class CollectionRun:
-    """Stored collections of one run, with status rows and kept/total counts."""
+    """Stored tables of one run: both collections, status rows and kept/total counts."""
 
     unfiltered: DataFrame
     filtered: DataFrame
@@ -70,7 +71,8 @@ def collect_preprocessed_run(study: Study, atlas: str = DEFAULT_ATLAS, fd_max: f
     dropped = (verdicts.where(~F.col("passed")).join(scans, SCAN_KEY)
                .select(*SCAN_KEY, "path", F.lit("quality").alias("stage"), F.col("reason")))
     status = _rejections(scans, integrity).unionByName(dropped)
-    return CollectionRun(unfiltered, filtered, status, _report("preproc", unfiltered, filtered))
+    return CollectionRun(unfiltered, filtered, materialize(status, "preproc-status"),
+                         materialize(_report("preproc", unfiltered, filtered), "preproc-report"))
 
 
 def collect_preprocessed(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATLAS, fd_max: float = 0.5,
@@ -140,7 +142,8 @@ def collect_denoised_run(study: Study, atlas: str = DEFAULT_ATLAS, max_share: fl
                                coll.SCAN_COLLECTION, SCAN_SORT)
         dropped = failed.join(scans, SCAN_KEY).select(*SCAN_KEY, "path", F.lit("quality").alias("stage"), "reason")
         status = dropped if rejected is None else rejected.unionByName(dropped)
-        runs[product] = CollectionRun(unfiltered, filtered, status, _report(product, unfiltered, filtered))
+        runs[product] = CollectionRun(unfiltered, filtered, materialize(status, f"denoised-{product}-status"),
+                                      materialize(_report(product, unfiltered, filtered), f"denoised-{product}-report"))
     return runs
 
 
@@ -190,47 +193,60 @@ class CacheRefresh:
     recomputed: DataFrame
 
 
+CACHE_KEY = [*SCAN_KEY, "path", "atlas"]
+FINGERPRINT = [*SCAN_KEY, "path", "size_bytes", "modified_at", "atlas", "atlas_content"]
+CHUNK_SCANS = 5_000
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """Row count and digest of each cached scan; the digest changes with any value, not with the order of rows."""
+    return rows.groupBy(*CACHE_KEY).agg(F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64("t", "parcel", "value")).alias("digest"))
+
+
+def _add_to_cache(out: str, rows: DataFrame, scans: DataFrame) -> None:
+    """Append the rows of ``scans`` to a cache, then their fingerprints, which make them count as finished.
+
+    Digests are taken from the stored rows. Scans without rows (rejected images) are fingerprinted too, so that they are
+    not decoded again.
+    """
+    coll.write_collection(rows.select(*coll.CACHE_ROWS.fieldNames()), f"{out}/rows", sort_by=SCAN_SORT, mode="append")
+    stored = common.near_paths(rows.sparkSession.read.schema(coll.CACHE_ROWS).parquet(f"{out}/rows"), scans)
+    finished = scans.join(_digests(stored), CACHE_KEY, "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
+    finished.select(*coll.CACHE_SCANS.fieldNames()).write.mode("append").parquet(f"{out}/scans")
+
+
 def refresh_cache_run(study: Study, cache_root: str, previous: str | None = None, atlas: str = DEFAULT_ATLAS,
-                      no_cache: bool = False) -> CacheRefresh:
+                      no_cache: bool = False, chunk_scans: int = CHUNK_SCANS) -> CacheRefresh:
     """Rebuild the unfiltered collection, recomputing only new or changed images.
 
     An image is unchanged when its path, size, modification time and the atlas (its name and its
-    labels) match a stored fingerprint, and the stored rows of that scan are complete (their count equals the count
-    recorded with the fingerprint). The fingerprint table is written only after the rows, so a run
-    stopped part way leaves nothing that a later run would trust. Inputs no longer listed are
-    dropped. ``no_cache`` recomputes everything and still writes a fresh cache.
+    labels) match a stored fingerprint, and the stored rows of that scan still have the digest recorded
+    with it. Images are reduced in chunks of neighbouring paths, each finished by its fingerprints. ``previous``
+    may be the folder of a run that was stopped: its finished chunks are reused, and rows of an unfinished one
+    are not trusted. Inputs no longer listed are dropped. ``no_cache`` recomputes everything and still writes a
+    fresh cache.
     """
     spark = study.spark
     parcels.require_valid_atlases(study.table("atlas_voxels", "atlas", "voxel", "label"), [atlas])
     listing = study.table("dataset_files", "path", "size_bytes", "modified_at").dropDuplicates(["path"])
-    scans = (common.preset_scans(study, "preproc_image", atlas).join(listing, "path")
-             .withColumn("atlas", F.lit(atlas)).withColumn("atlas_content", F.lit(_atlas_content(study, atlas))))
-    fingerprint = [*SCAN_KEY, "path", "size_bytes", "modified_at", "atlas", "atlas_content"]
-    prev_rows, prev_scans = _read_previous(spark, previous)
-    if no_cache:
-        reusable = spark.createDataFrame([], scans.select(*fingerprint).schema)
-    else:
-        stored_counts = prev_rows.groupBy(*SCAN_KEY, "path", "atlas").agg(F.count("*").alias("_n"))
-        complete = (prev_scans.join(stored_counts, [*SCAN_KEY, "path", "atlas"], "left")
-                    .where(F.coalesce(F.col("_n"), F.lit(0)) == F.col("n_rows")).select(*fingerprint, "n_rows"))
-        reusable = scans.join(complete, fingerprint, "left_semi").select(*fingerprint)
-    reused = prev_rows.join(reusable.select(*SCAN_KEY, "path", "atlas"), [*SCAN_KEY, "path", "atlas"], "left_semi")
-    todo = materialize(scans.join(reusable, fingerprint, "left_anti"), "cache-todo")
-    if todo.isEmpty():
-        fresh = spark.createDataFrame([], coll.CACHE_ROWS)
-    else:
-        means = common.parcel_series(study, atlas, paths=todo)
-        fresh = means.join(todo.select(*SCAN_KEY, "path"), "path").select(*coll.CACHE_ROWS.fieldNames())
+    scans = materialize(common.preset_scans(study, "preproc_image", atlas).join(listing, "path")
+                        .withColumn("atlas", F.lit(atlas)).withColumn("atlas_content", F.lit(_atlas_content(study, atlas))),
+                        "cache-scans")
+    prev_rows, prev_scans = _read_previous(spark, None if no_cache else previous)
+    intact = _digests(prev_rows).withColumnsRenamed({"n_rows": "_n", "digest": "_digest"})
+    complete = prev_scans.join(intact, CACHE_KEY, "left").where(
+        (F.coalesce("_n", F.lit(0)) == F.col("n_rows")) & F.col("digest").eqNullSafe(F.col("_digest")))
+    reusable = materialize(scans.join(complete, FINGERPRINT, "left_semi"), "cache-reused")
+    todo = with_ranks(scans.join(reusable, FINGERPRINT, "left_anti"), "path")
+
     out = f"{cache_root.rstrip('/')}/cache-{uuid.uuid4().hex[:12]}"
-    coll.write_collection(reused.select(*coll.CACHE_ROWS.fieldNames()).unionByName(fresh), f"{out}/rows",
-                          sort_by=SCAN_SORT)
-    rows = spark.read.schema(coll.CACHE_ROWS).parquet(f"{out}/rows")
-    counts = rows.groupBy(*SCAN_KEY, "path", "atlas").agg(F.count("*").alias("n_rows"))
-    # Rejected images are fingerprinted too (with no rows), so they are not decoded again.
-    (scans.join(counts, [*SCAN_KEY, "path", "atlas"], "left")
-     .withColumn("n_rows", F.coalesce(F.col("n_rows"), F.lit(0)))
-     .select(*coll.CACHE_SCANS.fieldNames()).write.mode("errorifexists").parquet(f"{out}/scans"))
-    return CacheRefresh(out, rows, reusable.select(*SCAN_KEY), todo.select(*SCAN_KEY))
+    _add_to_cache(out, prev_rows.join(reusable, CACHE_KEY, "left_semi"), reusable)
+    for first in range(0, todo.count(), chunk_scans):
+        chunk = materialize(todo.where(F.col("rank").between(first + 1, first + chunk_scans)).drop("rank"), "cache-chunk")
+        means = common.parcel_series(study, atlas, paths=chunk)
+        _add_to_cache(out, means.join(chunk.select(*SCAN_KEY, "path"), "path"), chunk)
+    return CacheRefresh(out, spark.read.schema(coll.CACHE_ROWS).parquet(f"{out}/rows"), reusable.select(*SCAN_KEY),
+                        todo.select(*SCAN_KEY))
 
 
 def refresh_collection_cache(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATLAS) -> DataFrame:

@@ -17,6 +17,8 @@ from boldframe.sources.tables import Study
 
 DEFAULT_ATLAS = "Coarse16"
 SCAN_KEY = ["subject", "session", "run"]
+# As many values as Spark hands to a Parquet scan one by one.
+FEW_PATHS = 10
 
 
 def open_study(spark: SparkSession, tables_dir: str) -> Study:
@@ -93,13 +95,26 @@ def preproc_scan_keys(study: Study) -> DataFrame:
     return preset_scans(study, "preproc_image").select(*SCAN_KEY)
 
 
+def near_paths(table: DataFrame, paths: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose path may be among ``paths``, by a filter that reaches the file scan.
+
+    A few paths are named one by one, more give their range in text order. Tables keep an image's rows together, so the
+    scan skips all row groups that hold other images only; a join picks the exact rows afterwards.
+    """
+    few = [row.path for row in paths.select("path").distinct().limit(FEW_PATHS + 1).collect()]
+    if len(few) <= FEW_PATHS:
+        return table.where(F.col("path").isin(few))
+    first, last = paths.agg(F.min("path"), F.max("path")).first()
+    return table.where(F.col("path").between(first, last))
+
+
 def parcel_series(study: Study, atlases=DEFAULT_ATLAS, with_status: bool = False, paths: DataFrame | None = None):
     """Parcel means ``(path, t, atlas, parcel, value)`` of usable images, optionally limited to ``paths``."""
     voxels = study.table("voxel_values", "path", "t", "voxel", "value")
     headers = study.table("image_headers", "path", "dims")
     if paths is not None:
-        # Only the headers are narrowed: the parcellation joins voxel rows to the ids of these
-        # images, which selects the voxels without a second join.
+        # The parcellation joins voxel rows to the ids of these images, which selects the voxels without a second join.
+        voxels = near_paths(voxels, paths)
         headers = headers.join(paths.select("path"), "path", "left_semi")
     return parcels.parcellate(voxels, headers, study.table("atlas_voxels", "atlas", "voxel", "label"), atlases,
                               study.grid, with_status=with_status)
\ No newline at end of file

@@ -79,12 +79,12 @@ def regress_confounds(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT
 
 
 def bandpass_filter(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATLAS, low: float = BAND_LOW_HZ,
-                    high: float = BAND_HIGH_HZ) -> DataFrame:
+                    high: float = BAND_HIGH_HZ, method: str = "fourier") -> DataFrame:
     """Parcel series of preprocessed images with every component outside the band removed."""
     study = open_study(spark, tables_dir)
     images = _preproc_images(study)
     series = common.parcel_series(study, atlas, paths=images).select("path", "t", "parcel", "value")
-    return signal.bandpass(series, images.select("path", "tr_seconds"), low, high)
+    return signal.bandpass(series, images.select("path", "tr_seconds"), low, high, method)
 
 
 def smooth_images(spark: SparkSession, tables_dir: str, fwhm_mm: float = SMOOTHING_FWHM_MM) -> DataFrame:
@@ -160,7 +160,7 @@ def interpolate_censored_frames(spark: SparkSession, tables_dir: str, fd_max: fl
 
 def denoise_scans(spark: SparkSession, tables_dir: str, atlases=DENOISE_ATLASES, fd_max: float = CENSOR_FD_MAX,
                   low: float = BAND_LOW_HZ, high: float = BAND_HIGH_HZ, fwhm_mm: float = SMOOTHING_FWHM_MM,
-                  block_size: int = VOXEL_BLOCK) -> DataFrame:
+                  block_size: int = VOXEL_BLOCK, method: str = "butterworth") -> DataFrame:
     """Full denoising of usable preprocessed images, ending in parcel-pair correlations per atlas.
 
     Censoring (displacement above ``fd_max``), interpolation of censored frames, band-pass of
@@ -180,7 +180,7 @@ def denoise_scans(spark: SparkSession, tables_dir: str, atlases=DENOISE_ATLASES,
     design = _image_design(study, images).join(small_keys, "path").drop("path")
     tr = images.join(small_keys, "path").select("image_id", "tr_seconds")
     cleaned = signal.clean_voxel_blocks(by_id, design, tr, block_size, study.n_voxels, fd_max, low, high,
-                                        key="image_id")
+                                        key="image_id", method=method)
     sizes = headers.join(small_keys, "path").select("image_id", "voxel_mm")
     smoothed = signal.smooth_frames(cleaned, sizes, study.grid, fwhm_mm, key="image_id")
     atlas_voxels = study.table("atlas_voxels", "atlas", "voxel", "label")

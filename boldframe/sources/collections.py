@@ -35,8 +35,8 @@ CACHE_ROWS = StructType([
 CACHE_SCANS = StructType([
     StructField("subject", StringType()), StructField("session", StringType()), StructField("run", IntegerType()),
     StructField("path", StringType()), StructField("size_bytes", LongType()),
-    StructField("modified_at", TimestampType()), StructField("n_rows", LongType()), StructField("atlas", StringType()),
-    StructField("atlas_content", StringType()),
+    StructField("modified_at", TimestampType()), StructField("n_rows", LongType()), StructField("digest", LongType()),
+    StructField("atlas", StringType()), StructField("atlas_content", StringType()),
 ])
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from pyspark.sql.utils import AnalysisException
 
 from boldframe.operators import parcels
+from boldframe.plans.common import near_paths
 from boldframe.session import job_dir
 from boldframe.sources import catalog as cat
 from boldframe.sources.tables import Study, table_path
@@ -81,7 +82,7 @@ def batch_processor(study: Study, targets: StreamTargets, atlas: str):
         # Read this batch's paths back from storage: a plain table, cheap to join to the voxels.
         new = spark.read.schema("path string, batch bigint").parquet(targets.seen) \
             .where(F.col("batch") == batch_id).select("path")
-        voxels = study.table("voxel_values", "path", "t", "voxel", "value").join(new, "path", "left_semi")
+        voxels = near_paths(study.table("voxel_values", "path", "t", "voxel", "value"), new).join(new, "path", "left_semi")
         headers = study.table("image_headers", "path", "dims").join(new, "path", "left_semi")
         means, integrity = parcels.parcellate(voxels, headers, atlas_voxels, atlas, study.grid, with_status=True)
         write_batch_partition(means.select("path", "t", "parcel", "value"), targets.rows, batch_id)

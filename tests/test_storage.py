@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from boldframe.plans import collections, common
@@ -73,6 +74,75 @@ def test_cache_refresh_reuses_unchanged_and_recomputes_changed(spark):
     assert_same_rows(_rows(fourth.rows, columns), _rows(first.rows, columns))
 
 
+def test_a_stopped_refresh_goes_on_where_it_was(spark, monkeypatch):
+    study = common.open_study(spark, tables_dir("sf0.01"))
+    root = tempfile.mkdtemp(prefix="cache-")
+    whole = collections.refresh_cache_run(study, root)
+    n_scans = whole.recomputed.count()
+    series, calls = common.parcel_series, []
+
+    def stopping(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return series(*args, **kwargs)
+
+    monkeypatch.setattr(common, "parcel_series", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        collections.refresh_cache_run(study, os.path.join(root, "stopped"), chunk_scans=2)
+    monkeypatch.setattr(common, "parcel_series", series)
+    stopped, = os.listdir(os.path.join(root, "stopped"))
+    after = collections.refresh_cache_run(study, root, os.path.join(root, "stopped", stopped), chunk_scans=2)
+    assert (after.reused.count(), after.recomputed.count()) == (4, n_scans - 4)
+    columns = coll.CACHE_ROWS.fieldNames()
+    assert_same_rows(_rows(after.rows, columns), _rows(whole.rows, columns))
+
+
+def test_a_changed_stored_value_is_noticed(spark):
+    study = common.open_study(spark, tables_dir("sf0.01"))
+    root = tempfile.mkdtemp(prefix="cache-")
+    first = collections.refresh_cache_run(study, root)
+    victim = first.rows.agg(F.min("path")).first()[0]
+    spoilt = os.path.join(root, "spoilt")
+    shutil.copytree(os.path.join(first.path, "scans"), os.path.join(spoilt, "scans"))
+    is_victim = (F.col("path") == victim) & (F.col("t") == 0) & (F.col("parcel") == 1)
+    coll.write_collection(first.rows.withColumn("value", F.when(is_victim, F.col("value") + 1).otherwise(F.col("value"))),
+                          os.path.join(spoilt, "rows"))
+    second = collections.refresh_cache_run(study, root, spoilt)
+    assert second.recomputed.count() == 1
+    columns = coll.CACHE_ROWS.fieldNames()
+    assert_same_rows(_rows(second.rows, columns), _rows(first.rows, columns))
+
+
+def test_one_changed_image_reads_its_own_voxels(spark):
+    study = common.open_study(spark, tables_dir("sf0.01"))
+    images = study.table("image_headers", "path").orderBy("path")
+    voxels = study.table("voxel_values", "path", "t")
+
+    def plan(paths):
+        return common.near_paths(voxels, paths)._jdf.queryExecution().toString()
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    try:
+        one = images.limit(1)
+        assert f"PushedFilters: [IsNotNull(path), EqualTo(path,{one.first().path})]" in plan(one)
+        first, last = images.agg(F.min("path"), F.max("path")).first()
+        assert f"GreaterThanOrEqual(path,{first}), LessThanOrEqual(path,{last})" in plan(images)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert common.near_paths(voxels, images.limit(0)).count() == 0
+
+
+def test_reasons_and_counts_are_stored_beside_the_collections(spark):
+    study = common.open_study(spark, tables_dir("sf0.01"))
+    for run in (collections.collect_preprocessed_run(study), *collections.collect_denoised_run(study).values()):
+        assert run.status.inputFiles() and run.report.inputFiles()
+        (_, kept, total), = run.report.collect()
+        scans = ["subject", "session", "run"]
+        assert (kept, total) == tuple(rows.select(*scans).distinct().count() for rows in (run.filtered, run.unfiltered))
+        assert run.status.where("stage = 'quality'").join(run.unfiltered.select(*scans).distinct(), scans).count() == total - kept
+
+
 def _split_listing(folder: str, parts: int) -> str:
     table = pq.read_table(os.path.join(folder, "dataset_files.parquet"))
     out = tempfile.mkdtemp(prefix="listing-")
