@@ -10,11 +10,8 @@ among the pieces of their length.
 from __future__ import annotations
 
 import os
-import re
-import sys
 import zlib
 from collections.abc import Iterator
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -23,66 +20,18 @@ from pyspark.sql import functions as F
 
 from boldframe.llm.batches import text_slices
 from boldframe.llm.columns import corpus_table
+from boldframe.llm.word_tokens import word_tokens
 from boldframe.session import materialize
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 800_000
 RANK_GROUP = 250_000
-
-# Latin letters, then ASCII signs other than the apostrophe: two tokens groups that need no normalizing but lower case.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")
+SLICE_BYTES = 1 << 19
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordEncoder:
-    """Token ids of blank-separated words, as little-endian bytes; the first ``CACHED_WORDS`` words are remembered.
-
-    The tokenizer must lower-case its input and treat blanks as borders between tokens.
-    """
-
-    def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.full = Tokenizer.from_file(tokenizer_file)
-        self.plain = Tokenizer(self.full.model)
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {"": b""}
-
-    @staticmethod
-    def _ids(tokenizer, words: list[str]) -> dict[str, bytes]:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: np.array(one.ids, "<u4").tobytes() for word, one in zip(words, found)}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split).difference(self.known)
-        parts = {word: match.groups() for word in new if (match := PLAIN_WORD.fullmatch(word))}
-        stems = {stem.lower() for pair in parts.values() for stem in pair}.difference(self.known)
-        ids = self._ids(self.plain, list(stems)) | self._ids(self.full, list(new.difference(parts)))
-        for word, pair in parts.items():
-            ids[word] = b"".join(ids[stem] if stem in ids else self.known[stem] for stem in map(str.lower, pair))
-        if len(self.known) < CACHED_WORDS:
-            self.known.update(ids)
-            ids = self.known
-        elif ids:
-            ids = {word: ids[word] if word in ids else self.known[word] for word in set().union(*split)}
-        else:
-            ids = self.known
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
-
-
-def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of this Python worker: Spark reuses workers, so words that one task encoded serve the next."""
-    kept = vars(sys.modules.setdefault("_word_encoders", ModuleType("_word_encoders")))
-    if tokenizer_file not in kept:
-        kept[tokenizer_file] = WordEncoder(tokenizer_file)
-    return kept[tokenizer_file]
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Pieces of at most ``max_tokens`` tokens of each document's ids, ``end_id`` last, with their CRC-32.
 
@@ -90,13 +39,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUENC
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
+        tokens = word_tokens(tokenizer_file)
         closing = np.array([end_id], "<u4").tobytes()
-        for batch in text_slices(batches):
-            ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
+            ids, borders = tokens.encode(batch.column("text"))
             rows = []
-            for doc_id, data in zip(batch.column("doc_id").to_pylist(), ids):
-                data += closing
+            for doc_id, start, end in zip(batch.column("doc_id").to_pylist(), borders, borders[1:]):
+                data = ids[start:end].tobytes() + closing
                 for piece, start in enumerate(range(0, len(data), 4 * max_tokens)):
                     part = data[start:start + 4 * max_tokens]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, zlib.crc32(part)))
