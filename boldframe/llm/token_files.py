@@ -25,6 +25,8 @@ from boldframe.session import job_dir
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 SEGMENT_BYTES = 1 << 19
+# Segments are large values, of which Spark holds a whole row group at a time.
+ROW_GROUP_BYTES = 1 << 24
 
 # ``part`` numbers the files in order, ``first`` counts the ids before a segment in its file, and ``doc_tokens`` those
 # of each document, the end id included. The binary columns are little-endian: 64-bit words, 32-bit escaped ids, and
@@ -67,7 +69,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                         ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),
                         *((name, pa.binary()) for name in BINARY)])
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id", "text").mapInArrow(encode, SEGMENTS).write.parquet(path)
+    segments = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(encode, SEGMENTS)
+    segments.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -79,13 +82,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 packed = IdWords(row["n_ids"], **{name: np.frombuffer(row[name], kind) for name, kind in BINARY.items()})
-                data = memoryview(unpack_ids(packed).astype("<u4").tobytes())
+                ids = unpack_ids(packed).astype("<u4")
                 ends = np.cumsum(row["doc_tokens"])
                 starts = ends - row["doc_tokens"]
+                borders = pa.py_buffer(np.append(4 * starts, ids.nbytes))
                 yield pa.record_batch([
                     pa.array([row["part"]] * len(ends), pa.int32()), pa.array(row["doc_ids"], pa.int64()),
                     pa.array(starts + row["first"]), pa.array(row["doc_tokens"], pa.int64()),
-                    pa.array([data[4 * a:4 * b] for a, b in zip(starts, ends)], pa.binary())],
+                    pa.Array.from_buffers(pa.large_binary(), len(ends), [None, borders, pa.py_buffer(ids)]).cast(pa.binary())],
                     names=["part", "doc_id", "first", "n_tokens", "ids"])
 
     segments = spark.read.schema(SEGMENTS).parquet(path)

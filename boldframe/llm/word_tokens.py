@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 WORDS_PER_CALL = 10_000
 WORD_END = "</w>"
 
