@@ -95,12 +95,15 @@ def scan_licenses(docs: DataFrame, grams: DataFrame, min_cover: float = MIN_COVE
         "span", F.sum("starts").over(order))
     merged = lanes.groupBy(*document, "template", "label", "exact", "span").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.max("length").alias("length"),
-        F.max("votes").alias("copies"), F.least(F.lit(1.0), F.sum("votes") / F.max("grams")).alias("cover"))
+        F.max("votes").alias("copies"), (F.sum("votes") / F.max("grams")).alias("cover"))
+    head = F.col("template").isNull()
+    # Repeated rows vote together, so a span's votes count for one copy of the text.
+    copies = F.max(F.when(head, F.col("copies"))).over(Window.partitionBy(*document))
+    merged = merged.withColumn("copies", copies).withColumn("cover", F.least(F.lit(1.0), F.col("cover") / F.col("copies")))
     whole = F.when(F.col("exact"), F.col("cover") >= 1).otherwise(
         (F.col("cover") >= min_cover) & (F.col("last") - F.col("first") < 2 * F.col("length")))
     spans = F.array_sort(F.collect_list(F.when(whole, F.struct("template", "label", "exact", "first", "last", "cover"))))
-    head = F.col("template").isNull()
-    return merged.groupBy(*document).agg(F.max(F.when(head, F.col("copies"))).alias("copies"),
+    return merged.groupBy(*document).agg(F.max("copies").alias("copies"),
                                          F.max(F.when(head, F.col("first"))).cast("long").alias("n_words"),
                                          spans.alias("spans")).drop("text_hash")
 

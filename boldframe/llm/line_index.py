@@ -148,7 +148,8 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
     shards = max(1, -(-total // SHARD_LINES))
     lines = lines.withColumn("shard", F.pmod(F.xxhash64("line_hash"), F.lit(shards)).cast("int"))
     rest = [c for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in rest], F.lit(0).alias("_")).alias("rest"), "text",
+    spare = max(docs.columns, key=len) + "_"  # A struct needs a field, and its name must not be taken.
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in rest], F.lit(0).alias(spare)).alias("rest"), "text",
                        F.lit(None).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
     step = max(1, PASS_LINES // SHARD_LINES)
     for first in range(0, shards, step):

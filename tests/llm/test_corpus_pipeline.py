@@ -23,3 +23,12 @@ def test_documents_without_an_id_stay(spark):
     docs = spark.createDataFrame([(i, text, 0) for i, text in rows], SCHEMA)
     kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(7, texts[0]), (None, texts[1]), (None, texts[2]), (None, None), (None, "")], key=str)
+
+
+def test_columns_with_clashing_names_come_through(spark):
+    rows = [(i, " ".join(f"own{i}x{k}" for k in range(20)), 77 + i, i, f"d{i}") for i in range(3)] + [(None, "one more text", 5, 6, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key long, _ long, document string")
+    lines = corpus_pipeline.drop_common_lines(spark, docs, "")
+    kept = corpus_pipeline.keep_one_of_similar(spark, lines, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)

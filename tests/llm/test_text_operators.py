@@ -152,6 +152,16 @@ def test_license_phrases_and_notices(spark):
     assert found[2] == (3, [("gpl", True, 0)]) and found[3] == found[4] == (0, []) and found[5] == (1, [])
 
 
+def test_repeated_rows_do_not_vote_for_a_license_together(spark):
+    texts = ["the general public domain is open", "general public license v3", license_scan.NOTICES[3][0]]
+    once = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    grams = license_scan.template_grams(spark)
+    one, three = ({r.doc_id: (r.copies, r.spans) for r in license_scan.scan_licenses(docs, grams).collect()}
+                  for docs in (once, once.union(once).union(once)))
+    assert not one[0][1] and one[1][1] and one[2][1]
+    assert three == {doc_id: (3, spans) for doc_id, (_, spans) in one.items()}
+
+
 def test_personal_data_patterns():
     plain = {1: r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", 2: r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              4: r"\+[0-9][\x20().0-9-]+[0-9]"}
