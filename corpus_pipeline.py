@@ -43,12 +43,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     Documents without an id take part under keys of their own, and stay only where no copy has an id.
     """
-    unnamed = docs.where("doc_id is null").withColumn("row_key", F.monotonically_increasing_id() + F.lit(FIRST_OWN_KEY))
-    keyed = docs.where("doc_id is not null").withColumn("row_key", F.col("doc_id").cast("long")).union(
-        materialize(unnamed, "documents-without-id"))
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    named = docs.where("doc_id is not null").select(whole, F.col("doc_id").cast("long").alias("row_key"), "text")
+    own_key = (F.monotonically_increasing_id() + F.lit(FIRST_OWN_KEY)).alias("row_key")
+    keyed = named.union(materialize(docs.where("doc_id is null").select(whole, own_key, "text"), "documents-without-id"))
     groups = link_similar(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(first, "row_key", "left_semi").select(*docs.columns)
+    return keyed.join(first, "row_key", "left_semi").select("document.*")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
