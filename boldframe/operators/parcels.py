@@ -247,15 +247,6 @@ def usable_ids(by_id: DataFrame, headers: DataFrame, keys: DataFrame, grid) -> D
     return broadcast_if_small(materialize(integrity.where(F.col("status") == "ok").select("image_id", "path"), "usable-images"))
 
 
-def usable_images(voxels: DataFrame, headers: DataFrame, grid) -> DataFrame:
-    """Paths of images on ``grid`` whose voxel rows hold every promised ``(t, voxel)``.
-
-    The result has one row per image and is marked for broadcast when a count shows it is small.
-    """
-    by_id, keys = keyed_voxels(voxels, headers)
-    return broadcast_if_small(usable_ids(by_id, headers, keys, grid).select("path"))
-
-
 def parcellate_with_coverage(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, atlases, grid,
                              min_coverage: float = 0.0) -> DataFrame:
     """Masked parcel means with each parcel's coverage, for several atlases in one pass.

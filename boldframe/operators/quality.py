@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boldframe.functions.entities import entity, file_name, integer_run
 from boldframe.operators.parcels import not_nan
 
 SCAN_KEY = ("subject", "session", "run")
@@ -37,19 +36,8 @@ def censor_frames(frames: DataFrame, fd_max: float = 0.2) -> DataFrame:
     return frames.select("path", "t", exceeds("framewise_displacement", fd_max).alias("outlier"))
 
 
-def scan_tables(paths: DataFrame, task: str = "rest") -> DataFrame:
-    """Per scan key, the smallest table path of task ``task``: ``(subject, session, run, qc_path)``."""
-    name = file_name("path")
-    keyed = paths.select(
-        "path", entity(name, "sub").alias("subject"), entity(name, "ses").alias("session"),
-        integer_run(entity(name, "run")).alias("run"), entity(name, "task").alias("task"))
-    chosen = keyed.where((F.col("task") == task) & F.col("subject").isNotNull() & F.col("session").isNotNull()
-                         & F.col("run").isNotNull())
-    return chosen.groupBy(*SCAN_KEY).agg(F.min("path").alias("qc_path"))
-
-
 def match_tables(scans: DataFrame, tables: DataFrame) -> DataFrame:
-    """``scans`` with ``qc_path``: the scan's table from :func:`scan_tables`, NULL when none."""
+    """``scans`` with ``qc_path``: the scan's table, NULL when none."""
     return scans.join(tables, list(SCAN_KEY), "left")
 
 
