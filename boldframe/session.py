@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "boldframe",
@@ -70,8 +71,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     Used for small key tables (one row per image) before they are joined to the large voxel table:
     the read-back table carries no predicates from the plan that produced it, so the optimizer does
     not copy an expensive selection on file names onto every voxel row through the join, and the
-    lineage is cut at a table every executor can read.
+    lineage is cut at a table every executor can read. Nothing reads the shuffle files behind it any
+    more, so Spark removes them at once instead of when the driver next collects its garbage.
     """
-    path = job_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES_CONF, "false")
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES_CONF, before)
+    return spark.read.schema(df.schema).parquet(path)
