@@ -30,6 +30,7 @@ COUNTED_SLICES = 8
 BROADCAST_SETS = 2_000_000
 TILE_SETS = 2_000
 TILE_ROWS = 20_000
+COMPARED_WORDS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -51,27 +52,58 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mixed(np.sum(mixed(shingles), dtype=np.uint64)[None] + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def signature(shingles: np.ndarray) -> bytes:
-    """A bitmap with at least two bits per shingle; a bit is set if an odd number of shingles falls on it."""
-    bits = max(64, 2 << (len(shingles) - 1).bit_length())
+def signature_bits(size: int) -> int:
+    """Bits in the bitmap of a set: at least two for each shingle."""
+    return max(64, 2 << (size - 1).bit_length())
+
+
+def signature(shingles: np.ndarray, bits: int) -> bytes:
+    """A bitmap in which a bit is set if an odd number of shingles falls on it."""
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def fewest_apart(bits: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Differing bits of each bitmap and another: at least so many shingles are in only one of the two sets."""
-    return np.bitwise_count(bits ^ other).sum(axis=1, dtype=np.int64)
+def narrow_signature(shingles: np.ndarray) -> bytes | None:
+    """The bitmap to compare with smaller sets that have narrower ones, if any of them can be similar enough."""
+    bits = signature_bits(len(shingles))
+    return signature(shingles, bits // 2) if bits > 64 and 3 * len(shingles) <= bits else None
+
 
+def fewest_apart(bits: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Differing bits of the bitmaps in rows ``a`` and ``b``: at least so many shingles are in only one of the two sets."""
+    step = max(1, COMPARED_WORDS // max(1, bits.shape[1]))
+    parts = [np.bitwise_count(bits[a[k:k + step]] ^ bits[b[k:k + step]]).sum(axis=1, dtype=np.int64) for k in range(0, len(a), step)]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
-def _words(bits: list[bytes], width: int) -> np.ndarray:
-    """Bitmaps as rows of 64-bit words, those twice as wide folded to ``width`` bytes."""
-    rows = np.zeros((len(bits), width // 8), np.uint64)
-    for i, one in enumerate(bits):
-        words = np.frombuffer(one, np.uint64)
-        while len(words) > width // 8:
-            words = words[:len(words) // 2] ^ words[len(words) // 2:]
-        rows[i] = words
-    return rows
+
+def close_rows(tile: np.ndarray, size: np.ndarray, bits: np.ndarray, allowed, best_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one tile whose sizes and bitmaps leave a similarity of 3/4 possible, and that are ``allowed``.
+
+    Rows are sorted by tile and size. Each row meets the next one, then the one after it and so on, all rows at
+    once; a row is done when its tile ends or the sizes differ too much. With ``best_only``, each row keeps its closest partner.
+    """
+    first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    fewest, partner = np.full(len(tile), np.iinfo(np.int64).max), np.full(len(tile), -1)
+    rows, distance = np.arange(len(tile)), 0
+    while len(rows):
+        distance += 1
+        rows = rows[rows + distance < len(tile)]
+        rows = rows[(tile[rows + distance] == tile[rows]) & (3 * size[rows + distance] <= 4 * size[rows])]
+        a = rows[allowed(rows, rows + distance)]
+        b = a + distance
+        apart = fewest_apart(bits, a, b)
+        # A similarity of 3/4 leaves at most a seventh of both sizes on one side only.
+        close = 7 * apart <= size[a] + size[b]
+        if best_only:
+            close &= apart < fewest[a]
+            fewest[a[close]], partner[a[close]] = apart[close], b[close]
+        else:
+            first.append(a[close])
+            second.append(b[close])
+    if best_only:
+        found = np.flatnonzero(partner >= 0)
+        return found, partner[found]
+    return np.concatenate(first), np.concatenate(second)
 
 
 def _linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -103,7 +135,7 @@ def common_shingles(docs: DataFrame, limit: int = COMMON_SHINGLES) -> np.ndarray
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """One row per document: its id, number of shingles, set and bitmap."""
+    """One row per document: its id, number of shingles, set and bitmaps."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -111,9 +143,10 @@ def _sets(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "set": pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
-                "bits": pa.array([signature(s) if len(s) else None for s in sets], pa.binary())})
+                "bits": pa.array([signature(s, signature_bits(len(s))) if len(s) else None for s in sets], pa.binary()),
+                "narrow": pa.array([narrow_signature(s) if len(s) else None for s in sets], pa.binary())})
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long, bits binary")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long, bits binary, narrow binary")
 
 
 def _tiles(docs: DataFrame, common) -> DataFrame:
@@ -166,8 +199,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"set": pa.array([set_hash(s) for s in found], pa.int64()),
                                    "shingles": pa.array([s.tobytes() for s in found], pa.binary())})
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    shingles = texts.mapInArrow(arrays, "set long, shingles binary").groupBy("set").agg(F.min("shingles").alias("shingles"))
+    texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
+    shingles = texts.select("text").mapInArrow(arrays, "set long, shingles binary").groupBy("set").agg(F.min("shingles").alias("shingles"))
     both = close.select("a", "b").join(shingles.withColumnsRenamed({"set": "a", "shingles": "left"}), "a").join(
         shingles.withColumnsRenamed({"set": "b", "shingles": "right"}), "b")
 
@@ -185,53 +218,46 @@ def _close_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame, best_only
 
     With ``best_only``, each set comes with its closest partner in a tile alone.
 
-    A tile holds the sets of one shingle and one bitmap width, and those of the next width, folded. Very full
-    tiles are cut into blocks, and every two blocks meet in a tile of their own. Pairs are compared inside a
-    tile, and only those that pass become rows.
+    A tile holds the sets of one shingle and one bitmap width, and those somewhat larger, with a narrow bitmap.
+    Very full tiles are cut into blocks, and every two blocks meet in a tile of their own. Pairs are compared
+    inside a tile, and only those that pass become rows.
     """
     known = shared.select("shingle", "set").join(roots, F.col("set") == F.col("node"), "left").select(
         "shingle", "set", F.coalesce("root", "set").alias("root"))
-    split = known.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(
-        F.count("*") / TILE_SETS).cast("int").alias("blocks")).where("low < high").select("shingle", "blocks")
-    bitmaps = sets.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("n_shingles", "bits")).alias("one")).select("set", "one.*")
-    width = F.length("bits")
-    members = known.join(split, "shingle").join(bitmaps, "set").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
-    members = members.withColumn("width", F.explode(F.when(width > 8, F.array(width, (width / 2).cast("int"))).otherwise(F.array(width))))
-    members = materialize(members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "shingle", "width", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block",
-        "set", "root", F.col("n_shingles").alias("size"), "bits"), "tiles")
-    buckets = max(1, members.count() // TILE_ROWS)
+    split = materialize(known.groupBy("shingle").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("sets"),
+        F.ceil(F.count("*") / TILE_SETS).cast("int").alias("blocks")).where("low < high"), "tile-sizes")
+    buckets = max(1, (split.agg(F.sum(F.col("sets") * F.col("blocks"))).first()[0] or 0) // TILE_ROWS)
+    bitmap = F.explode(F.filter(F.array(F.struct("bits", F.lit(True).alias("own")), F.struct(F.col("narrow").alias("bits"), F.lit(
+        False).alias("own"))), lambda x: x["bits"].isNotNull()))
+    bitmaps = sets.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("n_shingles", "bits", "narrow")).alias("one")).select(
+        "set", F.col("one.n_shingles").alias("size"), "one.bits", "one.narrow")
+    members = known.join(split.select("shingle", "blocks"), "shingle").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(bitmaps, "set").select(
+        "shingle", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block",
+        "set", "root", "size", bitmap.alias("map")).select("*", "map.own", "map.bits", F.length("map.bits").alias("width")).drop("map")
 
     def compare(table: pa.Table) -> pa.Table:
-        columns = {c: table.column(c).to_numpy() for c in ("shingle", "width", "first", "second", "block", "set", "root", "size")}
-        keys = np.stack([columns[c] for c in ("second", "first", "width", "shingle")])
-        order = np.lexsort(keys)
-        borders = np.flatnonzero(np.r_[True, (np.diff(keys[:, order]) != 0).any(axis=0), True])
-        bits = table.column("bits").to_pylist()
-        found = [np.zeros((0, 2), np.int64)]
-        for start, end in zip(borders[:-1], borders[1:]):
-            rows = order[start:end]
-            size, root, block, name = (columns[c][rows] for c in ("size", "root", "block", "set"))
-            if len(rows) < 2 or (root == root[0]).all():
-                continue
-            wide = int(columns["width"][rows[0]])
-            words = _words([bits[row] for row in rows], wide)
-            own = np.array([len(bits[row]) == wide for row in rows])
-            across = columns["first"][rows[0]] != columns["second"][rows[0]]
-            for i in np.flatnonzero(own):
-                fits = (root != root[i]) & (4 * size >= 3 * size[i]) & (3 * size <= 4 * size[i]) & (~own | (name > name[i]))
-                if across:
-                    fits &= block != block[i]
-                at = np.flatnonzero(fits)
-                apart = fewest_apart(words[at], words[i])
-                # A similarity of 3/4 leaves at most a seventh of both sizes on one side only.
-                close = 7 * apart <= size[at] + size[i]
-                at = at[close]
-                if best_only and len(at):
-                    at = at[[apart[close].argmin()]]
-                found.append(np.stack([np.minimum(name[at], name[i]), np.maximum(name[at], name[i])], axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        columns = {c: table.column(c).to_numpy() for c in ("width", "shingle", "first", "second", "size", "block", "set", "root", "own")}
+        order = np.lexsort([columns[c] for c in ("size", "second", "first", "shingle", "width")])
+        columns = {c: values[order] for c, values in columns.items()}
+        new = np.any([np.diff(columns[c]) != 0 for c in ("width", "shingle", "first", "second")], axis=0)
+        tile = np.cumsum(np.r_[False, new])
+        bitmaps = table.column("bits").take(pa.array(order)).to_pylist()
+        pairs = [np.zeros((0, 2), np.int64)]
+        for width in np.unique(columns["width"]):
+            start, end = np.searchsorted(columns["width"], [width, width + 1])
+            size, block, name, root, own, apart = (c[start:end] for c in (
+                *(columns[c] for c in ("size", "block", "set", "root", "own")), columns["first"] != columns["second"]))
+            words = np.frombuffer(b"".join(bitmaps[start:end]), np.uint64).reshape(end - start, -1)
+
+            def allowed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                return (root[a] != root[b]) & (own[a] | own[b]) & (~apart[a] | (block[a] != block[b]))
+
+            a, b = close_rows(tile[start:end], size, words, allowed, best_only)
+            pairs.append(np.stack([np.minimum(name[a], name[b]), np.maximum(name[a], name[b])], axis=1))
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     dealt = members.withColumn("bucket", F.pmod(F.xxhash64("shingle", "width", "first", "second"), F.lit(buckets)))
     return dealt.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
@@ -241,8 +267,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach, for each row of ``docs``.
 
     Texts without words (null and empty ones too) are linked with nothing. Repeated rows have equal sets and
-    share a component; a null ``doc_id`` counts only where a component has no other. An empty table gives an
-    empty result.
+    share a component. Rows without an id carry links like any other, but name a component only where no member
+    has an id. Texts are hashed in slices, so a very long one costs memory in proportion to itself alone. An
+    empty table gives an empty result.
     """
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(common_shingles(docs))
