@@ -66,6 +66,31 @@ def test_components_match_all_pairs(docs, rows):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_rows_without_an_id_carry_links(spark):
+    texts = [(i, " ".join(f"w{k}" for k in range(size))) for i, size in ((1, 100), (None, 80), (3, 64))]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {r.component_id for r in jaccard_join.link_similar(rows).collect()} == {1}
+    apart = jaccard_join.link_similar(rows.where("doc_id is not null")).collect()
+    assert {r.component_id for r in apart} == {1, 3}
+
+
+@pytest.mark.parametrize("best_only", [False, True])
+def test_close_rows_match_all_pairs(best_only):
+    rng = np.random.default_rng(4)
+    tile, size = np.sort(rng.integers(0, 12, 200)), rng.integers(40, 64, 200)
+    size = size[np.lexsort((size, tile))]
+    bits = rng.integers(0, 1 << 20, (200, 2), np.uint64)
+    close = {}
+    for a in range(200):
+        for b in range(a + 1, 200):
+            apart = sum(int(x ^ y).bit_count() for x, y in zip(bits[a].tolist(), bits[b].tolist()))
+            if tile[a] == tile[b] and (a + b) % 3 and 3 * size[b] <= 4 * size[a] and 7 * apart <= size[a] + size[b]:
+                close.setdefault(a, []).append((apart, b))
+    expected = {(a, b) for a, found in close.items() for _, b in (sorted(found)[:1] if best_only else found)}
+    a, b = jaccard_join.close_rows(tile, size, bits, lambda a, b: (a + b) % 3 != 0, best_only)
+    assert expected and set(zip(a.tolist(), b.tolist())) == expected
+
+
 def test_repeated_passages_match_all_windows(docs, rows):
     windows = {i: [tuple(w[k:k + 50]) for k in range(len(w) - 49)] for i, text, *_ in rows for w in [_words(_lower(text))]}
     counts = Counter(window for found in windows.values() for window in found)
