@@ -3,6 +3,7 @@
 Each vector starts with neighbours from a few random partitions of space. The graph then improves itself: two
 neighbours of one vector are likely neighbours of each other, so each round joins neighbours of neighbours and
 keeps the best. Queries walk the graph greedily, from a vector's neighbours to theirs, until nothing nearer turns up.
+Tight clusters would leave the graph in pieces, so every vector also links to a few places far away.
 In a larger table more vectors are nearly as close as the nearest, so a query keeps more of them on its way.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boldframe.llm.columns import corpus_table
+from boldframe.operators.ranking import with_ranks
 from boldframe.session import materialize
 
 NEAREST = 20
@@ -28,6 +30,7 @@ DESCENT_ROUNDS = 2
 POOL = 128
 POOL_VECTORS = 50_000
 POOL_GROWTH = 0.8
+FAR_LINKS = (0.382, 0.764)
 SEED = 5
 
 
@@ -118,6 +121,18 @@ def descend(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(_best(pairs, DEGREE), "neighbours")
 
 
+def far_links(nodes: DataFrame, count: int) -> DataFrame:
+    """``node`` and ``near``: links that join all nodes into one ring, and links across it.
+
+    From any node, every other one can be reached, so a walk finds as many neighbours as there are.
+    """
+    ring = materialize(with_ranks(nodes.select("node"), "node", name="place"), "ring")
+    steps = F.array(*[F.lit(step) for step in sorted({1, *(int(share * count) for share in FAR_LINKS)})])
+    ahead = ring.select("node", F.explode(steps).alias("step"), "place").select(
+        "node", (F.pmod(F.col("place") - 1 + F.col("step"), F.lit(max(1, count))) + 1).alias("place"))
+    return ahead.join(ring.withColumnRenamed("node", "near"), "place").where("node <> near").select("node", "near")
+
+
 def pool_size(count: int) -> int:
     """How many vectors a query keeps while it walks among ``count``: with so many, recall stays level as tables grow."""
     return int(np.ceil(POOL * max(1.0, count / POOL_VECTORS) ** POOL_GROWTH))
@@ -173,7 +188,8 @@ def nearest(rows: DataFrame, queries: DataFrame, count: int = NEAREST) -> DataFr
     wanted = queries.select("query_id").distinct().join(members, F.col("query_id") == F.col("vec_id")).select(
         "query_id", F.col("node").alias("home"), F.col("vector").alias("target"))
     wanted = materialize(wanted, "queries")
-    pool = walk(wanted, packed, edges.select("node", "near"), pool_size(total))
+    links = materialize(edges.select("node", "near").union(far_links(nodes, total)).distinct(), "graph")
+    pool = walk(wanted, packed, links, pool_size(total))
 
     # The query itself is one of its own node's members, hence one more than wanted.
     copies = members.where(F.col("copy") <= count + 1).select("node", "vec_id")

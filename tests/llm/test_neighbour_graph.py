@@ -27,6 +27,23 @@ def test_recall_and_odd_vectors(spark):
     assert sorted(r.vec_id for r in found if r.query_id == 100) == list(range(101, 121))
 
 
+def test_tight_clusters_do_not_end_the_search(spark):
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.standard_normal((16, 12)), 18, axis=0) + 0.01 * rng.standard_normal((288, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(rows, rows.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id"))).collect()
+    for query in range(0, 288, 20):
+        product = vectors @ vectors[query]
+        product[query] = -np.inf
+        assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == np.argsort(-product)[:20].tolist()
+
+
+def test_no_vectors_give_no_rows(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest(none, none.select(F.col("vec_id").alias("query_id"))).isEmpty()
+
+
 def test_walk_goes_on_until_nothing_nearer_turns_up(spark):
     vectors = spark.range(30).select(F.col("id").alias("node"), F.array(F.col("id").cast("double")).alias("vector"))
     links = spark.range(29).select(F.col("id").alias("node"), (F.col("id") + 1).alias("near"))
