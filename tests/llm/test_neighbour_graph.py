@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from boldframe.llm.neighbour_graph import nearest, pool_size, walk
+from boldframe.llm.neighbour_graph import DEGREE, graph_links, nearest, pool_size, walk
 
 
 def test_recall_and_odd_vectors(spark):
@@ -53,3 +53,26 @@ def test_walk_goes_on_until_nothing_nearer_turns_up(spark):
 
 def test_larger_tables_get_larger_pools():
     assert pool_size(0) == pool_size(50_000) == 128 and pool_size(200_000) > 350
+
+
+def test_graphs_of_several_parts_find_clusters_spread_over_them(spark):
+    rng = np.random.default_rng(8)
+    vectors = np.repeat(rng.standard_normal((60, 24)), 25, axis=0) + 0.02 * rng.standard_normal((1500, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(rows, rows.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id")), part_vectors=300).collect()
+    hits = 0
+    for query in range(0, 1500, 20):
+        product = vectors @ vectors[query]
+        product[query] = -np.inf
+        hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-product)[:20].tolist()))
+    assert len(found) == 1500 and hits >= 0.98 * 1500
+
+
+def test_only_the_best_of_each_part_leave_it(spark):
+    vectors = spark.range(400).select(F.col("id").alias("node"), F.array(F.col("id").cast("double")).alias("vector"))
+    links = graph_links(vectors, 4)
+    assert links.groupBy("node").count().agg(F.max("count")).first()[0] <= DEGREE + 3
+    wanted = spark.createDataFrame([(7, 7, [1.0])], "query_id long, home long, target array<double>")
+    best = walk(wanted, vectors, links, 50, parts=4, count=5).collect()
+    assert len(best) == 20 and set(range(395, 400)) <= {r.near for r in best}
