@@ -19,7 +19,9 @@ from boldframe.session import materialize
 
 SCAN = ["subject", "session", "run"]
 # Numbers in the profiles that one side of a block comparison holds at most, about.
-BLOCK_VALUES = 8_000_000
+BLOCK_VALUES = 2_000_000
+# Scans on each side whose similarities are held at once.
+SQUARE_SCANS = 1024
 MIN_SHARED = 3
 DIGITS = 12
 PAIRS_PER_SLICE = 4096
@@ -68,20 +70,41 @@ def shared_correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def best_matches(scans: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-    """For each of ``scans``, the best similarity to another scan of its subject and to one of another, among ``others``."""
-    similarity = shared_correlations(profile_matrix(scans["profile"]), profile_matrix(others["profile"]))
-    subject, other = (frame["subject"].to_numpy(object) for frame in (scans, others))
-    is_own = np.ones(similarity.shape, bool)
-    for name in SCAN:
-        is_own &= scans[name].to_numpy(object)[:, None] == others[name].to_numpy(object)
-    is_same = subject[:, None] == other
-    known = ~np.isnan(similarity)
-    same = np.where(known & is_same & ~is_own, similarity, -np.inf).max(axis=1, initial=-np.inf)
-    foreign = np.where(known & ~is_same, similarity, -np.inf)
-    best = foreign.max(axis=1, initial=-np.inf)
-    closest = [min(other[row == top]) if top > -np.inf else None for row, top in zip(foreign, best)]
+    """For each of ``scans``, the best similarity to another scan of its subject and to one of another, among ``others``.
+
+    Similarities are looked at in squares of ``SQUARE_SCANS`` scans a side, so that memory does not grow with all pairs.
+    """
+    # Numbers for equal subjects (in text order) and for equal scans, over both sides.
+    both = pd.concat([scans[SCAN], others[SCAN]])
+    subjects, names = pd.factorize(both["subject"], sort=True, use_na_sentinel=False)
+    keys = both.groupby(SCAN, dropna=False, sort=False).ngroup().to_numpy()
+    (subject, other), (own, key) = ((codes[:len(scans)], codes[len(scans):]) for codes in (subjects, keys))
+    same, best = np.full(len(scans), -np.inf), np.full(len(scans), -np.inf)
+    closest = np.full(len(scans), len(names))
+    for rows in _squares(len(scans)):
+        left = profile_matrix(scans["profile"].iloc[rows])
+        for columns in _squares(len(others)):
+            found = shared_correlations(*_equally_wide(left, profile_matrix(others["profile"].iloc[columns])))
+            found[np.isnan(found)] = -np.inf
+            is_same = subject[rows, None] == other[columns]
+            among_same = np.where(is_same & (own[rows, None] != key[columns]), found, -np.inf)
+            same[rows] = np.maximum(same[rows], among_same.max(axis=1, initial=-np.inf))
+            found[is_same] = -np.inf
+            top = found.max(axis=1, initial=-np.inf)
+            first = np.where((found == top[:, None]) & (top > -np.inf)[:, None], other[columns], len(names)).min(axis=1, initial=len(names))
+            closest[rows] = np.where(top > best[rows], first, np.where(top == best[rows], np.minimum(first, closest[rows]), closest[rows]))
+            best[rows] = np.maximum(best[rows], top)
     return scans[SCAN].assign(same_best=np.where(same > -np.inf, same, None), other_best=np.where(best > -np.inf, best, None),
-                              closest_subject=closest)
+                              closest_subject=np.append(np.asarray(names, object), None)[closest])
+
+
+def _squares(count: int) -> list[slice]:
+    return [slice(start, start + SQUARE_SCANS) for start in range(0, count, SQUARE_SCANS)]
+
+
+def _equally_wide(*matrices: np.ndarray) -> list[np.ndarray]:
+    width = max(matrix.shape[1] for matrix in matrices)
+    return [np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])), constant_values=np.nan) for matrix in matrices]
 
 
 def closest_scans(profiles: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +121,20 @@ def test_moments_do_not_depend_on_the_split(spark):
         assert found["few", 1, 2] == (1, None)
     for found in results[1:]:
         assert {k: (n, pytest.approx(r)) for k, (n, r) in results[0].items()} == found
+
+
+def test_similarities_are_held_for_few_scans_at_a_time(monkeypatch):
+    rng = np.random.default_rng(9)
+    scans = pd.DataFrame({"subject": [f"s{i % 40}" for i in range(2500)], "session": [f"v{i}" for i in range(2500)], "run": 1,
+                          "profile": list(rng.integers(-3, 4, (2500, 4)).astype(float))})
+    compared, shapes = connectivity.shared_correlations, []
+
+    def watched(left, right):
+        shapes.append((len(left), len(right)))
+        return compared(left, right)
+
+    monkeypatch.setattr(connectivity, "shared_correlations", watched)
+    found = connectivity.best_matches(scans, scans)
+    assert max(map(max, shapes)) <= 1024
+    monkeypatch.setattr(connectivity, "SQUARE_SCANS", 2500)
+    pd.testing.assert_frame_equal(found, connectivity.best_matches(scans, scans))
