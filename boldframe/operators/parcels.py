@@ -10,7 +10,7 @@ costs no second pass over the voxels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boldframe.session import materialize, shared_dir
@@ -251,8 +251,8 @@ def parcellate_with_coverage(voxels: DataFrame, headers: DataFrame, atlas_voxels
                              min_coverage: float = 0.0) -> DataFrame:
     """Masked parcel means with each parcel's coverage, for several atlases in one pass.
 
-    A voxel is in an image's mask when its value is finite in every frame (a window over the
-    voxel's own series, the only shuffle of voxel rows). ``coverage`` is the share of a parcel's
+    A voxel is in an image's mask when its value is finite in every frame. The parcels' voxels outside it are
+    listed first and, unless they are very many, broadcast, so that voxel rows are not shuffled. ``coverage`` is the share of a parcel's
     voxels in the mask; ``value`` is the mean over mask voxels, NULL when coverage is 0 or below
     ``min_coverage``. The same aggregate counts each frame's voxel rows, so the integrity check
     needs no second pass; only usable images are kept. Returns ``(path, atlas, t, parcel,
@@ -266,8 +266,11 @@ def parcellate_with_coverage(voxels: DataFrame, headers: DataFrame, atlas_voxels
     by_id, keys = keyed_voxels(voxels, headers)
     value = F.col("value")
     is_finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    in_mask = F.min(is_finite.cast("int")).over(Window.partitionBy("image_id", "voxel")) == 1
-    masked = by_id.withColumn("_in", in_mask)
+    in_parcels = _maybe_broadcast(amap.where("parcel > 0").select("voxel").distinct(), n_vox)
+    outside = materialize(by_id.where(~is_finite).join(in_parcels, "voxel", "left_semi").select("image_id", "voxel").distinct(),
+                          "voxels-outside-mask")
+    masked = by_id.join(broadcast_if_small(outside.withColumn("_out", F.lit(True))), ["image_id", "voxel"], "left").withColumn(
+        "_in", F.col("_out").isNull())
     joined = masked.join(_maybe_broadcast(amap, len(atlases) * n_vox), "voxel", "left")
     counted = F.col("primary") | F.col("atlas").isNull()
     in_grid = (F.col("voxel") >= 0) & (F.col("voxel") < n_vox)
