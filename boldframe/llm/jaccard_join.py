@@ -11,7 +11,9 @@ neighbour; after that, only sets of different components are still paired, and n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,19 @@ from boldframe.session import materialize
 
 SHINGLE_WORDS = 5
 COMMON_SHINGLES = 1 << 17
-COUNTED_SLICES = 8
+COUNTED_SLICES = 32
+# Text hashed at once: the running sums take some fifty times as much memory.
+HASHED_BYTES = 512 << 10
 BROADCAST_SETS = 2_000_000
 TILE_SETS = 2_000
 TILE_ROWS = 20_000
 COMPARED_WORDS = 1 << 20
+# Bitmaps in tiles, and pairs compared exactly, that one pass shuffles for each document.
+PASS_BITMAPS = 5
+PASS_PAIRS = 0.12
+# Even a small table gets so much into one pass.
+LEAST_BITMAPS = 500_000
+LEAST_PAIRS = 20_000
 
 
 def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -116,7 +126,7 @@ def common_shingles(docs: DataFrame, limit: int = COMMON_SHINGLES) -> np.ndarray
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: list[np.ndarray] = []
-        for i, batch in enumerate(text_slices(batches), 1):
+        for i, batch in enumerate(text_slices(batches, max_bytes=HASHED_BYTES), 1):
             sets += shingle_sets(batch.column(0))
             if i % COUNTED_SLICES == 0:
                 yield repeated(sets)
@@ -138,7 +148,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     """One row per document: its id, number of shingles, set and bitmaps."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=HASHED_BYTES):
             sets = shingle_sets(batch.column("text"))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array(map(len, sets), pa.int64()),
@@ -156,7 +166,7 @@ def _tiles(docs: DataFrame, common) -> DataFrame:
         last = common.value
         order = np.argsort(last)
         ranked = last[order]
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=HASHED_BYTES):
             heads, names, sizes = [np.zeros(0, np.uint64)], [], []
             seen = set()
             for shingles in shingle_sets(batch.column(0)):
@@ -185,32 +195,49 @@ def _tiles(docs: DataFrame, common) -> DataFrame:
     return docs.select("text").mapInArrow(first_shingles, "shingle long, set long, size int")
 
 
+def in_passes(work: float, share: float, run: Callable[[int, int], DataFrame]) -> DataFrame:
+    """All rows of ``run(i, passes)``, in so many passes that each does about ``share`` of ``work``.
+
+    Each pass writes its rows before the next begins, so that only one holds shuffle files.
+    """
+    passes = max(1, math.ceil(work / share))
+    return reduce(DataFrame.union, [materialize(run(i, passes), "pass") for i in range(passes)])
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets that are linked, by exact intersection. One document stands for each set."""
+    """The pairs (``a``, ``b``) of sets that are linked, by exact intersection. One document stands for each set.
+
+    Whole sets are shuffled for this, several times as many bytes as their texts, hence in passes.
+    """
     named = sets.where("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     close = materialize(pairs.join(named.withColumnsRenamed({"set": "a", "doc_id": "doc_a"}), "a").join(
         named.withColumnsRenamed({"set": "b", "doc_id": "doc_b"}), "b"), "close-sets")
-    wanted = close.select(F.col("doc_a").alias("doc_id")).union(close.select("doc_b")).distinct()
-    wanted = F.broadcast(wanted) if close.count() <= BROADCAST_SETS else wanted
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=HASHED_BYTES):
             found = shingle_sets(batch.column("text"))
             yield pa.record_batch({"set": pa.array([set_hash(s) for s in found], pa.int64()),
                                    "shingles": pa.array([s.tobytes() for s in found], pa.binary())})
 
-    texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    shingles = texts.select("text").mapInArrow(arrays, "set long, shingles binary").groupBy("set").agg(F.min("shingles").alias("shingles"))
-    both = close.select("a", "b").join(shingles.withColumnsRenamed({"set": "a", "shingles": "left"}), "a").join(
-        shingles.withColumnsRenamed({"set": "b", "shingles": "right"}), "b")
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "left"):
             same = [_linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
                     for a, b in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return materialize(both.mapInArrow(compare, "a long, b long"), "linked-sets")
+    count = close.count()
+
+    def linked(i: int, passes: int) -> DataFrame:
+        some = close.where(F.pmod(F.xxhash64("b"), F.lit(passes)) == i)
+        wanted = some.select(F.col("doc_a").alias("doc_id")).union(some.select("doc_b")).distinct()
+        wanted = F.broadcast(wanted) if count <= BROADCAST_SETS else wanted
+        texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
+        shingles = texts.select("text").mapInArrow(arrays, "set long, shingles binary").groupBy("set").agg(F.min("shingles").alias("shingles"))
+        both = some.select("a", "b").join(shingles.withColumnsRenamed({"set": "a", "shingles": "left"}), "a").join(
+            shingles.withColumnsRenamed({"set": "b", "shingles": "right"}), "b")
+        return both.mapInArrow(compare, "a long, b long")
+
+    return in_passes(count, max(LEAST_PAIRS, PASS_PAIRS * sets.count()), linked)
 
 
 def _close_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame, best_only: bool) -> DataFrame:
@@ -227,12 +254,13 @@ def _close_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame, best_only
     split = materialize(known.groupBy("shingle").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("sets"),
         F.ceil(F.count("*") / TILE_SETS).cast("int").alias("blocks")).where("low < high"), "tile-sizes")
-    buckets = max(1, (split.agg(F.sum(F.col("sets") * F.col("blocks"))).first()[0] or 0) // TILE_ROWS)
+    total = split.agg(F.sum(F.col("sets") * F.col("blocks"))).first()[0] or 0
     bitmap = F.explode(F.filter(F.array(F.struct("bits", F.lit(True).alias("own")), F.struct(F.col("narrow").alias("bits"), F.lit(
         False).alias("own"))), lambda x: x["bits"].isNotNull()))
     bitmaps = sets.where("n_shingles > 0").groupBy("set").agg(F.min(F.struct("n_shingles", "bits", "narrow")).alias("one")).select(
         "set", F.col("one.n_shingles").alias("size"), "one.bits", "one.narrow")
-    members = known.join(split.select("shingle", "blocks"), "shingle").withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
+    members = known.join(split.select("shingle", "blocks"), "shingle")
+    members = members.withColumn("block", F.pmod(F.xxhash64("set"), "blocks").cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(bitmaps, "set").select(
         "shingle", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block",
         "set", "root", "size", bitmap.alias("map")).select("*", "map.own", "map.bits", F.length("map.bits").alias("width")).drop("map")
@@ -259,8 +287,12 @@ def _close_pairs(shared: DataFrame, roots: DataFrame, sets: DataFrame, best_only
         found = np.unique(np.concatenate(pairs), axis=0)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    dealt = members.withColumn("bucket", F.pmod(F.xxhash64("shingle", "width", "first", "second"), F.lit(buckets)))
-    return dealt.groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+    def close(i: int, passes: int) -> DataFrame:
+        some = members.where(F.pmod(F.hash("shingle"), F.lit(passes)) == i)
+        bucket = F.pmod(F.xxhash64("shingle", "width", "first", "second"), F.lit(max(1, total // passes // TILE_ROWS)))
+        return some.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(compare, "a long, b long").distinct()
+
+    return in_passes(total, max(LEAST_BITMAPS, PASS_BITMAPS * sets.count()), close).distinct()
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -275,7 +307,8 @@ def link_similar(docs: DataFrame) -> DataFrame:
     common = spark.sparkContext.broadcast(common_shingles(docs))
     sets = materialize(_sets(docs), "shingle-sets")
     tile = Window.partitionBy("shingle").orderBy("size", "set")
-    ordered = _tiles(docs, common).distinct().withColumns({"before": F.lag("set").over(tile), "after": F.lead("set").over(tile)})
+    # Dealt by shingle, copies of a row meet and each tile is whole, in one shuffle.
+    ordered = _tiles(docs, common).repartition("shingle").distinct().withColumns({"before": F.lag("set").over(tile), "after": F.lead("set").over(tile)})
     shared = materialize(ordered.where("before is not null or after is not null"), "shared-shingles")
     votes = shared.where("before is not null").groupBy(F.col("set").alias("a"), F.col("before").alias("b")).count()
     likely = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))

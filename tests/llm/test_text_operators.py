@@ -246,3 +246,16 @@ def test_empty_tables(docs, spark):
     assert jaccard_join.link_similar(none).isEmpty() and suffix_repeats.repeated_passages(none).isEmpty()
     assert line_index.drop_frequent_lines(none).isEmpty() and target_likelihood.judge_documents(none, trusted, buckets=64).isEmpty()
     assert personal_data.find_personal_data(none, personal_data.fit_potentials(none)).isEmpty()
+
+
+def test_links_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    # Made-up texts: six groups of near copies that share a passage with each other.
+    shared = " ".join(f"common{i}" for i in range(30))
+    rows = [(10 * group + copy, " ".join(f"w{group}x{i}" for i in range(120)) + f" {shared} end{copy}") for group in range(6) for copy in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "LEAST_PAIRS", 8)
+    monkeypatch.setattr(jaccard_join, "LEAST_BITMAPS", 400)
+    passes, run = [], jaccard_join.in_passes
+    monkeypatch.setattr(jaccard_join, "in_passes", lambda work, share, part: run(work, share, lambda i, n: passes.append(n) or part(i, n)))
+    found = {r.doc_id: r.component_id for r in jaccard_join.link_similar(docs).collect()}
+    assert max(passes) > 1 and found == {doc: doc - doc % 10 for doc, _ in rows}
