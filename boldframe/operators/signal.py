@@ -317,7 +317,7 @@ def gaussian_weights(sigma_vox: float, n: int) -> np.ndarray:
 
 
 def blur_volume(volume: np.ndarray, sigmas) -> np.ndarray:
-    """Separable Gaussian blur of a 3-D volume with NaN outside the mask.
+    """Separable Gaussian blur of a 3-D volume, or of several along a first axis, with NaN outside the mask.
 
     Normalised convolution: finite voxels are averaged with Gaussian weights over finite neighbours
     only, so the border of the mask does not pull values towards zero; non-finite voxels stay NaN.
@@ -325,7 +325,7 @@ def blur_volume(volume: np.ndarray, sigmas) -> np.ndarray:
     inside = np.isfinite(volume)
     data = np.where(inside, volume, 0.0)
     weight = inside.astype(float)
-    for axis, sigma in enumerate(sigmas):
+    for axis, sigma in enumerate(sigmas, volume.ndim - 3):
         m = gaussian_weights(sigma, volume.shape[axis])
         data = np.moveaxis(np.tensordot(m, data, axes=(1, axis)), 0, axis)
         weight = np.moveaxis(np.tensordot(m, weight, axes=(1, axis)), 0, axis)
@@ -364,15 +364,13 @@ def smooth_frames(voxels: DataFrame, voxel_mm: DataFrame, grid, fwhm_mm: float =
         sizes = pdf["voxel_mm"].iloc[0]
         sigmas = [fwhm_mm * FWHM_TO_SIGMA / float(s) for s in list(sizes)[:3]]
         inside = pdf[(pdf["voxel"] >= 0) & (pdf["voxel"] < n_vox)]
-        parts = []
-        for t, frame in inside.groupby("t", sort=False):
-            volume = np.full(n_vox, np.nan)
-            present = frame["voxel"].to_numpy()
-            volume[present] = frame["value"].to_numpy(dtype=float)
-            smoothed = blur_volume(volume.reshape(nx, ny, nz), sigmas).reshape(-1)
-            parts.append(pd.DataFrame({key: group[0], "t": np.int32(t), "voxel": present.astype("int32"),
-                                       "value": smoothed[present]}))
-        return pd.concat(parts, ignore_index=True) if parts else _empty(out_cols)
+        t_ids, frame = np.unique(inside["t"].to_numpy(), return_inverse=True)
+        present = inside["voxel"].to_numpy()
+        volumes = np.full((len(t_ids), n_vox), np.nan)
+        volumes[frame, present] = inside["value"].to_numpy(dtype=float)
+        smoothed = blur_volume(volumes.reshape(-1, nx, ny, nz), sigmas).reshape(volumes.shape)
+        return pd.DataFrame({key: group[0], "t": t_ids[frame].astype("int32"), "voxel": present.astype("int32"),
+                             "value": smoothed[frame, present]})
 
     joined = (voxels.select(key, "t", "voxel", "value").join(voxel_mm.select(key, "voxel_mm"), key)
               .withColumn("_frames", (F.col("t") / F.lit(frames_per_group)).cast("int")))
@@ -453,9 +451,11 @@ def interpolate_rows(values: np.ndarray, censored: np.ndarray) -> np.ndarray:
     if kept.size == 0 or kept.size == len(censored):
         return values.copy()
     filled = values.copy()
-    frames = np.arange(len(censored))
-    for col in range(values.shape[1]):
-        filled[censored, col] = np.interp(frames[censored], kept, values[kept, col])
+    gaps = np.flatnonzero(censored)
+    place = np.searchsorted(kept, gaps)
+    before, after = kept[np.maximum(place - 1, 0)], kept[np.minimum(place, kept.size - 1)]
+    slope = (values[after] - values[before]) / np.maximum(after - before, 1)[:, None]
+    filled[gaps] = slope * (gaps - before)[:, None] + values[before]
     return filled
 
 

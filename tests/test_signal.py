@@ -136,3 +136,11 @@ def test_regression_laws_hold_on_the_study_tables(spark):
             assert np.all(np.abs(dots) <= 1e-6 * np.maximum(norms, 1.0))
             checked += 1
     assert checked > 0
+
+
+def test_volumes_are_blurred_together():
+    volumes = np.random.default_rng(4).standard_normal((5, 4, 3, 6))
+    volumes[2, 1] = np.nan
+    together = signal.blur_volume(volumes, (0.5, 1.0, 2.0))
+    for volume, blurred in zip(volumes, together):
+        assert blurred == pytest.approx(signal.blur_volume(volume, (0.5, 1.0, 2.0)), nan_ok=True)
