@@ -1,9 +1,10 @@
 """N-gram Jaccard join: links between texts whose sets of word shingles overlap by three quarters or more.
 
 Two linked sets share a shingle among their first quarter in any common order, so sets meet in tiles of one
-such shingle and one band of sizes. Common shingles come last in the order and hardly ever open a tile. In a
-tile, small bitmaps of the sets are compared first: bits that differ bound the overlap from above. Only pairs
-that pass are compared exactly, by intersecting their sorted arrays.
+such shingle and one band of sizes. Common shingles come last in the order and hardly ever open a tile. Of all
+tiles with the same sets, such as a common passage makes, one is enough. In a tile, small bitmaps of the sets
+are compared first: bits that differ bound the overlap from above. Only pairs that pass are compared exactly,
+by intersecting their sorted arrays.
 
 Groups of copies never become all pairs. Equal sets are one node. Each set is first linked with its likeliest
 neighbour; after that, only sets of different components are still paired, and no link between them is lost.
@@ -35,6 +36,8 @@ BROADCAST_SETS = 2_000_000
 TILE_SETS = 2_000
 TILE_ROWS = 20_000
 COMPARED_WORDS = 1 << 20
+# Likely neighbours share at least one in so many of a set's shingles among their first ones.
+LIKELY_PART = 28
 # Bitmaps in tiles, and pairs compared exactly, that one pass shuffles for each document.
 PASS_BITMAPS = 5
 PASS_PAIRS = 0.12
@@ -195,6 +198,27 @@ def _tiles(docs: DataFrame, common) -> DataFrame:
     return docs.select("text").mapInArrow(first_shingles, "shingle long, set long, size int")
 
 
+def _shared_shingles(first: DataFrame) -> DataFrame:
+    """Sets under the shingles that they share with a set of similar size, and the next smaller such set (``before``).
+
+    The sets next to one in the order of sizes are the nearest in size, so if these differ too much, all others do.
+    """
+    tile = Window.partitionBy("shingle").orderBy("size", "set")
+    # Dealt by shingle, copies of a row meet and each tile is whole, in one shuffle.
+    ordered = first.repartition("shingle").distinct().withColumns(
+        {"smaller": F.lag(F.struct("set", "size")).over(tile), "larger": F.lead("size").over(tile)})
+    before = F.when(F.col("smaller.size") >= 0.75 * F.col("size"), F.col("smaller.set"))
+    return ordered.select("shingle", "set", "size", before.alias("before"), "larger").where(
+        (F.col("size") >= 0.75 * F.col("larger")) | F.col("before").isNotNull()).drop("larger")
+
+
+def _one_of_equal_tiles(shared: DataFrame) -> DataFrame:
+    """``shared`` with one shingle for all those that the same sets share, such as the many of one common passage."""
+    tiles = shared.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set").alias("least"), F.bit_xor(F.xxhash64("set")).alias("all"))
+    kept = tiles.groupBy("sets", "least", "all").agg(F.min("shingle").alias("shingle"))
+    return shared.join(kept, "shingle", "left_semi").select("shingle", "set")
+
+
 def in_passes(work: float, share: float, run: Callable[[int, int], DataFrame]) -> DataFrame:
     """All rows of ``run(i, passes)``, in so many passes that each does about ``share`` of ``work``.
 
@@ -306,12 +330,12 @@ def link_similar(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     common = spark.sparkContext.broadcast(common_shingles(docs))
     sets = materialize(_sets(docs), "shingle-sets")
-    tile = Window.partitionBy("shingle").orderBy("size", "set")
-    # Dealt by shingle, copies of a row meet and each tile is whole, in one shuffle.
-    ordered = _tiles(docs, common).repartition("shingle").distinct().withColumns({"before": F.lag("set").over(tile), "after": F.lead("set").over(tile)})
-    shared = materialize(ordered.where("before is not null or after is not null"), "shared-shingles")
-    votes = shared.where("before is not null").groupBy(F.col("set").alias("a"), F.col("before").alias("b")).count()
-    likely = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    shared = materialize(_shared_shingles(_tiles(docs, common)), "shared-shingles")
+    votes = shared.where("before is not null").groupBy(F.col("set").alias("a"), F.col("before").alias("b"), "size").count()
+    # Linked sets of equal size share a tenth of it among their first shingles. Much less is only a common passage, and
+    # whatever links are among those pairs, the complete step finds.
+    likely = votes.where(F.col("count") * LIKELY_PART >= F.col("size")).groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    shared = materialize(_one_of_equal_tiles(shared), "tiles")
     links = _verified(likely, sets, docs)
     roots = materialize(components(links), "components")
 

@@ -259,3 +259,18 @@ def test_links_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "in_passes", lambda work, share, part: run(work, share, lambda i, n: passes.append(n) or part(i, n)))
     found = {r.doc_id: r.component_id for r in jaccard_join.link_similar(docs).collect()}
     assert max(passes) > 1 and found == {doc: doc - doc % 10 for doc, _ in rows}
+
+
+def test_a_common_passage_is_compared_once(spark, monkeypatch):
+    # Made-up texts: 12 pairs that share a long passage but are not similar, and 6 texts of far smaller or larger size than a partner's.
+    def text(name: str, shared: str, size: int) -> str:
+        return " ".join([f"{shared}x{i}" for i in range(100)] + [f"{name}y{i}" for i in range(size)])
+
+    rows = [(2 * pair + side, text(f"p{pair}s{side}", f"p{pair}", 100)) for pair in range(12) for side in (0, 1)]
+    rows += [(100 + 2 * pair + side, text(f"q{pair}s{side}", f"q{pair}", 300 * side)) for pair in range(3) for side in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    work, run = [], jaccard_join.in_passes
+    monkeypatch.setattr(jaccard_join, "in_passes", lambda amount, share, part: work.append(amount) or run(amount, share, part))
+    found = {r.doc_id: r.component_id for r in jaccard_join.link_similar(docs).collect()}
+    assert found == {doc: doc for doc, _ in rows}
+    assert max(work) == 24
