@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boldframe.llm.batches import text_slices
+from boldframe.llm.batches import send_small_batches, text_slices
 from boldframe.llm.columns import corpus_table
 from boldframe.llm.word_tokens import word_tokens
 from boldframe.session import materialize
@@ -54,6 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUENC
                 pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
+    send_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encode, PIECES)
 
 

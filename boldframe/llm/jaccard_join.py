@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boldframe.llm.batches import text_slices
+from boldframe.llm.batches import send_small_batches, text_slices
 from boldframe.llm.columns import corpus_table
 from boldframe.llm.components import components
 from boldframe.llm.word_hashes import hashed_words, mixed, span_hashes
@@ -328,6 +328,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     empty table gives an empty result.
     """
     spark = docs.sparkSession
+    send_small_batches(spark)
     common = spark.sparkContext.broadcast(common_shingles(docs))
     sets = materialize(_sets(docs), "shingle-sets")
     shared = materialize(_shared_shingles(_tiles(docs, common)), "shared-shingles")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boldframe.llm.batches import text_bytes, text_slices
+from boldframe.llm.batches import send_small_batches, text_bytes, text_slices
 from boldframe.llm.columns import corpus_table
 from boldframe.session import materialize
 
@@ -143,6 +143,7 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min
     one, so a text does not lose its lines for being copied often.
     """
     spark = docs.sparkSession
+    send_small_batches(spark)
     lines = materialize(frequent_lines(docs, min_documents, min_length, copies_count), "frequent-lines")
     total = lines.count()
     shards = max(1, -(-total // SHARD_LINES))
