@@ -203,7 +203,8 @@ def parcellate(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, a
     # smaller than the voxel rows, are checkpointed to the shared folder and read twice.
     shared_dir(partials.sparkSession)
     partials = partials.checkpoint(eager=True)
-    integrity = image_integrity(headers.join(keys, "path"), partials, grid, key="image_id")
+    # One row per image, stored because the count, the join and the callers' status rows all read it.
+    integrity = materialize(image_integrity(headers.join(keys, "path"), partials, grid, key="image_id"), "image-integrity")
     usable = integrity.where(F.col("status") == "ok").select("image_id", "path")
     means = parcel_means(partials, usable, key="image_id").drop("image_id")
     return (means, integrity.drop("image_id")) if with_status else means

@@ -45,9 +45,9 @@ def _rejections(scans: DataFrame, integrity: DataFrame) -> DataFrame:
         F.coalesce(F.col("status"), F.lit("no_header")).alias("reason"))
 
 
-def _report(product: str, unfiltered: DataFrame, filtered: DataFrame) -> DataFrame:
-    """``(product, kept, total)``: scans in the filtered collection out of scans in the unfiltered one."""
-    kept = filtered.select(*SCAN_KEY).distinct().withColumn("_kept", F.lit(True))
+def _report(product: str, unfiltered: DataFrame, passing: DataFrame) -> DataFrame:
+    """``(product, kept, total)``: scans of the unfiltered collection that are among ``passing``, out of all its scans."""
+    kept = passing.select(*SCAN_KEY).distinct().withColumn("_kept", F.lit(True))
     scans = unfiltered.select(*SCAN_KEY).distinct().join(kept, SCAN_KEY, "left")
     return scans.agg(F.count_if(F.col("_kept").isNotNull()).cast("bigint").alias("kept"),
                      F.count("*").cast("bigint").alias("total")).select(F.lit(product).alias("product"), "kept", "total")
@@ -126,12 +126,14 @@ def collect_denoised_run(study: Study, atlas: str = DEFAULT_ATLAS, max_share: fl
                    ("denoised_image", "parcel_table", "atlas_image"))
     images = materialize(common.preset_scans(study, "denoised_image", atlas), "denoised-scans")
     tables, table_lines = _table_scans(study, atlas)
+    tables = materialize(tables, "denoised-tables")
     means, integrity = common.parcel_series(study, atlas, with_status=True, paths=images)
     bold = means.join(images, "path").select(*SCAN_KEY, "t", "parcel", "value", "atlas")
     time = (tsv.parcel_values(table_lines).join(tables, "path")
             .select(*SCAN_KEY, "t", "parcel", "value", F.lit(atlas).alias("atlas")))
     all_scans = images.select(*SCAN_KEY).unionByName(tables.select(*SCAN_KEY)).distinct()
-    verdicts = common.outlier_verdicts(study, all_scans, max_share)
+    # One row per scan, stored because both products filter and report by it: the outlier tables are parsed once.
+    verdicts = materialize(common.outlier_verdicts(study, all_scans, max_share), "denoised-verdicts")
     failed = verdicts.where(~F.col("passed")).select(*SCAN_KEY, F.when(F.col("qc_path").isNull(), "no_qc_file").when(
         F.col("outlier_share").isNull(), "no_frames").otherwise("outlier_share").alias("reason"))
     runs = {}
@@ -143,7 +145,7 @@ def collect_denoised_run(study: Study, atlas: str = DEFAULT_ATLAS, max_share: fl
         dropped = failed.join(scans, SCAN_KEY).select(*SCAN_KEY, "path", F.lit("quality").alias("stage"), "reason")
         status = dropped if rejected is None else rejected.unionByName(dropped)
         runs[product] = CollectionRun(unfiltered, filtered, materialize(status, f"denoised-{product}-status"),
-                                      materialize(_report(product, unfiltered, filtered), f"denoised-{product}-report"))
+                                      materialize(_report(product, unfiltered, verdicts.where("passed")), f"denoised-{product}-report"))
     return runs
 
 

@@ -6,6 +6,9 @@ import math
 import re
 
 from boldframe.operators import parcels
+from boldframe.plans import collections, common
+from boldframe.sources import collections as stored_collections
+from tests.conftest import tables_dir
 
 
 def test_coverage_does_not_shuffle_voxel_rows(spark, monkeypatch):
@@ -26,3 +29,38 @@ def test_coverage_does_not_shuffle_voxel_rows(spark, monkeypatch):
     assert plans and not re.search(r"hashpartitioning\(image_id#\d+L, voxel", "".join(plans))
     assert found == {(path, t, parcel): value for t in range(3) for path, parcel, value in (
         ("one", 1, (0.5, 20.0 + t)), ("one", 2, (1.0, 30.0 + t)), ("two", 1, (1.0, 15.0 + t)), ("two", 2, (0.0, None)))}
+
+
+def test_outlier_tables_are_parsed_once_for_both_denoised_products(spark, monkeypatch):
+    plans = []
+
+    def noted(write):
+        def wrapper(rows, *args, **kwargs):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return write(rows, *args, **kwargs)
+        return wrapper
+
+    monkeypatch.setattr(collections, "materialize", noted(collections.materialize))
+    monkeypatch.setattr(stored_collections, "write_collection", noted(stored_collections.write_collection))
+    collections.collect_denoised_run(common.open_study(spark, tables_dir("sf0.01")))
+    assert sum("_outliers.tsv" in plan for plan in plans) == 1
+
+
+def test_report_counts_each_scan_once_and_no_scan_without_a_full_key(spark):
+    key = "subject string, session string, run int"
+    rows = spark.createDataFrame([("a", "1", 1), ("a", "1", 1), ("b", "1", 1), ("c", None, 1)], key)
+    passing = spark.createDataFrame([("a", "1", 1), ("a", "1", 1), ("c", None, 1), ("d", "1", 1)], key)
+    assert [tuple(row) for row in collections._report("bold", rows, passing).collect()] == [("bold", 1, 3)]
+    assert [tuple(row) for row in collections._report("bold", rows.limit(0), passing).collect()] == [("bold", 0, 0)]
+
+
+def test_image_status_is_counted_once_from_the_partial_means(spark):
+    atlas = spark.createDataFrame([("A", 0, 0.0), ("A", 1, 1.0)], "atlas string, voxel int, label double")
+    headers = spark.createDataFrame([("whole", [1, 1, 2, 1]), ("cut", [1, 1, 2, 2]), ("none", [1, 1, 2, 1]), ("flat", None)],
+                                    "path string, dims array<int>")
+    voxels = spark.createDataFrame([("whole", 0, 0, 1.0), ("whole", 0, 1, None), ("cut", 0, 0, 1.0), ("cut", 0, 1, 2.0)],
+                                   "path string, t int, voxel int, value double")
+    means, integrity = parcels.parcellate(voxels, headers, atlas, "A", (1, 1, 2), with_status=True)
+    assert "Aggregate" not in integrity._jdf.queryExecution().optimizedPlan().toString()
+    assert {row.path: row.status for row in integrity.collect()} == {"whole": "ok", "cut": "truncated", "none": "no_data"}
+    assert [tuple(row) for row in means.collect()] == [("whole", 0, "A", 1, 0.0)]
