Scan matrices (scan_matrices): group parcel means by image id instead of path

Symptom: Tasks of scan_matrices spilled to disk while they collected frames and matrices.
Evidence: Spark held the image's path, over a hundred characters, twice with every value. On the means of a 1.3 GB voxel table, with 900 MB of memory for a task, collecting them spilled 1044 MB to disk, shuffled 1085 MB and took 200 CPU seconds.
Fix: The parcellation keeps its number for each image beside the path; matrices are grouped by that number and get their path at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 962 -> 792 s, shuffle 2.19 -> 1.68 GB, spill 0.62 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4377 -> 3367 s, shuffle 16.29 -> 11.11 GB, spill 3.51 -> 0.00 GB, read 6.90 -> 6.90 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 898 -> 750 s, shuffle 2.19 -> 1.68 GB, spill 0.61 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -189,8 +189,8 @@ def parcellate(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, a
 
     Atlases are validated first (a ValueError names an invalid one). Usable images have a header
     on ``grid`` and every promised ``(t, voxel)`` row; voxel rows of paths without a header are
-    ignored. Returns ``(path, t, atlas, parcel, value)``, and with ``with_status`` also the
-    per-image integrity table.
+    ignored. Returns ``(image_id, path, t, atlas, parcel, value)``, and with ``with_status`` also the
+    per-image integrity table. ``image_id`` stands for the path within both, as a short key to group many rows by.
     """
     atlases = [atlases] if isinstance(atlases, str) else list(atlases)
     require_valid_atlases(atlas_voxels, atlases)
@@ -206,8 +206,8 @@ def parcellate(voxels: DataFrame, headers: DataFrame, atlas_voxels: DataFrame, a
     # One row per image, stored because the count, the join and the callers' status rows all read it.
     integrity = materialize(image_integrity(headers.join(keys, "path"), partials, grid, key="image_id"), "image-integrity")
     usable = integrity.where(F.col("status") == "ok").select("image_id", "path")
-    means = parcel_means(partials, usable, key="image_id").drop("image_id")
-    return (means, integrity.drop("image_id")) if with_status else means
+    means = parcel_means(partials, usable, key="image_id")
+    return (means, integrity) if with_status else means
 
 
 def voxel_coordinates(voxel: str | Column, grid) -> tuple[Column, Column, Column]:

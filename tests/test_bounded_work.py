@@ -7,6 +7,7 @@ import re
 
 from boldframe.operators import parcels
 from boldframe.plans import collections, common
+from boldframe.plans import parcels as parcel_jobs
 from boldframe.sources import collections as stored_collections
 from tests.conftest import tables_dir
 
@@ -63,4 +64,22 @@ def test_image_status_is_counted_once_from_the_partial_means(spark):
     means, integrity = parcels.parcellate(voxels, headers, atlas, "A", (1, 1, 2), with_status=True)
     assert "Aggregate" not in integrity._jdf.queryExecution().optimizedPlan().toString()
     assert {row.path: row.status for row in integrity.collect()} == {"whole": "ok", "cut": "truncated", "none": "no_data"}
-    assert [tuple(row) for row in means.collect()] == [("whole", 0, "A", 1, 0.0)]
+    assert [tuple(row) for row in means.select("path", "t", "atlas", "parcel", "value").collect()] == [("whole", 0, "A", 1, 0.0)]
+
+
+def test_matrices_are_grouped_without_the_path(spark, tmp_path):
+    nan = math.nan
+    tables = {
+        "atlas_voxels": ([("Coarse16", v, float(v)) for v in range(3)], "atlas string, voxel int, label double"),
+        # One header is there twice, one has no path and one promises a frame that is missing.
+        "image_headers": ([("/atlases/atlas-Coarse16/Coarse16_dseg.nii.gz", [1, 1, 3]), ("one", [1, 1, 3, 2]), ("two", [1, 1, 3, 1]),
+                           ("two", [1, 1, 3, 1]), (None, [1, 1, 3, 1]), ("cut", [1, 1, 3, 2])], "path string, dims array<int>"),
+        "voxel_values": ([(path, t, v, value) for path, t, values in (
+            ("one", 1, (9.0, 3.0, nan)), ("one", 0, (9.0, 1.0, 2.0)), ("two", 0, (9.0, 5.0, None)), (None, 0, (9.0, 7.0, 8.0)),
+            ("cut", 0, (9.0, 1.0, 2.0))) for v, value in enumerate(values)], "path string, t int, voxel int, value double")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = parcel_jobs.scan_matrices(spark, str(tmp_path))
+    assert {row.path: (row.n_frames, row.matrix) for row in found.collect()} == {
+        "one": (2, [[1.0, 2.0], [3.0, 0.0]]), "two": (1, [[5.0, 5.0, 0.0, 0.0]])}
+    assert not re.search(r"Aggregate \[path#", found._jdf.queryExecution().optimizedPlan().toString())
