Motion and connectivity (motion_effect_on_connectivity): group parcel values by a table number

Symptom: Tasks of motion_effect_on_connectivity spilled to disk while they sorted parcel values by table.
Evidence: Each value carried its table's path, over a hundred characters. On 287 MB of text tables one run spilled 652 MB to disk, 410 MB of it in this sort, and shuffled 1319 MB.
Fix: The chosen tables are stored once with a short number, and values are shuffled, sorted and grouped by that number. find_mislabelled_scans uses the same profiles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 659 s, shuffle 1.27 -> 1.15 GB, spill 0.47 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 941 -> 741 MB; at 6 GB of input CPU 2505 -> 2260 s, shuffle 7.24 -> 6.98 GB, spill 2.29 -> 0.00 GB, read 5.67 -> 5.67 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 1007 -> 815 MB; with hot keys, at 1 GB of input CPU 726 -> 594 s, shuffle 1.27 -> 1.15 GB, spill 0.47 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 941 -> 741 MB.

@@ -421,20 +421,20 @@ def pair_correlations(series: DataFrame, keys) -> DataFrame:
     return series.select(*keys, *used).groupBy(*keys).applyInPandas(corr, schema)
 
 
-def connectivity_profiles(series: DataFrame) -> DataFrame:
-    """``(path, profile)``: the correlations of :func:`pair_correlations` as one array for each table.
+def connectivity_profiles(series: DataFrame, key: str = "path") -> DataFrame:
+    """``(<key>, profile)``: the correlations of :func:`pair_correlations` as one array for each table.
 
     The pair of parcels a < b stands at ``(b - 1) * (b - 2) / 2 + a - 1``; pairs without a correlation are NaN.
     """
-    def corr(key, pdf):
+    def corr(group, pdf):
         t_ids, parcels, y = _wide(pdf)
         r = _pair_corr(y[~np.isin(t_ids, pdf.loc[pdf["censored"], "t"])])
         whole = np.full((parcels.max(), parcels.max()), np.nan)
         whole[np.ix_(parcels - 1, parcels - 1)] = r
-        return pd.DataFrame({"path": [key[0]], "profile": [whole[np.tril_indices(len(whole), -1)]]})
+        return pd.DataFrame({key: [group[0]], "profile": [whole[np.tril_indices(len(whole), -1)]]})
 
-    return series.select("path", "t", "parcel", "value", "censored").groupBy("path").applyInPandas(
-        corr, "path string, profile array<double>")
+    return series.select(key, "t", "parcel", "value", "censored").groupBy(key).applyInPandas(
+        corr, f"{key} {series.schema[key].dataType.simpleString()}, profile array<double>")
 
 
 def mean_connectivity(pairs: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from boldframe.functions.entities import entity, file_name
 from boldframe.operators import connectivity, signal
+from boldframe.operators.parcels import broadcast_if_small
 from boldframe.plans import common
 from boldframe.plans.common import DEFAULT_ATLAS, SCAN_KEY, open_study
 from boldframe.plans.signal import marked_table_frames
+from boldframe.session import materialize
 from boldframe.sources import tsv
 from boldframe.sources.tables import Study
 
@@ -23,8 +25,12 @@ def scan_profiles(study: Study, atlas: str | None = None) -> DataFrame:
     tables = tables.withColumn("atlas", entity(file_name("path"), "seg")).where("run is not null")
     tables = tables.where(F.col("atlas") == atlas) if atlas else tables
     chosen = tables.groupBy("atlas", *SCAN_KEY).agg(F.max("path").alias("path"))
+    # A short number for each table: grouping sorts all values by it, and a path would make each row several times as long.
+    chosen = materialize(chosen.withColumn("table_id", F.monotonically_increasing_id()), "profile-tables")
     frames = marked_table_frames(study).join(chosen.select("path"), "path", "left_semi")
-    return chosen.join(signal.connectivity_profiles(frames), "path").select("atlas", *SCAN_KEY, "profile")
+    numbered = frames.join(broadcast_if_small(chosen.select("path", "table_id")), "path")
+    profiles = signal.connectivity_profiles(numbered, key="table_id")
+    return chosen.join(profiles, "table_id").select("atlas", *SCAN_KEY, "profile")
 
 
 def find_mislabelled_scans(spark: SparkSession, tables_dir: str, atlas: str = DEFAULT_ATLAS) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 import re
 
 from boldframe.operators import parcels
-from boldframe.plans import collections, common
+from boldframe.plans import collections, common, comparisons
 from boldframe.plans import parcels as parcel_jobs
 from boldframe.sources import collections as stored_collections
 from tests.conftest import tables_dir
@@ -83,3 +83,17 @@ def test_matrices_are_grouped_without_the_path(spark, tmp_path):
     assert {row.path: (row.n_frames, row.matrix) for row in found.collect()} == {
         "one": (2, [[1.0, 2.0], [3.0, 0.0]]), "two": (1, [[5.0, 5.0, 0.0, 0.0]])}
     assert not re.search(r"Aggregate \[path#", found._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_profiles_are_grouped_without_the_path(spark, tmp_path):
+    def table(run, space, *lines):
+        return [(f"/d/sub-a_ses-1_task-rest{run}_space-{space}_seg-A_stat-mean_timeseries.tsv", n, line) for n, line in enumerate(lines)]
+
+    rising, falling = ("p\tq", "1\t2", "2\t4", "3\t6"), ("p\tq", "1\t6", "2\t4", "3\t2")
+    # Of two tables for one scan the greater path counts; a table without a run does not; one line is repeated, one is missing.
+    rows = [*table("_run-1", "M", *falling), *table("_run-1", "N", *rising), *table("", "N", *falling),
+            *table("_run-2", "M", *falling, None), table("_run-2", "M", *falling)[2], (None, 1, "1\t2")]
+    spark.createDataFrame(rows, "path string, line_no int, line string").write.parquet(str(tmp_path / "tsv_lines.parquet"))
+    profiles = comparisons.scan_profiles(common.open_study(spark, str(tmp_path)))
+    assert {(row.atlas, row.run): [round(r, 9) for r in row.profile] for row in profiles.collect()} == {("A", 1): [1.0], ("A", 2): [-1.0]}
+    assert not re.search(r"FlatMapGroupsInPandas \[path#", profiles._jdf.queryExecution().optimizedPlan().toString())
